@@ -9,6 +9,8 @@ a band of a fraction of a percent of its rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,35 +19,36 @@ _ACCURACY = 10_000
 _HALF_BAND = 0.002
 
 
+def _null_safe_on(keys: list[str], other: str):
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"{other}{k}")) for k in keys])
+
+
 def exact_lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
     """Per group of ``keys``: n and the lower middle value (the ((n+1) div 2)-th smallest).
 
     Rows whose ``value`` is null are ignored.  Null keys form their own group.
+    ``keys`` must not be empty.
     """
     vals = df.select(*keys, F.col(value).alias("__v")).filter(F.col("__v").isNotNull())
     band = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", [max(0.0, 0.5 - _HALF_BAND), min(1.0, 0.5 + _HALF_BAND)], _ACCURACY).alias("__b"),
-        F.min("__v").alias("__min"),
-        F.max("__v").alias("__max"),
     ).select(
-        *keys,
-        "n",
-        # Widen by one approximation step on each side; the ends of the data bound it.
+        *[F.col(k).alias(f"__g_{k}") for k in keys],
+        "__n",
         F.col("__b")[0].alias("__lo"),
         F.col("__b")[1].alias("__hi"),
     )
-    joined = vals.join(band, [vals[k].eqNullSafe(band[k]) for k in keys]).select(
-        *[vals[k] for k in keys], "__v", "n", "__lo", "__hi"
+    joined = vals.join(band, _null_safe_on(keys, "__g_")).select(
+        *keys, "__v", "__n", "__lo", "__hi"
     )
     below = joined.groupBy(*keys).agg(
         F.count_if(F.col("__v") < F.col("__lo")).alias("__below"),
-        F.first("n").alias("n"),
-    )
-    inside = joined.filter((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
-    ranked = inside.join(below, [inside[k].eqNullSafe(below[k]) for k in keys]).select(
-        *[inside[k] for k in keys], "__v", below["n"], "__below"
-    ).withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy("__v")))
-    target = ((F.col("n") + 1) / 2).cast("long")
+        F.first("__n").alias("__n"),
+    ).select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__below", "__n")
+    inside = joined.filter((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))).select(*keys, "__v")
+    ranked = inside.join(below, _null_safe_on(keys, "__h_")).select(*keys, "__v", "__n", "__below")
+    ranked = ranked.withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy("__v")))
+    target = ((F.col("__n") + 1) / 2).cast("long")
     picked = ranked.filter(F.col("__below") + F.col("__r") == target)
-    return picked.select(*keys, "n", F.col("__v").alias(out))
+    return picked.select(*keys, F.col("__n").alias("n"), F.col("__v").alias(out))
