@@ -120,15 +120,19 @@ def attribute_entries() -> Column:
     pairs = F.arrays_zip(names.alias("name"), F.slice("values", 1, F.size("titles")).alias("value"))
     denied = F.array(*[F.lit(n) for n in K.DENIED_ATTRIBUTES])
     allowed = F.filter(pairs, lambda p: ~F.array_contains(denied, p["name"]))
-    last = F.filter(
-        allowed,
+    typed = last_per_name(allowed).cast("array<struct<name:string,value:string>>")
+    return F.when(~uneven_pairs(), typed)
+
+
+def last_per_name(entries: Column) -> Column:
+    """Keep, for each name, only its last (name, value) entry of the array."""
+    return F.filter(
+        entries,
         lambda p, i: ~F.exists(
-            F.slice(F.transform(allowed, lambda q: q["name"]), i + 2, F.size(allowed) + 1),
+            F.slice(F.transform(entries, lambda q: q["name"]), i + 2, F.size(entries) + 1),
             lambda n: n == p["name"],
         ),
     )
-    typed = last.cast("array<struct<name:string,value:string>>")
-    return F.when(~uneven_pairs(), typed)
 
 
 def reject_reason() -> Column:
