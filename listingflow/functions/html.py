@@ -181,3 +181,101 @@ def item_page_fields(batches: Iterator, passthrough: list[str]) -> Iterator:
         for f in FIELDS:
             out[f] = pd.Series([r[f] for r in rows], dtype=object)
         yield out
+
+
+class _DimensionReader(HTMLParser):
+    """Category sections (div.s: heading text + links) and region entries (div.i with data-name)."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.stack: list[_Frame] = []
+        self.sections: list[dict] = []  # {"heading": str | None, "links": [[text, href], ...]}
+        self.regions: list[tuple[str, str | None]] = []
+        self.open_links: list[tuple[int, list, list[str]]] = []  # (depth, link record, parts)
+        self.first_node: dict | None = None  # section waiting for its first node
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self._element(tag, dict(attrs), void=tag in _VOID)
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self._element(tag, dict(attrs), void=True)
+
+    def _element(self, tag: str, attrs: dict, void: bool) -> None:
+        if self.first_node is not None:
+            # The first node after a section's start tag is an element: no heading text.
+            self.first_node = None
+        frame = _Frame(tag, attrs)
+        if tag == "div" and "i" in frame.classes and "data-name" in attrs:
+            self.regions.append((attrs.get("data-name"), attrs.get("data-value")))
+        section = next((f for f in reversed(self.stack) if f.tag == "div" and "s" in f.classes), None)
+        if tag == "a" and section is not None:
+            record = [None, attrs.get("href")]
+            self.sections[-1]["links"].append(record)
+            if not void:
+                self.open_links.append((len(self.stack) + 1, record, []))
+        if void:
+            return
+        self.stack.append(frame)
+        if tag == "div" and "s" in frame.classes:
+            self.sections.append({"heading": None, "links": []})
+            self.first_node = self.sections[-1]
+
+    def handle_endtag(self, tag: str) -> None:
+        self.first_node = None
+        for depth in range(len(self.stack) - 1, -1, -1):
+            if self.stack[depth].tag == tag:
+                keep = []
+                for d, record, parts in self.open_links:
+                    if d >= depth + 1:
+                        record[0] = "".join(parts)
+                    else:
+                        keep.append((d, record, parts))
+                self.open_links = keep
+                del self.stack[depth:]
+                return
+
+    def handle_data(self, data: str) -> None:
+        if self.first_node is not None:
+            self.first_node["heading"] = data
+            self.first_node = None
+        for _, _, parts in self.open_links:
+            parts.append(data)
+
+    def result(self) -> tuple[list[dict], list[tuple]]:
+        for _, record, parts in self.open_links:
+            record[0] = "".join(parts)
+        self.open_links = []
+        return self.sections, self.regions
+
+
+def read_dimension_page(html: str | None) -> tuple[list[dict], list[tuple]]:
+    """(category sections, region entries) of a dimension page, in document order."""
+    reader = _DimensionReader()
+    if html:
+        reader.feed(html)
+        reader.close()
+    return reader.result()
+
+
+def dimension_entries(batches: Iterator) -> Iterator:
+    """``mapInPandas`` body over (page_id, html): one row per category link or region entry.
+
+    Output columns: page_id, kind ('category' | 'region'), pos (document order),
+    section (index of the category section), heading, text, href, name, value.
+    """
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for page_id, html in zip(pdf["page_id"], pdf["html"]):
+            sections, regions = read_dimension_page(html)
+            pos = 0
+            for s_idx, section in enumerate(sections):
+                for text, href in section["links"]:
+                    pos += 1
+                    out.append((page_id, "category", pos, s_idx, section["heading"], text, href, None, None))
+            for r_pos, (name, value) in enumerate(regions, start=1):
+                out.append((page_id, "region", r_pos, None, None, None, None, name, value))
+        yield pd.DataFrame(
+            out, columns=["page_id", "kind", "pos", "section", "heading", "text", "href", "name", "value"]
+        ).astype({"section": "Int64", "pos": "int64", "page_id": "int64"})
