@@ -16,7 +16,7 @@ from listingflow.plans.cleaning import cleaned_records
 from listingflow.plans.common import DEFAULT_MARK_DATE, DEFAULT_SPLIT_AT, Tables
 from listingflow.plans.harvest import frontier_store
 from listingflow.sources import SCHEMAS
-from listingflow.sources.workspace import run_dir
+from listingflow.sources.workspace import path_exists, run_dir
 
 ITEM_COLUMNS = ["cat_name", "item_id", "reg_id", "currency", "address", "price", "date_posted", "scraped_at"]
 KEYS = ["cat_name", "item_id"]
@@ -128,10 +128,10 @@ def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
         part = staged.filter(F.col("cat_name") == cat).drop("cat_name")
         first = LD.keep_first(part, ["item_id"], ORDER)
         table = f"{root}/{cat}"
-        try:
+        if path_exists(spark, table):
             existing = spark.read.parquet(table).select(F.col("id").alias("item_id"))
             fresh = LD.new_rows(existing, first, ["item_id"])
-        except Exception:  # first load of this category
+        else:
             fresh = first
         renamed = fresh.withColumnRenamed("item_id", "id").withColumnRenamed("scraped_at", "datetime").withColumn(
             "date_posted", F.to_date(F.col("date_posted"))

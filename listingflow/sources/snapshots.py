@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listingflow.sources.workspace import path_exists
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType()),
     T.StructField("path", T.StringType()),
@@ -57,9 +59,9 @@ class SnapshotStore:
 
     def history(self) -> DataFrame:
         """Every committed version, oldest first."""
-        try:
+        if path_exists(self.spark, self.commits_path):
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:  # no commit written yet
+        else:
             log = self.spark.createDataFrame([], COMMIT_SCHEMA)
         return log.orderBy("version")
 

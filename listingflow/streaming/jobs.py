@@ -29,7 +29,7 @@ from listingflow.plans.common import DEFAULT_AS_OF
 from listingflow.plans.harvest import frontier_store
 from listingflow.sources import SCHEMAS, is_fetched, table_path
 from listingflow.sources.snapshots import SnapshotStore
-from listingflow.sources.workspace import run_dir
+from listingflow.sources.workspace import path_exists, run_dir
 
 DISCOVERY_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
@@ -192,10 +192,10 @@ class ItemLoadSink:
         self.as_of = as_of
 
     def _done(self, spark: SparkSession) -> set[int]:
-        try:
-            return {r.batch_id for r in spark.read.parquet(f"{self.root}/_batches").collect()}
-        except Exception:  # no batch committed yet
+        path = f"{self.root}/_batches"
+        if not path_exists(spark, path):
             return set()
+        return {r.batch_id for r in spark.read.parquet(path).collect()}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -211,15 +211,13 @@ class ItemLoadSink:
         records = pages.filter(F.col("reason").isNull() & F.col("id").isNotNull()).select(*LOADED_COLUMNS)
         firsts = keep_first(records, ["cat_name", "id"], ["fetched_at", "fetch_id"])
         target = f"{self.root}/items"
-        try:
+        if path_exists(spark, target):
             loaded = loaded_items(spark, target).select(
                 "cat_name", "id", F.struct("fetched_at", "fetch_id").alias("__have")
             )
             firsts = firsts.join(loaded, ["cat_name", "id"], "left").filter(
                 F.col("__have").isNull() | (F.struct("fetched_at", "fetch_id") < F.col("__have"))
             ).drop("__have")
-        except Exception:  # empty target
-            pass
         firsts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("cat_name").parquet(target)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.root}/_batches")
 
@@ -242,9 +240,8 @@ def item_load_stream(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
         .start()
     )
     _drain(q)
-    try:
-        items = loaded_items(spark, f"{root}/items")
-    except Exception:  # nothing was loaded
+    if not path_exists(spark, f"{root}/items"):
         return spark.createDataFrame([], "cat_name string, id string, fetch_id long, price string, "
                                          "address string, date_posted timestamp")
+    items = loaded_items(spark, f"{root}/items")
     return items.select("cat_name", "id", "fetch_id", "price", "address", "date_posted")
