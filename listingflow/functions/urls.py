@@ -99,12 +99,25 @@ def item_links(html: Column) -> Column:
     return F.regexp_extract_all(html, F.lit(K.ITEM_LINK_PATTERN), 1)
 
 
+# A plain relative reference: one segment without dots or colon, an optional
+# trailing slash and a query of ordinary characters.  Resolving it is a
+# concatenation, so the general resolution runs only for other shapes.
+_PLAIN_REFERENCE = r"^[A-Za-z0-9_~-]+/?(\?[A-Za-z0-9._~!$&'()*+,;=:@/?-]*)?$"
+
+
+def resolve_item_link(text: Column) -> Column:
+    """Absolute URL of a captured listing-link text (null when not a valid reference)."""
+    return F.when(text.rlike(_PLAIN_REFERENCE), F.concat(F.lit(K.ITEM_BASE), text)).otherwise(
+        resolve_reference(text)
+    )
+
+
 def resolved_item_links(html: Column) -> Column:
     """Distinct resolved listing URLs of a page, in order of first occurrence.
 
     Invalid references are dropped here (they have no URL to harvest).
     """
-    resolved = F.transform(item_links(html), lambda t: resolve_reference(t))
+    resolved = F.transform(item_links(html), resolve_item_link)
     return F.array_distinct(F.filter(resolved, lambda u: u.isNotNull()))
 
 

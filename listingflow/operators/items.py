@@ -22,6 +22,7 @@ from listingflow.functions import html as _html
 from listingflow.functions.html import item_page_fields
 from listingflow.functions.text import attribute_name, usplit, ustrip
 from listingflow.functions.timeutil import ts_literal, utc_midnight
+from listingflow.operators.sizing import spread
 from listingflow.sources import fetched
 
 # Ship the page reader to the Python workers by value, so executors need no
@@ -53,10 +54,10 @@ PARSED_SCHEMA = T.StructType([
 
 def parse_item_pages(item_pages: DataFrame) -> DataFrame:
     """Fetched listing pages with the raw texts of their fixed elements (no html)."""
-    pages = fetched(item_pages).select(
+    pages = spread(fetched(item_pages).select(
         "fetch_id", "url", "cat_id", "reg_id", "cat_name", "status",
         F.unix_micros("fetched_at").alias("fetched_us"), "html",
-    )
+    ))
     body = functools.partial(item_page_fields, passthrough=_PASSTHROUGH)
     parsed = pages.mapInPandas(body, PARSED_SCHEMA)
     return parsed.withColumn("fetched_at", F.timestamp_micros("fetched_us")).drop("fetched_us")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import urls as U
+from listingflow.operators.sizing import spread
 from listingflow.sources import fetched
 
 
@@ -22,7 +23,7 @@ def page_links(index_pages: DataFrame) -> DataFrame:
     ``pos`` is the 1-based rank of the URL's first occurrence among the page's
     distinct URLs.
     """
-    pages = fetched(index_pages).select(
+    pages = spread(fetched(index_pages).select("fetch_id", "cat_id", "reg_id", "fetched_at", "html")).select(
         "fetch_id", "cat_id", "reg_id", "fetched_at", U.resolved_item_links(F.col("html")).alias("links")
     )
     return pages.select(
@@ -56,8 +57,10 @@ def harvest_batch(index_pages: DataFrame) -> DataFrame:
 
 def captured_links(index_pages: DataFrame) -> DataFrame:
     """Distinct raw captured link texts with their resolved URL (null when invalid)."""
-    texts = fetched(index_pages).select(F.explode(U.item_links(F.col("html"))).alias("link")).distinct()
-    return texts.select("link", U.resolve_reference(F.col("link")).alias("url"))
+    texts = spread(fetched(index_pages).select("html")).select(
+        F.explode(U.item_links(F.col("html"))).alias("link")
+    ).distinct()
+    return texts.select("link", U.resolve_item_link(F.col("link")).alias("url"))
 
 
 def next_page_links(index_pages: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def next_page_links(index_pages: DataFrame) -> DataFrame:
 
 def link_totals(index_pages: DataFrame) -> DataFrame:
     """One row: fetched pages and all link matches on them, repeats included."""
-    return fetched(index_pages).agg(
+    return spread(fetched(index_pages).select("html")).agg(
         F.count(F.lit(1)).alias("pages"),
         F.coalesce(F.sum(F.size(U.item_links(F.col("html")))), F.lit(0)).cast("long").alias("links"),
     )

@@ -27,3 +27,17 @@ def small_rows(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"table has more than {limit} rows; it cannot be inlined into the plan")
     return rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its input has fewer partitions than cores.
+
+    A small input stored as one file or row group is read by a single task; the
+    CPU-heavy steps after it (regexes over page bodies, HTML reading, attribute
+    rules) would then use one core.  Large inputs already have enough splits
+    and pass through untouched, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -9,14 +9,14 @@ from listingflow import constants as K
 from listingflow.functions.text import strip_currency as _strip
 from listingflow.functions.timeutil import ts_literal
 from listingflow.operators import clean as C
-from listingflow.operators.sizing import bounded
+from listingflow.operators.sizing import bounded, spread
 from listingflow.plans.common import DEFAULT_SPLIT_AT, Tables
 
 DEFAULT_CATEGORY = "apartments_for_rent"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).raw_items
+    return spread(Tables(spark, data_dir).raw_items)
 
 
 def strip_currency(spark: SparkSession, data_dir: str) -> DataFrame:

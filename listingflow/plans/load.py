@@ -11,7 +11,7 @@ from listingflow.operators import clean as C
 from listingflow.operators import frontier as FR
 from listingflow.operators import load as LD
 from listingflow.operators.items import last_per_name
-from listingflow.operators.sizing import bounded, small_rows
+from listingflow.operators.sizing import bounded, small_rows, spread
 from listingflow.plans.cleaning import cleaned_records
 from listingflow.plans.common import DEFAULT_MARK_DATE, DEFAULT_SPLIT_AT, Tables
 from listingflow.plans.harvest import frontier_store
@@ -26,7 +26,7 @@ _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _split(spark: SparkSession, data_dir: str, split_at: str):
-    raw = Tables(spark, data_dir).raw_items
+    raw = spread(Tables(spark, data_dir).raw_items)
     cut = ts_literal(split_at)
     return raw.filter(F.col("scraped_at") < cut), raw.filter(F.col("scraped_at") >= cut)
 
@@ -61,7 +61,7 @@ def items_insert_counts(spark: SparkSession, data_dir: str, split_at: str = DEFA
 
 def bulk_append_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append raw records as headerless CSV text with the row position as ``id``; read them back."""
-    raw = Tables(spark, data_dir).raw_items
+    raw = spread(Tables(spark, data_dir).raw_items)
     flat = LD.csv_columns(raw)
     numbered = LD.with_row_position(
         flat, ["scraped_at", "cat_name", "item_id", "address", "price", "attrs"], "id"
@@ -107,7 +107,7 @@ def clean_items(raw: DataFrame) -> DataFrame:
 
 def item_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole cleaning job: raw records to typed, cleaned records per category."""
-    return clean_items(Tables(spark, data_dir).raw_items)
+    return clean_items(spread(Tables(spark, data_dir).raw_items))
 
 
 def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
@@ -152,7 +152,7 @@ def item_load(spark: SparkSession, data_dir: str, mark_date: str = DEFAULT_MARK_
     """
     t = Tables(spark, data_dir)
     root = run_dir(spark, "item_load")
-    report = load_category_tables(clean_items(t.raw_items), f"{root}/tables")
+    report = load_category_tables(clean_items(spread(t.raw_items)), f"{root}/tables")
     store = frontier_store(spark, data_dir, f"{root}/frontier")
     store.commit(FR.mark_retrieved_since(store.read(), mark_date), note="mark_retrieved_since",
                  counts={"rows": F.count(F.lit(1))})

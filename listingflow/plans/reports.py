@@ -10,7 +10,7 @@ from listingflow.functions import unicode as _uni
 from listingflow.functions.timeutil import utc_day, utc_month, whole_days_between
 from listingflow.operators import clean as C
 from listingflow.operators import frontier as FR
-from listingflow.operators.sizing import bounded
+from listingflow.operators.sizing import bounded, spread
 from listingflow.operators.stats import exact_lower_median
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 
@@ -22,7 +22,7 @@ _HLL_LG_K = 14
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).raw_items
+    return spread(Tables(spark, data_dir).raw_items)
 
 
 def listing_age(spark: SparkSession, data_dir: str) -> DataFrame:
