@@ -4,7 +4,8 @@ Per-value rules (areas, counts, codes, heights, flags, prices) are built-in
 expressions, so they run in generated code.  The two rules that depend on the
 data of a whole category -- the rental gate and the sparse-column rule -- are
 ordinary aggregates grouped by ``cat_name`` (one scan for every category) whose
-small results are broadcast back after a size check.
+small results are joined back; adaptive execution broadcasts them when their
+measured size is small.
 
 Values the reference would choke on (a count like ``basement``) are not fatal
 here: every rule returns ``ok`` and such values are reported per category.
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from listingflow import constants as K
 from listingflow.functions.text import is_rental_price, strip_currency, usplit, ustrip
-from listingflow.operators.sizing import bounded
 
 FIXED_CANDIDATES = ("item_id", "cat_id", "currency", "address", "price", "date_posted", "scraped_at", "reg_id")
 
@@ -121,7 +121,7 @@ def rental_gate(raw: DataFrame) -> DataFrame:
 
 def with_gate(raw: DataFrame) -> DataFrame:
     """Raw rows with the category's ``rental`` flag (the gate table is one row per category)."""
-    return raw.join(bounded(rental_gate(raw)), "cat_name", "left")
+    return raw.join(rental_gate(raw), "cat_name", "left")
 
 
 def price_columns(rental: Column) -> tuple[Column, Column, Column]:
@@ -141,10 +141,10 @@ def candidate_counts(raw: DataFrame) -> DataFrame:
     Candidates are the record's attribute names and the fixed columns.  Columns:
     cat_name, name, n, c, fixed (bool).
     """
-    n = raw.groupBy("cat_name").agg(F.count(F.lit(1)).alias("n"))
     fixed = raw.groupBy("cat_name").agg(
-        *[F.count(F.col(c)).alias(c) for c in FIXED_CANDIDATES]
+        F.count(F.lit(1)).alias("n"), *[F.count(F.col(c)).alias(c) for c in FIXED_CANDIDATES]
     )
+    n = fixed.select("cat_name", "n")
     fixed_long = fixed.select(
         "cat_name",
         F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("c")) for c in FIXED_CANDIDATES])).alias("x"),

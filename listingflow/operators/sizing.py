@@ -4,6 +4,13 @@ Dimension tables are small by nature, but nothing about a file guarantees it.
 ``bounded`` counts the rows first (a cheap action on a small table) and hints
 a broadcast only under the bound; above it the plain DataFrame is returned and
 Spark plans a shuffle join instead.
+
+Per-category statistics (rental gate, kept columns, medians) are aggregates
+over large tables, where a count would cost a full pass.  Their joins carry
+no hint: adaptive execution measures the aggregate's actual shuffle output
+and turns the join into a broadcast only under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the sort-merge
+join otherwise.
 """
 
 from __future__ import annotations

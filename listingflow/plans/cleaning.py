@@ -34,7 +34,7 @@ def split_price_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null prices of rental categories split into amount and duration."""
     raw = _raw(spark, data_dir)
     rental = C.rental_gate(raw).filter("rental").select("cat_name")
-    prices = raw.join(bounded(rental), "cat_name").select("price").filter(F.col("price").isNotNull()).distinct()
+    prices = raw.join(rental, "cat_name").select("price").filter(F.col("price").isNotNull()).distinct()
     amount, duration, ok = C.rental_split(F.col("price"))
     return prices.select("price", amount.alias("amount"), duration.alias("duration"), ok.alias("ok"))
 
@@ -141,7 +141,7 @@ def clean_category_records(spark: SparkSession, data_dir: str, cat_name: str = D
     raw = _raw(spark, data_dir)
     gate = C.rental_gate(raw.filter(F.col("cat_name") == cat_name))
     one = first_per_id(raw.filter((F.col("cat_name") == cat_name) & F.col("item_id").isNotNull()), ["item_id"])
-    gated = one.join(bounded(gate), "cat_name", "left")
+    gated = one.join(gate, "cat_name", "left")
     amount, duration, p_ok = C.price_columns(F.coalesce(F.col("rental"), F.lit(False)))
     typed, a_ok = C.typed_attributes()
     out = gated.select(

@@ -89,7 +89,7 @@ def clean_items(raw: DataFrame) -> DataFrame:
     kept = C.kept_columns(raw).filter(~F.col("fixed")).groupBy("cat_name").agg(
         F.collect_set("name").alias("__kept")
     )
-    recs = cleaned_records(raw).filter("ok").join(bounded(kept), "cat_name", "left")
+    recs = cleaned_records(raw).filter("ok").join(kept, "cat_name", "left")
     names = F.coalesce(F.col("__kept"), F.array().cast("array<string>"))
     typed = list(C.TYPED_ATTRIBUTES)
     extra = F.map_from_entries(

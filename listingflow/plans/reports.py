@@ -13,6 +13,7 @@ from listingflow.operators import frontier as FR
 from listingflow.operators.sizing import bounded, spread
 from listingflow.operators.stats import exact_lower_median
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
+from listingflow.sources.workspace import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(_uni)
 
@@ -116,9 +117,12 @@ def median_price_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct prices over ten times or under a tenth of the exact median of their category and currency."""
-    a = amounts(_raw(spark, data_dir))
+    # Amounts feed four steps of the exact median; they are written once to the
+    # checkpoint folder instead of being recomputed from raw records each time.
+    ensure_checkpoint_dir(spark)
+    a = amounts(_raw(spark, data_dir)).checkpoint()
     med = exact_lower_median(a, ["cat_name", "currency"], "amount", "m")
-    j = a.join(bounded(med.select(F.col("cat_name").alias("__c"), F.col("currency").alias("__cur"), "m")),
+    j = a.join(med.select(F.col("cat_name").alias("__c"), F.col("currency").alias("__cur"), "m"),
                (F.col("cat_name") == F.col("__c")) & F.col("currency").eqNullSafe(F.col("__cur")))
     far = j.filter((F.col("amount") > 10 * F.col("m")) | (F.col("amount") < F.col("m") / 10))
     return far.select("cat_name", "currency", "price", (F.col("amount") / F.col("m")).alias("ratio")).dropDuplicates(
