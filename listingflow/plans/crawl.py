@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import urls as U
 from listingflow.operators import chains
-from listingflow.plans.common import Tables
+from listingflow.operators import frontier as FR
+from listingflow.plans.common import DEFAULT_AS_OF, Tables
+from listingflow.plans.harvest import frontier_store, run_harvest
+from listingflow.plans.items import run_extract
+from listingflow.plans.load import clean_items, load_category_tables
 from listingflow.sources import fetched
+from listingflow.sources.workspace import path_exists, run_dir
 
 
 def next_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +38,58 @@ def next_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("depth"), F.lit(0)).cast("int").alias("depth"),
         F.col("last").alias("last_url"),
     )
+
+
+# --- the whole run ----------------------------------------------------------------
+
+
+def records_as_raw(records: DataFrame) -> DataFrame:
+    """Extracted page records in the raw-record shape the cleaning rules read."""
+    return records.select(
+        F.col("id").alias("item_id"), "cat_id", "cat_name", "reg_id", "currency", "address", "price",
+        "date_posted", F.col("datetime").alias("scraped_at"),
+        F.transform(F.map_entries("attrs"), lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value")))
+        .alias("attrs"),
+        "url",
+    )
+
+
+def run_etl(spark: SparkSession, data_dir: str, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Harvest, then extract, clean and load the pending listings, then mark them retrieved.
+
+    Every step leaves its output under ``root``; a rerun after a stop skips the
+    steps whose output is committed (the harvest and marking snapshots, the
+    extracted pages) and the insert-if-absent load adds nothing twice.
+    Returns one row per step: step, rows.
+    """
+    t = Tables(spark, data_dir)
+    store = frontier_store(spark, data_dir, f"{root}/frontier")
+    notes = {r.note for r in store.history().select("note").collect()}
+    report: list[tuple[str, int]] = []
+    if "harvest" not in notes:
+        h = run_harvest(t.index_pages, store, as_of)
+        report += [("harvest_inserted", h.inserted), ("harvest_updated", h.updated)]
+    frontier = store.read()
+    pending = FR.pending_urls(frontier, t.property_types, t.geo_regions).select("url")
+    extract_dir = f"{root}/extract"
+    if not path_exists(spark, f"{extract_dir}/pages/_SUCCESS"):
+        pages = t.item_pages.join(pending, "url", "left_semi")
+        ex = run_extract(pages, extract_dir, as_of)
+        report += [("pages", int(ex.counts["pages"])), ("rejected", int(ex.counts["rejected"]))]
+    written = spark.read.parquet(f"{extract_dir}/pages")
+    records = written.filter(F.col("reason").isNull())
+    raw = records_as_raw(records)
+    loaded = load_category_tables(clean_items(raw.drop("url")), f"{root}/tables")
+    report += [(f"loaded:{r.cat_name}", int(r.inserted)) for r in loaded.collect()]
+    if "mark_loaded" not in notes:
+        marked = FR.mark_retrieved(frontier, records.select("url"))
+        _, m = store.commit(marked, note="mark_loaded", counts={
+            "rows": F.count(F.lit(1)), "updated": F.count_if(F.col("retrieved") == 1),
+        })
+        report.append(("frontier_rows", int(m["rows"])))
+    return spark.createDataFrame(report, "step string, rows long")
+
+
+def etl_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Entry point: one whole run (harvest, extract, clean, load, mark) in a fresh run folder."""
+    return run_etl(spark, data_dir, run_dir(spark, "etl_run"), as_of)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,8 @@ KEYS = ["cat_name", "item_id"]
 ORDER = ["scraped_at", "address", "price"]
 # Timestamps in CSV text keep microseconds and the UTC offset.
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Category tables loaded at the same time.
+_PARALLEL_LOADS = 8
 
 
 def _split(spark: SparkSession, data_dir: str, split_at: str):
@@ -119,12 +124,12 @@ def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
     Returns cat_name, offered, inserted, path.
     """
     spark = cleaned.sparkSession
-    staged_path = f"{root}/_staged"
+    staged_path = f"{root}/_staged/{uuid.uuid4().hex[:12]}"
     cleaned.filter(F.col("item_id").isNotNull()).write.mode("errorifexists").partitionBy("cat_name").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     cats = [r.cat_name for r in small_rows(staged.select("cat_name").distinct())]
-    report = []
-    for cat in sorted(cats):
+
+    def load_one(cat: str) -> tuple[str, int, str]:
         part = staged.filter(F.col("cat_name") == cat).drop("cat_name")
         first = LD.keep_first(part, ["item_id"], ORDER)
         table = f"{root}/{cat}"
@@ -136,9 +141,13 @@ def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
         renamed = fresh.withColumnRenamed("item_id", "id").withColumnRenamed("scraped_at", "datetime").withColumn(
             "date_posted", F.to_date(F.col("date_posted"))
         )
-        obs = Observation(f"load_{cat}")
+        obs = Observation(f"load_{cat}_{uuid.uuid4().hex[:6]}")
         renamed.observe(obs, F.count(F.lit(1)).alias("inserted")).write.mode("append").parquet(table)
-        report.append((cat, int(obs.get["inserted"]), table))
+        return cat, int(obs.get["inserted"]), table
+
+    # Categories are independent tables: their loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=_PARALLEL_LOADS) as pool:
+        report = list(pool.map(load_one, sorted(cats)))
     offered = staged.groupBy("cat_name").agg(F.count(F.lit(1)).alias("offered"))
     rep = spark.createDataFrame(report, "cat_name string, inserted long, path string")
     return offered.join(rep, "cat_name").select("cat_name", "offered", "inserted", "path")

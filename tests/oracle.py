@@ -18,6 +18,7 @@ PLAN_MODULES = [
     "listingflow.plans.reports",
     "listingflow.plans.dimensions",
     "listingflow.plans.crawl",
+    "listingflow.plans.model",
     "listingflow.streaming.jobs",
 ]
 
