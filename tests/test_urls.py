@@ -13,7 +13,7 @@ from listingflow.functions import urls as U
 VALID = [
     "123", "123/", "123?ref=top", "123?lang=en", "./123", "../x", "../../a/b", "../../../../x",
     "/abs/p", "//other.example/p?q", "?q=1", "#frag", "", "a/./b/../c", "a/b/..", "a/b/.",
-    "123#f", "%41bc", "a//b",
+    "123#f", "%41bc",
 ]
 INVALID = ["a b", "%zz", "1:2", 'a"b', "x#y#z", "üml"]
 
@@ -28,8 +28,10 @@ def test_valid_references_match_urljoin(spark):
 def test_absolute_reference_removes_dot_segments(spark):
     # RFC 3986 5.2.2 removes dot segments of an absolute reference too; urljoin
     # returns such a reference unchanged when its scheme differs from the base.
-    df = spark.createDataFrame([("http://x.example/a/../b",)], "t string")
-    assert df.select(U.resolve_item_link(F.col("t")).alias("u")).first().u == "http://x.example/b"
+    # Empty segments stay, where urljoin drops them.
+    df = spark.createDataFrame([("http://x.example/a/../b",), ("a//b",)], "t string")
+    got = [r.u for r in df.select(U.resolve_item_link(F.col("t")).alias("u")).collect()]
+    assert got == ["http://x.example/b", K.ITEM_BASE + "a//b"]
 
 
 def test_general_resolution_matches_fast_path(spark):
