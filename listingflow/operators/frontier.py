@@ -21,13 +21,15 @@ from listingflow.sources import fetched
 FRONTIER_COLUMNS = ["url_id", "url", "cat_id", "reg_id", "retrieved", "created_at"]
 
 
-def upsert(frontier: DataFrame, batch: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
+def upsert(frontier: DataFrame, batch: DataFrame, as_of: str | _dt.datetime, max_id: int | None = None) -> DataFrame:
     """Frontier after taking in a deduplicated batch (url, cat_id, reg_id).
 
     Known URL: keeps url_id and created_at, takes the batch cat_id/reg_id,
     retrieved = 0 (re-opened).  New URL: fresh url_id after the current maximum,
     created_at = ``as_of``, retrieved = 0.  Other rows unchanged.  The result
-    carries ``action`` in ('inserted', 'updated', 'unchanged').
+    carries ``action`` in ('inserted', 'updated', 'unchanged').  ``max_id`` is
+    the largest id in use when known (e.g. from the snapshot's commit row);
+    otherwise it is read from the frontier.
     """
     f = frontier.select(*FRONTIER_COLUMNS).withColumn("__in_f", F.lit(True))
     b = batch.select(
@@ -46,7 +48,8 @@ def upsert(frontier: DataFrame, batch: DataFrame, as_of: str | _dt.datetime) ->
         F.when(in_f, F.col("created_at")).otherwise(ts_literal(as_of)).alias("created_at"),
         action.alias("action"),
     )
-    max_id = frontier.agg(F.max("url_id")).first()[0]
+    if max_id is None:
+        max_id = frontier.agg(F.max("url_id")).first()[0]
     start = 1 if max_id is None else int(max_id) + 1
     kept = merged.filter(F.col("action") != "inserted")
     new = dense_serial(merged.filter(F.col("action") == "inserted").drop("url_id"), ["url"], start, "url_id")
@@ -59,6 +62,7 @@ def upsert_counts() -> dict[str, Column]:
         "rows": F.count(F.lit(1)),
         "inserted": F.count_if(F.col("action") == "inserted"),
         "updated": F.count_if(F.col("action") == "updated"),
+        "max_id": F.max("url_id"),
     }
 
 

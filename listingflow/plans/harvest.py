@@ -142,8 +142,9 @@ def run_harvest(index_pages: DataFrame, store: SnapshotStore,
     counts observed during that write.
     """
     current = store.read()
+    last = store.last_commit()
     batch = L.harvest_batch(index_pages)
-    merged = FR.upsert(current, batch, as_of)
+    merged = FR.upsert(current, batch, as_of, last.max_id if last else None)
     version, m = store.commit(
         merged.select(*FR.FRONTIER_COLUMNS, "action"), batch_id=batch_id, note="harvest",
         counts=FR.upsert_counts(),

@@ -33,6 +33,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("inserted", T.LongType()),
     T.StructField("updated", T.LongType()),
     T.StructField("note", T.StringType()),
+    T.StructField("max_id", T.LongType()),
 ])
 
 
@@ -43,6 +44,7 @@ class Commit:
     rows: int | None
     inserted: int | None
     updated: int | None
+    max_id: int | None
 
 
 class SnapshotStore:
@@ -69,14 +71,18 @@ class SnapshotStore:
         rows = (
             self.history()
             .orderBy(F.col("version").desc())
-            .select("version", "path", "rows", "inserted", "updated")
+            .select("version", "path", "rows", "inserted", "updated", "max_id")
             .limit(1)
             .collect()
         )
         if not rows:
             return None
         r = rows[0]
-        return Commit(r.version, r.path, r.rows, r.inserted, r.updated)
+        return Commit(r.version, r.path, r.rows, r.inserted, r.updated, r.max_id)
+
+    def last_commit(self) -> Commit | None:
+        """The latest committed version with its recorded counts."""
+        return self._last()
 
     def current_version(self) -> int | None:
         last = self._last()
@@ -106,8 +112,8 @@ class SnapshotStore:
         return reader.parquet(path)
 
     def _append_commit(self, version: int, path: str, batch_id: int | None, rows: int | None,
-                       inserted: int | None, updated: int | None, note: str) -> None:
-        row = (version, path, _dt.datetime.now(_dt.timezone.utc), batch_id, rows, inserted, updated, note)
+                       inserted: int | None, updated: int | None, note: str, max_id: int | None = None) -> None:
+        row = (version, path, _dt.datetime.now(_dt.timezone.utc), batch_id, rows, inserted, updated, note, max_id)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
@@ -125,7 +131,8 @@ class SnapshotStore:
 
         ``counts`` are aggregate expressions observed while the snapshot is
         written (no second pass over the data); their values are returned and
-        stored in the commit row when named ``rows``, ``inserted`` or ``updated``.
+        stored in the commit row when named ``rows``, ``inserted``, ``updated``
+        or ``max_id``.
         """
         last = self.current_version()
         version = 1 if last is None else last + 1
@@ -140,5 +147,5 @@ class SnapshotStore:
         if obs is not None:
             metrics = dict(obs.get)
         self._append_commit(version, path, batch_id, metrics.get("rows"), metrics.get("inserted"),
-                            metrics.get("updated"), note)
+                            metrics.get("updated"), note, metrics.get("max_id"))
         return version, metrics

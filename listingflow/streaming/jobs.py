@@ -88,7 +88,8 @@ class HarvestSink:
         d_version, _ = self.discoveries.commit(merged, note=f"batch {batch_id}")
         current = self.discoveries.read(d_version)
         touched = current.join(fresh.select("url"), "url", "left_semi").select("url", "cat_id", "reg_id")
-        upserted = FR.upsert(self.frontier.read(), touched, self.as_of)
+        last = self.frontier.last_commit()
+        upserted = FR.upsert(self.frontier.read(), touched, self.as_of, last.max_id if last else None)
         self.frontier.commit(upserted.select(*FR.FRONTIER_COLUMNS, "action"), batch_id=batch_id,
                              note="stream harvest", counts=FR.upsert_counts())
 
