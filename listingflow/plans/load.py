@@ -88,14 +88,15 @@ def clean_items(raw: DataFrame) -> DataFrame:
     """Typed records of every category with that category's sparse columns dropped.
 
     Typed attribute columns a category does not keep are null; kept untyped
-    attributes stay in ``extra`` (map).  Records with unreadable values are left
-    out (they are listed by ``rejected_values``).
+    attributes stay in ``extra`` (map); ``kept`` lists the category's kept
+    attribute names.  Records with unreadable values are left out (they are
+    listed by ``rejected_values``).
     """
     kept = C.kept_columns(raw).filter(~F.col("fixed")).groupBy("cat_name").agg(
-        F.collect_set("name").alias("__kept")
+        F.array_sort(F.collect_set("name")).alias("kept")
     )
     recs = cleaned_records(raw).filter("ok").join(kept, "cat_name", "left")
-    names = F.coalesce(F.col("__kept"), F.array().cast("array<string>"))
+    names = F.coalesce(F.col("kept"), F.array().cast("array<string>"))
     typed = list(C.TYPED_ATTRIBUTES)
     extra = F.map_from_entries(
         last_per_name(F.filter("attrs", lambda a: F.array_contains(names, a["name"])
@@ -107,6 +108,7 @@ def clean_items(raw: DataFrame) -> DataFrame:
         *fixed,
         *[F.when(F.array_contains(names, a), F.col(a)).alias(a) for a in typed],
         extra.alias("extra"),
+        names.alias("kept"),
     )
 
 
@@ -115,42 +117,68 @@ def item_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_items(spread(Tables(spark, data_dir).raw_items))
 
 
+# Fixed columns of a category table, with their types (named by the table rule).
+TABLE_FIXED = [("id", "string"), ("cat_name", "string"), ("cat_id", "int"), ("reg_id", "int"),
+               ("currency", "string"), ("address", "string"), ("price", "bigint"), ("duration", "string"),
+               ("date_posted", "date"), ("datetime", "timestamp")]
+
+
+def table_columns(kept: list[str]) -> list[tuple[str, F.Column]]:
+    """(name, expression) of a category table's columns over staged cleaned records."""
+    cols = [
+        ("id", F.col("item_id")), ("cat_name", F.col("cat_name")), ("cat_id", F.col("cat_id")),
+        ("reg_id", F.col("reg_id")), ("currency", F.col("currency")), ("address", F.col("address")),
+        ("price", F.col("price")), ("duration", F.col("duration")),
+        ("date_posted", F.to_date(F.col("date_posted"))), ("datetime", F.col("scraped_at")),
+    ]
+    for name in kept:
+        typ = C.TYPED_ATTRIBUTES.get(name)
+        cols.append((name, F.col(name).cast(typ) if typ else F.col("extra")[name]))
+    return [(n, e.cast(dict(TABLE_FIXED).get(n, C.TYPED_ATTRIBUTES.get(n, "string")))) for n, e in cols]
+
+
 def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
     """Insert cleaned records into one Parquet table per category when their id is new.
 
     The cleaned frame is written once, partitioned by category; each category
-    table then reads only its partition.  Inside a category the first record per
-    id wins (scraped_at, address, price); ids already in the table are skipped.
-    Returns cat_name, offered, inserted, path.
+    table then reads only its partition.  A table is created with the fixed
+    columns plus the attributes its category keeps.  Inside a category the
+    first record per id wins (scraped_at, address, price); ids already in the
+    table are skipped.  A table that exists keeps its columns: only columns it
+    has are inserted, and batch columns it lacks are reported as ``dropped``.
+    Returns cat_name, offered, inserted, dropped, path.
     """
     spark = cleaned.sparkSession
     staged_path = f"{root}/_staged/{uuid.uuid4().hex[:12]}"
     cleaned.filter(F.col("item_id").isNotNull()).write.mode("errorifexists").partitionBy("cat_name").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    cats = [r.cat_name for r in small_rows(staged.select("cat_name").distinct())]
+    kept_sets = {r.cat_name: list(r.kept or []) for r in small_rows(staged.select("cat_name", "kept").distinct())}
 
-    def load_one(cat: str) -> tuple[str, int, str]:
-        part = staged.filter(F.col("cat_name") == cat).drop("cat_name")
+    def load_one(cat: str) -> tuple[str, int, list[str], str]:
+        part = staged.filter(F.col("cat_name") == cat).withColumn("cat_name", F.lit(cat))
         first = LD.keep_first(part, ["item_id"], ORDER)
         table = f"{root}/{cat}"
+        wanted = table_columns(kept_sets[cat])
+        dropped: list[str] = []
         if path_exists(spark, table):
-            existing = spark.read.parquet(table).select(F.col("id").alias("item_id"))
-            fresh = LD.new_rows(existing, first, ["item_id"])
+            existing = spark.read.parquet(table)
+            have = set(existing.columns)
+            first = LD.new_rows(existing.select(F.col("id").alias("item_id")), first, ["item_id"])
+            dropped = [n for n, _ in wanted if n not in have]
+            given = dict(wanted)
+            cols = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in existing.schema.fields]
         else:
-            fresh = first
-        renamed = fresh.withColumnRenamed("item_id", "id").withColumnRenamed("scraped_at", "datetime").withColumn(
-            "date_posted", F.to_date(F.col("date_posted"))
-        )
+            cols = [e.alias(n) for n, e in wanted]
         obs = Observation(f"load_{cat}_{uuid.uuid4().hex[:6]}")
-        renamed.observe(obs, F.count(F.lit(1)).alias("inserted")).write.mode("append").parquet(table)
-        return cat, int(obs.get["inserted"]), table
+        first.select(*cols).observe(obs, F.count(F.lit(1)).alias("inserted")).write.mode("append").parquet(table)
+        return cat, int(obs.get["inserted"]), dropped, table
 
     # Categories are independent tables: their loads run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=_PARALLEL_LOADS) as pool:
-        report = list(pool.map(load_one, sorted(cats)))
+        report = list(pool.map(load_one, sorted(kept_sets)))
     offered = staged.groupBy("cat_name").agg(F.count(F.lit(1)).alias("offered"))
-    rep = spark.createDataFrame(report, "cat_name string, inserted long, path string")
-    return offered.join(rep, "cat_name").select("cat_name", "offered", "inserted", "path")
+    rep = spark.createDataFrame(report, "cat_name string, inserted long, dropped array<string>, path string")
+    return offered.join(rep, "cat_name").select("cat_name", "offered", "inserted", "dropped", "path")
 
 
 def item_load(spark: SparkSession, data_dir: str, mark_date: str = DEFAULT_MARK_DATE) -> DataFrame:

@@ -59,3 +59,20 @@ def test_dense_serial_is_contiguous(spark):
     df = spark.range(0, 1000).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("url")).repartition(7)
     ids = sorted(r.url_id for r in dense_serial(df, ["url"], 41, "url_id").collect())
     assert ids == list(range(41, 1041))
+
+
+def test_apply_reader_with_user_callback(spark):
+    from pyspark.sql import types as T
+
+    from listingflow.operators.extract import apply_reader
+
+    def words(html):
+        # A made-up reader: one row per word of the page text.
+        return [{"word": w} for w in (html or "").split()]
+
+    pages = spark.createDataFrame([(1, "a b"), (2, ""), (3, None), (4, "c")], "fetch_id long, html string")
+    out = apply_reader(pages, words, T.StructType([T.StructField("word", T.StringType())]), ["fetch_id"])
+    assert sorted(map(tuple, out.collect())) == [(1, "a"), (1, "b"), (4, "c")]
+    fields = apply_reader(pages.limit(1), "item_page", T.StructType([T.StructField("seller", T.StringType())]),
+                          ["fetch_id"]).collect()
+    assert fields[0].seller is None
