@@ -2,9 +2,10 @@
 
 ``exact_lower_median`` narrows each group to a thin band around the middle with
 ``percentile_approx`` (rank error at most n / accuracy), counts the rows below
-the band with an ordinary aggregate, and ranks only the rows inside the band.
-No group is ever gathered whole, so a hot key holding a third of the data costs
-a band of a fraction of a percent of its rows.
+the band with an ordinary aggregate, and ranks only the distinct values inside
+the band, each with its count.  No group is ever gathered whole: a hot key
+holding a third of the data costs a band of a fraction of a percent of its
+distinct values, and a hot key of identical values costs one row.
 """
 
 from __future__ import annotations
@@ -46,9 +47,16 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str, out: str = "m
         F.count_if(F.col("__v") < F.col("__lo")).alias("__below"),
         F.first("__n").alias("__n"),
     ).select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__below", "__n")
-    inside = joined.filter((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))).select(*keys, "__v")
-    ranked = inside.join(below, _null_safe_on(keys, "__h_")).select(*keys, "__v", "__n", "__below")
-    ranked = ranked.withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy("__v")))
+    # Equal values inside the band collapse to one row with a count (combined
+    # map-side), so a hot group of identical amounts ranks a single row.
+    inside = (
+        joined.filter((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
+        .groupBy(*keys, "__v")
+        .agg(F.count(F.lit(1)).alias("__c"))
+    )
+    ranked = inside.join(below, _null_safe_on(keys, "__h_")).select(*keys, "__v", "__c", "__n", "__below")
+    upto = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("__cum", F.col("__below") + F.sum("__c").over(upto))
     target = ((F.col("__n") + 1) / 2).cast("long")
-    picked = ranked.filter(F.col("__below") + F.col("__r") == target)
+    picked = ranked.filter((F.col("__cum") >= target) & (F.col("__cum") - F.col("__c") < target))
     return picked.select(*keys, F.col("__n").alias("n"), F.col("__v").alias(out))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from listingflow.functions.timeutil import hours_between
 from listingflow.operators import frontier as FR
 from listingflow.operators import items as I
+from listingflow.operators.sequences import consecutive_changes
 from listingflow.operators.stats import exact_lower_median
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.plans.harvest import frontier_store
@@ -121,18 +122,17 @@ def top_sellers(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings fetched more than once whose price text changed between consecutive fetches."""
+    """Listings fetched more than once whose price text changed between consecutive fetches.
+
+    Fetches of one URL are ordered by (fetched_at, fetch_id); a URL fetched
+    very often is split over several tasks (``consecutive_changes``).
+    """
     p = _parsed(spark, data_dir).select("url", "fetched_at", "fetch_id", F.col("price_text").alias("price"))
-    w = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
-    steps = p.withColumn("__prev", F.lag("price").over(w)).withColumn("__n", F.row_number().over(w))
-    changed = (F.col("__n") > 1) & ~F.col("price").eqNullSafe(F.col("__prev"))
-    per = steps.groupBy("url").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.count_if(changed).alias("changes"),
-        F.min_by("price", F.struct("fetched_at", "fetch_id")).alias("first_price"),
-        F.max_by("price", F.struct("fetched_at", "fetch_id")).alias("last_price"),
+    per = consecutive_changes(p, "url", ["fetched_at", "fetch_id"], "price")
+    return per.filter(F.col("changes") >= 1).select(
+        "url", F.col("rows").alias("fetches"), "changes",
+        F.col("first").alias("first_price"), F.col("last").alias("last_price"),
     )
-    return per.filter(F.col("changes") >= 1).select("url", "fetches", "changes", "first_price", "last_price")
 
 
 def fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ def test_exact_lower_median_with_hot_and_null_keys(spark):
     rows = [("hot", float(rnd.randint(0, 50))) for _ in range(3000)]
     rows += [(k, float(rnd.randint(0, 9))) for k in ["a", "b", None] for _ in range(rnd.randint(1, 9))]
     rows += [("one", 4.0), ("ties", 1.0), ("ties", 1.0), ("ties", 2.0), ("ties", 2.0), ("nulls", None)]
+    # A hot group of identical values next to a few outliers.
+    rows += [("same", 7.0)] * 2000 + [("same", 1.0), ("same", 99.0), ("same", 7.5)]
     df = spark.createDataFrame(rows, "k string, v double")
     got = {r.k: (r.n, r.median) for r in exact_lower_median(df, ["k"], "v").collect()}
     want = {}
@@ -76,3 +78,23 @@ def test_apply_reader_with_user_callback(spark):
     fields = apply_reader(pages.limit(1), "item_page", T.StructType([T.StructField("seller", T.StringType())]),
                           ["fetch_id"]).collect()
     assert fields[0].seller is None
+
+
+def test_consecutive_changes_splits_a_hot_key(spark):
+    from listingflow.operators.sequences import consecutive_changes
+
+    rnd = random.Random(11)
+    prices = ["100", "200", None, "100"]
+    rows = [("hot", i // 7, i, rnd.choice(prices)) for i in range(4000)]
+    rows += [(f"u{k}", rnd.randint(0, 3), k * 10 + j, rnd.choice(prices)) for k in range(40) for j in range(5)]
+    rows += [("once", 1, 99999, "5"), ("nulls", 1, 1, None), ("nulls", 2, 2, None), ("back", 1, 1, "1"),
+             ("back", 2, 2, None), ("back", 3, 3, "1")]
+    df = spark.createDataFrame(rows, "url string, t long, id long, price string").repartition(5)
+    got = {r.url: (r.rows, r.changes, r.first, r.last)
+           for r in consecutive_changes(df, "url", ["t", "id"], "price").collect()}
+    want = {}
+    for u in {r[0] for r in rows}:
+        seq = [r[3] for r in sorted((r for r in rows if r[0] == u), key=lambda r: (r[1], r[2]))]
+        changes = sum(1 for a, b in zip(seq, seq[1:]) if a != b)
+        want[u] = (len(seq), changes, seq[0], seq[-1])
+    assert got == want
