@@ -194,3 +194,33 @@ def url_variant_duplicates(frontier: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("url")).alias("urls"), F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= 2)
     )
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """URLs that differ between two frontier versions, one row each.
+
+    ``change`` is 'added' (only in ``new``), 'retired' (only in ``old``),
+    'reopened' (retrieved 1 -> 0), 'marked' (0 -> 1), 'moved' (same retrieved,
+    other cat_id or reg_id) or 'rekeyed' (other url_id or created_at only).
+    Unchanged URLs are left out.  Both sides are keyed by the unique url, so the
+    full outer join shuffles evenly.
+    Columns: url, change, url_id, old_cat_id, new_cat_id, old_reg_id, new_reg_id,
+    old_retrieved, new_retrieved.
+    """
+    cols = ["url_id", "cat_id", "reg_id", "retrieved", "created_at"]
+    o = old.select("url", *[F.col(c).alias("old_" + c) for c in cols], F.lit(True).alias("__o"))
+    n = new.select("url", *[F.col(c).alias("new_" + c) for c in cols], F.lit(True).alias("__n"))
+    j = o.join(n, "url", "full_outer")
+    same = {c: F.col("old_" + c).eqNullSafe(F.col("new_" + c)) for c in cols}
+    change = (
+        F.when(F.col("__o").isNull(), "added")
+        .when(F.col("__n").isNull(), "retired")
+        .when((F.col("old_retrieved") == 1) & (F.col("new_retrieved") == 0), "reopened")
+        .when((F.col("old_retrieved") == 0) & (F.col("new_retrieved") == 1), "marked")
+        .when(~(same["cat_id"] & same["reg_id"] & same["retrieved"]), "moved")
+        .when(~(same["url_id"] & same["created_at"]), "rekeyed")
+    )
+    return j.select(
+        "url", change.alias("change"), F.coalesce("new_url_id", "old_url_id").alias("url_id"),
+        "old_cat_id", "new_cat_id", "old_reg_id", "new_reg_id", "old_retrieved", "new_retrieved",
+    ).filter(F.col("change").isNotNull())

@@ -136,7 +136,12 @@ def last_per_name(entries: Column) -> Column:
     )
 
 
+# Reasons a listing page is rejected, in the order they are tested.
+REJECT_REASONS = ["no_breadcrumb", "bad_date", "uneven_pairs"]
+
+
 def reject_reason() -> Column:
+    """First failed check of a parsed page (one of ``REJECT_REASONS``), null when the page is accepted."""
     return (
         F.when(actual_category().isNull(), "no_breadcrumb")
         .when(posting_date().isNull(), "bad_date")

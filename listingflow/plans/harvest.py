@@ -206,3 +206,18 @@ def frontier_snapshot_history(spark: SparkSession, data_dir: str, as_of: str = D
     marked = FR.mark_retrieved(store.read(), FR.loaded_urls(t.item_pages))
     store.commit(marked, note="mark_retrieved", counts={"rows": F.count(F.lit(1))})
     return store.history().select("version", "committed_at", "note", "rows", "inserted", "updated", "path")
+
+
+def frontier_snapshot_diff(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What one crawl cycle changed in the frontier: the given frontier against the
+    version committed after a harvest and the removal of URLs that answered 404.
+
+    Any two committed versions compare the same way (``FR.snapshot_diff``);
+    this job diffs the first and the last of one cycle.
+    """
+    t = Tables(spark, data_dir)
+    store = frontier_store(spark, data_dir)
+    run_harvest(t.index_pages, store, as_of)
+    kept = FR.drop_urls(store.read(), FR.gone_urls(t.item_pages))
+    last, _ = store.commit(kept, note="drop_gone", counts={"rows": F.count(F.lit(1))})
+    return FR.snapshot_diff(store.read(0), store.read(last))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listingflow.functions.timeutil import hours_between
+from listingflow.functions.timeutil import hours_between, utc_day
 from listingflow.operators import frontier as FR
 from listingflow.operators import items as I
 from listingflow.operators.sequences import consecutive_changes
@@ -98,6 +98,24 @@ def category_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("rate", F.col("differs") / F.col("pages"))
 
 
+def item_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested category and UTC day of fetch: fetched pages and rejected pages by reason.
+
+    A rising count for one reason on one day shows the listing pages changed
+    under the parser.  One aggregate with a column per reason, combined map-side.
+    Columns: cat_name, day, pages, no_breadcrumb, bad_date, uneven_pairs, rejected, reject_rate.
+    """
+    p = _parsed(spark, data_dir).select(
+        "cat_name", utc_day(F.col("fetched_at")).alias("day"), I.reject_reason().alias("reason")
+    )
+    per = p.groupBy("cat_name", "day").agg(
+        F.count(F.lit(1)).alias("pages"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in I.REJECT_REASONS],
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    )
+    return per.withColumn("reject_rate", F.col("rejected") / F.col("pages"))
+
+
 def renewal_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: fetched listing pages and the share showing a renewed date."""
     p = _parsed(spark, data_dir)

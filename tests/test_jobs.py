@@ -171,3 +171,26 @@ def test_price_model_held_out_error(spark):
     # currency and duration, which is where nearly all price signal sits.
     assert err.model < 0.5 * err.overall
     assert err.model < 1.05 * err.group
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_snapshot_diff_matches_the_cycle(spark, name):
+    from listingflow.operators import frontier as FR
+
+    d = folder(name)
+    store = harvest.frontier_store(spark, d)
+    base = store.read(0)
+    assert FR.snapshot_diff(base, base).count() == 0
+    result = harvest.run_harvest(read_table(spark, d, "index_pages"), store)
+    diff = FR.snapshot_diff(base, result.frontier)
+    kinds = {r.change: r.n for r in diff.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert kinds.get("added", 0) == result.inserted
+    assert "retired" not in kinds and "marked" not in kinds and "rekeyed" not in kinds
+    # Every updated URL that changed shows up once as reopened or moved.
+    assert kinds.get("reopened", 0) + kinds.get("moved", 0) <= result.updated
+    whole = harvest.frontier_snapshot_diff(spark, d)
+    gone = FR.drop_urls(result.frontier, FR.gone_urls(read_table(spark, d, "item_pages")))
+    retired = base.join(gone.select("url"), "url", "left_anti").count()
+    assert whole.filter(F.col("change") == "retired").count() == retired
+    brute_added = gone.join(base.select("url"), "url", "left_anti").count()
+    assert whole.filter(F.col("change") == "added").count() == brute_added
