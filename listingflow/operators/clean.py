@@ -181,6 +181,8 @@ def kept_columns(raw: DataFrame) -> DataFrame:
 
 # --- typed records -------------------------------------------------------------
 
+_attr = attr
+
 TYPED_ATTRIBUTES: dict[str, str] = {
     **{a: "bigint" for a in K.AREA_ATTRIBUTES},
     **{a: "bigint" for a in K.COUNT_ATTRIBUTES},
@@ -191,10 +193,31 @@ TYPED_ATTRIBUTES: dict[str, str] = {
 }
 
 
-def typed_attributes() -> tuple[list[Column], Column]:
-    """Cleaned columns of every typed attribute and the conjunction of their ok flags."""
+def raw_value_column(name: str) -> str:
+    """Name of the column holding the raw text of typed attribute ``name``."""
+    return f"__raw_{name}"
+
+
+def with_raw_values(df: DataFrame) -> DataFrame:
+    """``df`` plus one column per typed attribute holding its raw text.
+
+    Each rule reads its attribute several times; looking the value up once in
+    its own projection keeps the array scan out of every later reference.
+    """
+    return df.select("*", *[attr(a).alias(raw_value_column(a)) for a in TYPED_ATTRIBUTES])
+
+
+def typed_attributes(staged: bool = False) -> tuple[list[Column], Column]:
+    """Cleaned columns of every typed attribute and the conjunction of their ok flags.
+
+    With ``staged`` the raw texts come from the columns of ``with_raw_values``.
+    """
     cols: list[Column] = []
     oks: list[Column] = []
+
+    def attr(a: str) -> Column:
+        return F.col(raw_value_column(a)) if staged else _attr(a)
+
     for a in K.AREA_ATTRIBUTES:
         cols.append(area(attr(a)).alias(a))
     for a in K.COUNT_ATTRIBUTES:

@@ -126,9 +126,9 @@ def cleaned_records(raw: DataFrame) -> DataFrame:
     Columns: cat_name, item_id, cat_id, reg_id, currency, address, price, duration,
     date_posted, scraped_at, the typed attribute columns, attrs, ok.
     """
-    gated = C.with_gate(raw)
+    gated = C.with_raw_values(C.with_gate(raw))
     amount, duration, p_ok = C.price_columns(F.coalesce(F.col("rental"), F.lit(False)))
-    typed, a_ok = C.typed_attributes()
+    typed, a_ok = C.typed_attributes(staged=True)
     return gated.select(
         "cat_name", "item_id", "cat_id", "reg_id", "currency", "address",
         amount.alias("price"), duration.alias("duration"), "date_posted", "scraped_at",
@@ -141,9 +141,9 @@ def clean_category_records(spark: SparkSession, data_dir: str, cat_name: str = D
     raw = _raw(spark, data_dir)
     gate = C.rental_gate(raw.filter(F.col("cat_name") == cat_name))
     one = first_per_id(raw.filter((F.col("cat_name") == cat_name) & F.col("item_id").isNotNull()), ["item_id"])
-    gated = one.join(gate, "cat_name", "left")
+    gated = C.with_raw_values(one.join(gate, "cat_name", "left"))
     amount, duration, p_ok = C.price_columns(F.coalesce(F.col("rental"), F.lit(False)))
-    typed, a_ok = C.typed_attributes()
+    typed, a_ok = C.typed_attributes(staged=True)
     out = gated.select(
         "item_id", "reg_id", "currency", amount.alias("price"), duration.alias("duration"),
         "date_posted", *typed, (p_ok & a_ok).alias("__ok"),

@@ -27,9 +27,9 @@ NUMERIC = [*K.AREA_ATTRIBUTES, *K.COUNT_ATTRIBUTES, *K.TERNARY_ATTRIBUTES, *K.UT
 
 def features(raw: DataFrame) -> DataFrame:
     """One row per raw record: item_id, the model columns, and ``amount`` (null when unknown)."""
-    gated = C.with_gate(raw)
+    gated = C.with_raw_values(C.with_gate(raw))
     amount, duration, ok = C.price_columns(F.coalesce(F.col("rental"), F.lit(False)))
-    typed, a_ok = C.typed_attributes()
+    typed, a_ok = C.typed_attributes(staged=True)
     out = gated.select(
         "item_id", "cat_name", "currency", F.col("reg_id").cast("string").alias("reg"),
         F.coalesce(duration, F.lit("none")).alias("duration"),
