@@ -2,9 +2,16 @@
 
 ``row_number()`` over an unpartitioned window pulls every row through one task.
 ``dense_serial`` instead range-partitions the rows by the ordering columns,
-numbers rows inside each partition, and adds the size of all earlier
-partitions.  The offsets table has one row per partition, a size bounded by the
-partition count, so broadcasting it is safe at any data size.
+sorts each partition, takes a row's position inside its partition from
+``monotonically_increasing_id`` (partition index in the high bits, position in
+the low bits), and adds the size of all earlier partitions.  The only full
+shuffle is the range partitioning; the offsets table has one row per
+partition, a size bounded by the partition count, so broadcasting it is safe
+at any data size.
+
+The partition count is given explicitly, so adaptive execution keeps the
+range partitions as they are and both uses of them (positions and sizes)
+number the partitions alike.
 """
 
 from __future__ import annotations
@@ -23,9 +30,11 @@ def dense_serial(df: DataFrame, order: list[Column | str], start: Column | int,
     (for example a broadcast ``max(id) + 1``).
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*order_cols).withColumn(_PART, F.spark_partition_id())
-    local = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order_cols)) - 1
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+    part = F.spark_partition_id()
+    local = ranged.withColumn(_PART, part).withColumn(
+        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
     )
     sizes = local.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(

@@ -141,10 +141,12 @@ def run_harvest(index_pages: DataFrame, store: SnapshotStore,
     Writes one new snapshot (never the one read) and reports inserted/updated
     counts observed during that write.
     """
-    current = store.read()
     last = store.last_commit()
+    if last is None:
+        raise FileNotFoundError(f"no committed frontier under {store.root}")
+    current = store.read(last.version)
     batch = L.harvest_batch(index_pages)
-    merged = FR.upsert(current, batch, as_of, last.max_id if last else None)
+    merged = FR.upsert(current, batch, as_of, last.max_id)
     version, m = store.commit(
         merged.select(*FR.FRONTIER_COLUMNS, "action"), batch_id=batch_id, note="harvest",
         counts=FR.upsert_counts(),

@@ -54,6 +54,9 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        # Committed versions seen so far.  A committed version never changes,
+        # so reading it again needs no pass over the commit log.
+        self._seen: dict[int, Commit] = {}
 
     @property
     def commits_path(self) -> str:
@@ -78,7 +81,9 @@ class SnapshotStore:
         if not rows:
             return None
         r = rows[0]
-        return Commit(r.version, r.path, r.rows, r.inserted, r.updated, r.max_id)
+        c = Commit(r.version, r.path, r.rows, r.inserted, r.updated, r.max_id)
+        self._seen[c.version] = c
+        return c
 
     def last_commit(self) -> Commit | None:
         """The latest committed version with its recorded counts."""
@@ -95,14 +100,15 @@ class SnapshotStore:
 
     def read(self, version: int | None = None) -> DataFrame:
         """A committed version (default: the latest)."""
-        hist = self.history()
         if version is None:
             last = self._last()
             if last is None:
                 raise FileNotFoundError(f"no committed snapshot under {self.root}")
             path = last.path
+        elif version in self._seen:
+            path = self._seen[version].path
         else:
-            rows = hist.filter(F.col("version") == version).select("path").collect()
+            rows = self.history().filter(F.col("version") == version).select("path").collect()
             if not rows:
                 raise FileNotFoundError(f"version {version} not committed under {self.root}")
             path = rows[0].path
@@ -117,11 +123,13 @@ class SnapshotStore:
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
+        self._seen[version] = Commit(version, path, rows, inserted, updated, max_id)
 
     def register_base(self, path: str, note: str = "base") -> int:
         """Record an existing dataset as version 0 without copying it."""
-        if self.current_version() is not None:
-            return self.current_version()
+        current = self.current_version()
+        if current is not None:
+            return current
         self._append_commit(0, path, None, None, None, None, note)
         return 0
 

@@ -89,7 +89,7 @@ class HarvestSink:
         current = self.discoveries.read(d_version)
         touched = current.join(fresh.select("url"), "url", "left_semi").select("url", "cat_id", "reg_id")
         last = self.frontier.last_commit()
-        upserted = FR.upsert(self.frontier.read(), touched, self.as_of, last.max_id if last else None)
+        upserted = FR.upsert(self.frontier.read(last.version), touched, self.as_of, last.max_id)
         self.frontier.commit(upserted.select(*FR.FRONTIER_COLUMNS, "action"), batch_id=batch_id,
                              note="stream harvest", counts=FR.upsert_counts())
 

@@ -98,3 +98,16 @@ def test_consecutive_changes_splits_a_hot_key(spark):
         changes = sum(1 for a, b in zip(seq, seq[1:]) if a != b)
         want[u] = (len(seq), changes, seq[0], seq[-1])
     assert got == want
+
+
+def test_dense_serial_with_many_small_partitions(spark):
+    # Many range partitions, several of them empty or nearly so, and duplicate-free keys.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        keys = [f"k{i:05d}" for i in range(0, 3000, 7)] + ["", "Z", "a"]
+        df = spark.createDataFrame([(k,) for k in keys], "url string").repartition(3)
+        got = {r.url: r.url_id for r in dense_serial(df, ["url"], 1, "url_id").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
