@@ -7,7 +7,7 @@ ordinary aggregates grouped by ``cat_name`` (one scan for every category) whose
 small results are joined back; adaptive execution broadcasts them when their
 measured size is small.
 
-Values the reference would choke on (a count like ``basement``) are not fatal
+Values a strict integer reading would fail on (a count like ``basement``) are not fatal
 here: every rule returns ``ok`` and such values are reported per category.
 """
 

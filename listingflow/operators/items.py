@@ -23,7 +23,7 @@ from listingflow.functions.html import item_page_fields
 from listingflow.functions.text import attribute_name, usplit, ustrip
 from listingflow.functions.timeutil import ts_literal, utc_midnight
 from listingflow.operators.sizing import spread
-from listingflow.sources import fetched
+from listingflow.sources import fetched, is_fetched
 
 # Ship the page reader to the Python workers by value, so executors need no
 # installed copy of this package.
@@ -207,3 +207,28 @@ def with_outcome(parsed: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
 
 def entries_type() -> str:
     return "array<struct<name:string,value:string>>"
+
+
+def listing_lifetimes(item_pages: DataFrame) -> DataFrame:
+    """Per category of first successful fetch: listings, mean and longest days online, gone later.
+
+    A listing's days online run from its first to its last successful fetch;
+    it is gone after when a 404 came later than its last successful fetch.
+    Columns: cat_name, listings, avg_days, max_days, gone_after.
+    """
+    pages = item_pages.select("url", "cat_name", "fetch_id", "fetched_at", "status", is_fetched().alias("ok"))
+    per_url = pages.groupBy("url").agg(
+        F.min(F.when(F.col("ok"), F.struct("fetched_at", "fetch_id", "cat_name"))).alias("first"),
+        F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("last_ok"),
+        F.max(F.when(F.col("status") == 404, F.col("fetched_at"))).alias("last_404"),
+    ).filter(F.col("first").isNotNull())
+    days = (F.unix_micros("last_ok") - F.unix_micros(F.col("first.fetched_at"))) / 86_400_000_000.0
+    return per_url.select(
+        F.col("first.cat_name").alias("cat_name"), days.alias("days"),
+        F.coalesce(F.col("last_404") > F.col("last_ok"), F.lit(False)).alias("gone"),
+    ).groupBy("cat_name").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("days").alias("avg_days"),
+        F.max("days").alias("max_days"),
+        F.count_if(F.col("gone")).alias("gone_after"),
+    )

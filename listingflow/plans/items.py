@@ -153,6 +153,17 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: how long listings stay online, and how many answered 404 afterwards.
+
+    Per URL: first and last successful fetch, the category of the first one,
+    and whether a 404 came after the last successful fetch.  Both steps are
+    mergeable aggregates, so a URL fetched very often is combined map-side.
+    Columns: cat_name, listings, avg_days, max_days, gone_after.
+    """
+    return I.listing_lifetimes(Tables(spark, data_dir).item_pages)
+
+
 def fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per frontier cat_id: URLs fetched, median wait in hours (lower middle), negative waits."""
     t = Tables(spark, data_dir)

@@ -8,8 +8,8 @@ neither loses nor repeats rows.  Runs here use ``trigger(availableNow=True)``:
 the stream drains what is there and stops, the same code serves a continuous
 trigger.
 
-No watermark drops late rows: every contract over these streams counts late
-rows by their own timestamps.  State is bounded by distinct keys (URLs, hours),
+No watermark drops late rows: the results count a late row under its own
+timestamp, exactly as the batch jobs do.  State is bounded by distinct keys (URLs, hours),
 not by input size.
 """
 

@@ -111,3 +111,38 @@ def test_dense_serial_with_many_small_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+
+
+def test_listing_lifetimes_brute_force(spark):
+    import datetime as dt
+
+    from listingflow.operators.items import listing_lifetimes
+
+    t = lambda h: dt.datetime(2024, 5, 1) + dt.timedelta(hours=h)
+    # url, cat_name, fetch_id, fetched_at, status, html
+    rows = [
+        ("a", "flats", 1, t(0), 200, "<p>"), ("a", "flats", 2, t(30), None, "<p>"), ("a", "flats", 3, t(50), 404, ""),
+        ("b", "houses", 4, t(5), 200, "<p>"), ("b", "flats", 5, t(5), 200, "<p>"),
+        ("c", "flats", 6, t(1), 404, None), ("c", "flats", 7, t(2), 200, "<p>"),
+        ("d", "flats", 8, t(3), 301, "<p>"), ("e", "houses", 9, t(4), 200, ""),
+        ("f", "houses", 10, t(9), 500, None), ("f", "houses", 11, t(7), 200, "<p>"), ("f", "houses", 12, t(8), 404, "x"),
+    ]
+    df = spark.createDataFrame(rows, "url string, cat_name string, fetch_id long, fetched_at timestamp, "
+                                     "status int, html string")
+    got = {r.cat_name: (r.listings, round(r.avg_days, 9), round(r.max_days, 9), r.gone_after)
+           for r in listing_lifetimes(df).collect()}
+    ok = lambda r: (r[4] is None or r[4] < 300) and bool(r[5])
+    per = {}
+    for u in {r[0] for r in rows}:
+        good = sorted((r for r in rows if r[0] == u and ok(r)), key=lambda r: (r[3], r[2]))
+        if not good:
+            continue
+        last = good[-1][3]
+        gone = any(r[4] == 404 and r[3] > last for r in rows if r[0] == u)
+        per[u] = (good[0][1], (last - good[0][3]).total_seconds() / 86400, gone)
+    want = {}
+    for cat in {v[0] for v in per.values()}:
+        ds = [v[1] for v in per.values() if v[0] == cat]
+        want[cat] = (len(ds), round(sum(ds) / len(ds), 9), round(max(ds), 9),
+                     sum(1 for v in per.values() if v[0] == cat and v[2]))
+    assert got == want
