@@ -76,7 +76,14 @@ def link_harvest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("__known").isNull()).alias("inserted"),
         F.count_if(F.col("__known").isNotNull()).alias("updated"),
     )
-    return L.link_totals(t.index_pages).crossJoin(counts).select("pages", "links", "inserted", "updated")
+    # Two one-row results side by side: union them and take each column's only value.
+    totals = L.link_totals(t.index_pages).select(
+        "pages", "links", F.lit(None).cast("long").alias("inserted"), F.lit(None).cast("long").alias("updated")
+    )
+    found = counts.select(
+        F.lit(None).cast("long").alias("pages"), F.lit(None).cast("long").alias("links"), "inserted", "updated"
+    )
+    return totals.unionByName(found).agg(*[F.max(c).alias(c) for c in ["pages", "links", "inserted", "updated"]])
 
 
 def top_linked_listings(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
@@ -84,13 +91,19 @@ def top_linked_listings(spark: SparkSession, data_dir: str, top: int = 20) -> Da
     t = Tables(spark, data_dir)
     per_url = L.page_links(t.index_pages).groupBy("url").agg(F.countDistinct("fetch_id").alias("pages"))
     total = fetched(t.index_pages).agg(F.count(F.lit(1)).alias("__total"))
-    best = per_url.orderBy(F.col("pages").desc(), F.col("url").asc()).limit(top)
-    # The window sees only the ``top`` rows left by the limit.
-    ranked = best.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("pages").desc(), F.col("url").asc())).cast("int")
+    best = per_url.orderBy(F.col("pages").desc(), F.col("url").asc()).limit(top).withColumn(
+        "__total", F.lit(None).cast("long")
     )
-    return ranked.crossJoin(total).select(
-        "rank", "url", "pages", (F.col("pages") / F.col("__total")).alias("share")
+    # The top rows and the one-row page total meet in a window over at most
+    # ``top`` + 1 rows, left by the limit.
+    both = best.unionByName(total.select(
+        F.lit(None).cast("string").alias("url"), F.lit(None).cast("long").alias("pages"), "__total"
+    ))
+    whole = Window.partitionBy(F.lit(0))
+    order = Window.partitionBy(F.lit(0)).orderBy(F.col("pages").desc(), F.col("url").asc())
+    ranked = both.withColumn("__all", F.max("__total").over(whole)).filter(F.col("url").isNotNull())
+    return ranked.withColumn("rank", F.row_number().over(order).cast("int")).select(
+        "rank", "url", "pages", (F.col("pages") / F.col("__all")).alias("share")
     )
 
 
