@@ -84,18 +84,26 @@ def bulk_append_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 # --- whole cleaning and load runs -------------------------------------------------
 
 
-def clean_items(raw: DataFrame) -> DataFrame:
+def clean_items(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Typed records of every category with that category's sparse columns dropped.
 
     Typed attribute columns a category does not keep are null; kept untyped
     attributes stay in ``extra`` (map); ``kept`` lists the category's kept
     attribute names.  Records with unreadable values are left out (they are
-    listed by ``rejected_values``).
+    listed by ``rejected_values``); with ``strict`` the first such record
+    fails the job instead, naming its category and content id.
     """
     kept = C.kept_columns(raw).filter(~F.col("fixed")).groupBy("cat_name").agg(
         F.array_sort(F.collect_set("name")).alias("kept")
     )
-    recs = cleaned_records(raw).filter("ok").join(kept, "cat_name", "left")
+    recs = cleaned_records(raw)
+    if strict:
+        bad = F.raise_error(F.concat(
+            F.lit("unreadable value in category "), F.coalesce(F.col("cat_name"), F.lit("?")),
+            F.lit(", record "), F.coalesce(F.col("item_id"), F.lit("without id")),
+        ))
+        recs = recs.withColumn("ok", F.when(F.coalesce(F.col("ok"), F.lit(False)), F.lit(True)).otherwise(bad))
+    recs = recs.filter("ok").join(kept, "cat_name", "left")
     names = F.coalesce(F.col("kept"), F.array().cast("array<string>"))
     typed = list(C.TYPED_ATTRIBUTES)
     extra = F.map_from_entries(
@@ -112,9 +120,13 @@ def clean_items(raw: DataFrame) -> DataFrame:
     )
 
 
-def item_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole cleaning job: raw records to typed, cleaned records per category."""
-    return clean_items(spread(Tables(spark, data_dir).raw_items))
+def item_clean(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Whole cleaning job: raw records to typed, cleaned records per category.
+
+    ``strict`` fails on the first unreadable value instead of leaving its
+    record out.
+    """
+    return clean_items(spread(Tables(spark, data_dir).raw_items), strict)
 
 
 # Fixed columns of a category table, with their types (named by the table rule).

@@ -146,3 +146,25 @@ def test_listing_lifetimes_brute_force(spark):
         want[cat] = (len(ds), round(sum(ds) / len(ds), 9), round(max(ds), 9),
                      sum(1 for v in per.values() if v[0] == cat and v[2]))
     assert got == want
+
+
+def test_strict_cleaning_fails_on_an_unreadable_value(spark):
+    import datetime as dt
+
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from listingflow.plans.load import clean_items
+    from listingflow.sources import SCHEMAS
+
+    day = dt.datetime(2024, 5, 1)
+    good = ("id1", 1, "flats_for_sale", 3, "USD", "Main st", "$100,000", day, day,
+            [("number_of_rooms", "3+"), ("floor_area", "50 sq.m.")])
+    bad = ("id2", 1, "flats_for_sale", 3, "USD", "Side st", "$90,000", day, day,
+           [("number_of_rooms", "basement")])
+    raw = spark.createDataFrame([good, bad], SCHEMAS["raw_items"])
+    lenient = clean_items(raw).collect()
+    assert [r.item_id for r in lenient] == ["id1"] and lenient[0].number_of_rooms == 3
+    assert clean_items(raw.filter("item_id = 'id1'"), strict=True).count() == 1
+    with pytest.raises(PySparkException, match="unreadable value in category flats_for_sale, record id2"):
+        clean_items(raw, strict=True).collect()
