@@ -9,9 +9,10 @@ shuffle is the range partitioning; the offsets table has one row per
 partition, a size bounded by the partition count, so broadcasting it is safe
 at any data size.
 
-The partition count is given explicitly, so adaptive execution keeps the
-range partitions as they are and both uses of them (positions and sizes)
-number the partitions alike.
+Range partitioning samples its bounds every time it runs, so the positions
+and the sizes must come from one run of it: the sorted range partitions are
+checkpointed to the shared folder (which also cuts the lineage), and both
+read those files.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingflow.sources.workspace import ensure_checkpoint_dir
+
 _PART = "__part"
 _LOCAL = "__local"
 
@@ -30,8 +33,10 @@ def dense_serial(df: DataFrame, order: list[Column | str], start: Column | int,
     (for example a broadcast ``max(id) + 1``).
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).checkpoint()
     part = F.spark_partition_id()
     local = ranged.withColumn(_PART, part).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)

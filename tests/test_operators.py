@@ -168,3 +168,16 @@ def test_strict_cleaning_fails_on_an_unreadable_value(spark):
     assert clean_items(raw.filter("item_id = 'id1'"), strict=True).count() == 1
     with pytest.raises(PySparkException, match="unreadable value in category flats_for_sale, record id2"):
         clean_items(raw, strict=True).collect()
+
+
+def test_dense_serial_when_range_bounds_are_sampled(spark):
+    # Enough rows that range partitioning samples its bounds, and extra columns
+    # that only one use of the partitions needs.
+    df = spark.range(0, 30000).select(
+        F.concat(F.lit("u"), F.lpad(F.col("id").cast("string"), 6, "0")).alias("url"),
+        (F.col("id") % 7).alias("cat_id"), F.lit("x").alias("note"),
+    ).repartition(6)
+    got = dense_serial(df, ["url"], 100, "url_id").select("url", "url_id", "cat_id", "note")
+    rows = got.collect()
+    assert len(rows) == 30000
+    assert all(r.url_id == 100 + int(r.url[1:]) for r in rows)
