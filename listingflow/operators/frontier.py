@@ -31,28 +31,33 @@ def upsert(frontier: DataFrame, batch: DataFrame, as_of: str | _dt.datetime, max
     the largest id in use when known (e.g. from the snapshot's commit row);
     otherwise it is read from the frontier.
     """
-    f = frontier.select(*FRONTIER_COLUMNS).withColumn("__in_f", F.lit(True))
+    f = frontier.select(*FRONTIER_COLUMNS)
     b = batch.select(
         "url", F.col("cat_id").alias("__b_cat"), F.col("reg_id").alias("__b_reg")
     ).withColumn("__in_b", F.lit(True))
-    j = f.join(b, "url", "full_outer")
-    in_f = F.coalesce(F.col("__in_f"), F.lit(False))
     in_b = F.coalesce(F.col("__in_b"), F.lit(False))
-    action = F.when(in_f & in_b, "updated").when(in_f, "unchanged").otherwise("inserted")
-    merged = j.select(
+    kept = f.join(b, "url", "left").select(
         "url_id",
         "url",
         F.when(in_b, F.col("__b_cat")).otherwise(F.col("cat_id")).alias("cat_id"),
         F.when(in_b, F.col("__b_reg")).otherwise(F.col("reg_id")).alias("reg_id"),
         F.when(in_b, F.lit(0)).otherwise(F.col("retrieved")).cast("int").alias("retrieved"),
-        F.when(in_f, F.col("created_at")).otherwise(ts_literal(as_of)).alias("created_at"),
-        action.alias("action"),
+        "created_at",
+        F.when(in_b, F.lit("updated")).otherwise(F.lit("unchanged")).alias("action"),
+    )
+    # New URLs need only the frontier's url column to be found.
+    fresh = b.join(frontier.select("url"), "url", "left_anti").select(
+        "url",
+        F.col("__b_cat").alias("cat_id"),
+        F.col("__b_reg").alias("reg_id"),
+        F.lit(0).alias("retrieved"),
+        ts_literal(as_of).alias("created_at"),
+        F.lit("inserted").alias("action"),
     )
     if max_id is None:
         max_id = frontier.agg(F.max("url_id")).first()[0]
     start = 1 if max_id is None else int(max_id) + 1
-    kept = merged.filter(F.col("action") != "inserted")
-    new = dense_serial(merged.filter(F.col("action") == "inserted").drop("url_id"), ["url"], start, "url_id")
+    new = dense_serial(fresh, ["url"], start, "url_id")
     return kept.unionByName(new.select(*FRONTIER_COLUMNS, "action"))
 
 
