@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ACCURACY = 10_000
-# Half-width of the band in quantile units; must exceed 1 / _ACCURACY.
-_HALF_BAND = 0.002
+# Half-width of the band in quantile units.  percentile_approx misses a rank
+# by at most n / _ACCURACY, so five times that keeps the true middle inside
+# the band; the band holds about 0.1% of a group's rows.
+_HALF_BAND = 0.0005
 
 
 def _null_safe_on(keys: list[str], other: str):

@@ -181,3 +181,17 @@ def test_dense_serial_when_range_bounds_are_sampled(spark):
     rows = got.collect()
     assert len(rows) == 30000
     assert all(r.url_id == 100 + int(r.url[1:]) for r in rows)
+
+
+def test_exact_lower_median_when_the_sketch_is_approximate(spark):
+    # Groups large enough that percentile_approx compresses its samples.
+    df = spark.range(0, 260000).select(
+        F.when(F.col("id") < 200000, F.lit("big")).otherwise(F.lit("mid")).alias("k"),
+        ((F.col("id") * 7919) % 100003 + (F.col("id") % 3) * 0.25).alias("v"),
+    ).repartition(8)
+    got = {r.k: (r.n, r.median) for r in exact_lower_median(df, ["k"], "v").collect()}
+    want = {}
+    for k, lo, hi in [("big", 0, 200000), ("mid", 200000, 260000)]:
+        vals = sorted((i * 7919) % 100003 + (i % 3) * 0.25 for i in range(lo, hi))
+        want[k] = (len(vals), vals[(len(vals) + 1) // 2 - 1])
+    assert got == want
