@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listingflow.functions.timeutil import hours_between, utc_day
+from listingflow.functions.timeutil import hours_between, ts_literal, utc_day
 from listingflow.operators import frontier as FR
 from listingflow.operators import items as I
 from listingflow.operators.sequences import consecutive_changes
@@ -164,6 +164,41 @@ def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.listing_lifetimes(Tables(spark, data_dir).item_pages)
 
 
+def seller_category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers whose fetched listing pages span several requested categories or regions.
+
+    Agencies and cross-posters show up here.  ``cats`` is bounded by the
+    number of categories, whatever the seller's volume.
+    Columns: seller, urls, categories, regions, cats.
+    """
+    p = _parsed(spark, data_dir).filter(F.col("seller").isNotNull()).select("seller", "url", "cat_name", "reg_id")
+    per = p.groupBy("seller").agg(
+        F.countDistinct("url").alias("urls"),
+        F.countDistinct("cat_name").alias("categories"),
+        F.countDistinct("reg_id").alias("regions"),
+        F.array_sort(F.collect_set("cat_name")).alias("cats"),
+    )
+    return per.filter((F.col("categories") >= 2) | (F.col("regions") >= 2))
+
+
+def frontier_revisit_due(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                         days: int = 30) -> DataFrame:
+    """The next recrawl list: frontier URLs never fetched successfully, or last
+    fetched successfully more than ``days`` days before ``as_of``.
+
+    The last fetch per URL is a mergeable ``max``, joined to the frontier on
+    its unique url.
+    Columns: url_id, url, cat_id, reg_id, retrieved, last_fetch, days_since.
+    """
+    t = Tables(spark, data_dir)
+    last = fetched(t.item_pages).groupBy("url").agg(F.max("fetched_at").alias("last_fetch"))
+    since = (F.unix_micros(ts_literal(as_of)) - F.unix_micros(F.col("last_fetch"))) / 86_400_000_000.0
+    out = t.frontier.join(last, "url", "left").select(
+        "url_id", "url", "cat_id", "reg_id", "retrieved", "last_fetch", since.alias("days_since")
+    )
+    return out.filter(F.col("last_fetch").isNull() | (F.col("days_since") > days))
+
+
 def fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per frontier cat_id: URLs fetched, median wait in hours (lower middle), negative waits."""
     t = Tables(spark, data_dir)
