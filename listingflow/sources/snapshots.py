@@ -9,7 +9,10 @@ writes a folder of its own.  Nothing is deleted or overwritten; earlier
 versions stay readable for audits and roll-backs.
 
 The commit log holds one small row per committed version; reading it is the
-only driver-side step.
+only driver-side step.  Writers are optimistic: a writer that finds another
+commit row for its version, written earlier, raises ``ConcurrentCommitError``
+and its folder is never read.  "Earlier" is the writers' commit time, so the
+drivers' clocks are assumed to agree to better than the time a commit takes.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+class ConcurrentCommitError(RuntimeError):
+    """Another writer committed the same version first; the caller may retry on the new version."""
+
+
 @dataclass
 class Commit:
     version: int
@@ -63,12 +70,21 @@ class SnapshotStore:
         return f"{self.root}/_commits"
 
     def history(self) -> DataFrame:
-        """Every committed version, oldest first."""
+        """Every committed version, oldest first.
+
+        Two writers that raced for the same version both leave a commit row;
+        the earlier one (committed_at, then path) is the version, the other
+        writer was told it lost (``ConcurrentCommitError``).
+        """
         if path_exists(self.spark, self.commits_path):
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
         else:
             log = self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return log.orderBy("version")
+        others = [f.name for f in COMMIT_SCHEMA.fields if f.name not in ("version", "committed_at", "path")]
+        first = log.groupBy("version").agg(F.min(F.struct("committed_at", "path", *others)).alias("c"))
+        return first.select("version", *[f"c.{f.name}" for f in COMMIT_SCHEMA.fields if f.name != "version"]).select(
+            *COMMIT_SCHEMA.names
+        ).orderBy("version")
 
     def _last(self) -> Commit | None:
         rows = (
@@ -123,6 +139,12 @@ class SnapshotStore:
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
+        winner = self.history().filter(F.col("version") == version).select("path").collect()
+        if not winner or winner[0].path != path:
+            raise ConcurrentCommitError(
+                f"version {version} under {self.root} was committed by another writer; "
+                f"{path} is not part of the table"
+            )
         self._seen[version] = Commit(version, path, rows, inserted, updated, max_id)
 
     def register_base(self, path: str, note: str = "base") -> int:

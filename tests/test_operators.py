@@ -195,3 +195,22 @@ def test_exact_lower_median_when_the_sketch_is_approximate(spark):
         vals = sorted((i * 7919) % 100003 + (i % 3) * 0.25 for i in range(lo, hi))
         want[k] = (len(vals), vals[(len(vals) + 1) // 2 - 1])
     assert got == want
+
+
+def test_snapshot_store_refuses_a_lost_race(spark, tmp_path):
+    import pytest
+
+    from listingflow.sources.snapshots import ConcurrentCommitError, SnapshotStore
+
+    root = str(tmp_path / "store")
+    a = SnapshotStore(spark, root)
+    b = SnapshotStore(spark, root)
+    a.commit(spark.createDataFrame([(1,)], "x int"), note="base")
+    # b still believes the table is at version 1 when a moves it to version 2.
+    b.current_version = lambda: 1
+    a.commit(spark.createDataFrame([(2,)], "x int"), note="a")
+    with pytest.raises(ConcurrentCommitError):
+        b.commit(spark.createDataFrame([(3,)], "x int"), note="b")
+    fresh = SnapshotStore(spark, root)
+    assert [r.x for r in fresh.read().collect()] == [2]
+    assert [r.note for r in fresh.history().collect()] == ["base", "a"]
