@@ -1,11 +1,13 @@
 """Order statistics per group without collecting a group into one task.
 
 ``exact_lower_median`` narrows each group to a thin band around the middle with
-``percentile_approx`` (rank error at most n / accuracy), counts the rows below
-the band with an ordinary aggregate, and ranks only the distinct values inside
-the band, each with its count.  No group is ever gathered whole: a hot key
-holding a third of the data costs a band of a fraction of a percent of its
-distinct values, and a hot key of identical values costs one row.
+``percentile_approx`` (rank error at most n / accuracy) and counts the rows
+below the band with an ordinary aggregate.  Inside the band a second sketch
+over a fixed grid of quantiles brackets the wanted rank again, and only the
+distinct values inside that bracket are ranked, each with its count.  No
+group is ever gathered whole: a hot key holding a third of the data ranks
+about 0.0015% of its rows in one task, and a hot key of identical values
+ranks one row.
 """
 
 from __future__ import annotations
@@ -20,12 +22,20 @@ _ACCURACY = 10_000
 # by at most n / _ACCURACY, so five times that keeps the true middle inside
 # the band; the band holds about 0.1% of a group's rows.
 _HALF_BAND = 0.0005
+# Quantile grid inside the band: steps of 1/_GRID, far wider than the sketch's
+# rank error, so the grid points one step below and two steps above the
+# wanted position bracket it.
+_GRID = 200
 
 
 def _null_safe_on(keys: list[str], other: str):
     return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"{other}{k}")) for k in keys])
 
 
+def _prefixed(keys: list[str], prefix: str) -> list:
+    return [F.col(k).alias(f"{prefix}{k}") for k in keys]
+
+
 def exact_lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
     """Per group of ``keys``: n and the lower middle value (the ((n+1) div 2)-th smallest).
 
@@ -36,29 +46,38 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str, out: str = "m
     band = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", [max(0.0, 0.5 - _HALF_BAND), min(1.0, 0.5 + _HALF_BAND)], _ACCURACY).alias("__b"),
-    ).select(
-        *[F.col(k).alias(f"__g_{k}") for k in keys],
-        "__n",
-        F.col("__b")[0].alias("__lo"),
-        F.col("__b")[1].alias("__hi"),
-    )
-    joined = vals.join(band, _null_safe_on(keys, "__g_")).select(
-        *keys, "__v", "__n", "__lo", "__hi"
-    )
-    below = joined.groupBy(*keys).agg(
-        F.count_if(F.col("__v") < F.col("__lo")).alias("__below"),
+    ).select(*_prefixed(keys, "__g_"), "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"))
+    joined = vals.join(band, _null_safe_on(keys, "__g_")).select(*keys, "__v", "__n", "__lo", "__hi")
+    in_band = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
+    # One pass: rows below the band, rows in it, and a grid of quantiles over them.
+    stats = joined.groupBy(*keys).agg(
         F.first("__n").alias("__n"),
-    ).select(*[F.col(k).alias(f"__h_{k}") for k in keys], "__below", "__n")
-    # Equal values inside the band collapse to one row with a count (combined
-    # map-side), so a hot group of identical amounts ranks a single row.
-    inside = (
-        joined.filter((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
-        .groupBy(*keys, "__v")
-        .agg(F.count(F.lit(1)).alias("__c"))
+        F.count_if(F.col("__v") < F.col("__lo")).alias("__below"),
+        F.count_if(in_band).alias("__m"),
+        F.percentile_approx(F.when(in_band, F.col("__v")), [i / _GRID for i in range(_GRID + 1)], _ACCURACY)
+        .alias("__q"),
     )
-    ranked = inside.join(below, _null_safe_on(keys, "__h_")).select(*keys, "__v", "__c", "__n", "__below")
-    upto = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("__cum", F.col("__below") + F.sum("__c").over(upto))
     target = ((F.col("__n") + 1) / 2).cast("long")
-    picked = ranked.filter((F.col("__cum") >= target) & (F.col("__cum") - F.col("__c") < target))
+    step = F.floor((target - F.col("__below") - 1) * _GRID / F.col("__m")).cast("int")
+    bracket = stats.select(
+        *_prefixed(keys, "__k_"), "__n", "__below",
+        F.element_at("__q", F.greatest(step - 1, F.lit(0)) + 1).alias("__lo2"),
+        F.element_at("__q", F.least(step + 2, F.lit(_GRID)) + 1).alias("__hi2"),
+    )
+    # Band rows below the bracket become one null value per group; equal values
+    # inside it collapse to one row with a count (combined map-side), so a hot
+    # group of identical amounts ranks one row.
+    narrowed = joined.filter(in_band).select(*keys, "__v").join(bracket, _null_safe_on(keys, "__k_")).filter(
+        F.col("__v") <= F.col("__hi2")
+    ).select(*keys, F.when(F.col("__v") >= F.col("__lo2"), F.col("__v")).alias("__v"), "__n", "__below")
+    counted = narrowed.groupBy(*keys, "__v").agg(
+        F.count(F.lit(1)).alias("__c"), F.first("__n").alias("__n"), F.first("__below").alias("__below")
+    )
+    upto = Window.partitionBy(*keys).orderBy(F.col("__v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = counted.withColumn("__cum", F.col("__below") + F.sum("__c").over(upto))
+    picked = ranked.filter(
+        F.col("__v").isNotNull() & (F.col("__cum") >= target) & (F.col("__cum") - F.col("__c") < target)
+    )
     return picked.select(*keys, F.col("__n").alias("n"), F.col("__v").alias(out))

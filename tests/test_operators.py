@@ -214,3 +214,21 @@ def test_snapshot_store_refuses_a_lost_race(spark, tmp_path):
     fresh = SnapshotStore(spark, root)
     assert [r.x for r in fresh.read().collect()] == [2]
     assert [r.note for r in fresh.history().collect()] == ["base", "a"]
+
+
+def test_exact_lower_median_grid_step_on_a_wide_band(spark, monkeypatch):
+    # A band of almost the whole group makes the grid step work where its own
+    # sketch is approximate.
+    from listingflow.operators import stats
+
+    monkeypatch.setattr(stats, "_HALF_BAND", 0.49)
+    df = spark.range(0, 300000).select(
+        F.when(F.col("id") % 5 == 0, F.lit("a")).otherwise(F.lit("b")).alias("k"),
+        F.floor((F.col("id") * 104729) % 250007 / 3).cast("double").alias("v"),
+    ).repartition(8)
+    got = {r.k: (r.n, r.median) for r in stats.exact_lower_median(df, ["k"], "v").collect()}
+    want = {}
+    for k, test in [("a", lambda i: i % 5 == 0), ("b", lambda i: i % 5 != 0)]:
+        vals = sorted(float((i * 104729) % 250007 // 3) for i in range(300000) if test(i))
+        want[k] = (len(vals), vals[(len(vals) + 1) // 2 - 1])
+    assert got == want
