@@ -199,6 +199,22 @@ def frontier_revisit_due(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     return out.filter(F.col("last_fetch").isNull() | (F.col("days_since") > days))
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing URL, each price text it showed, with its first and last fetch and fetch count.
+
+    Pages without a price tag count under a null price.  The grouping is by
+    (url, price), combined map-side, so a URL fetched very often with one
+    price collapses before the shuffle.
+    Columns: url, price, first_seen, last_seen, fetches.
+    """
+    p = _parsed(spark, data_dir).select("url", F.col("price_text").alias("price"), "fetched_at")
+    return p.groupBy("url", "price").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("fetches"),
+    )
+
+
 def fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per frontier cat_id: URLs fetched, median wait in hours (lower middle), negative waits."""
     t = Tables(spark, data_dir)
