@@ -86,18 +86,27 @@ class SnapshotStore:
             *COMMIT_SCHEMA.names
         ).orderBy("version")
 
+    def _winners(self) -> dict[int, Commit]:
+        """The commit of every version (earliest row per version), read in one small pass.
+
+        The log holds one row per commit attempt, so it is read whole and
+        resolved here rather than through an aggregation job.
+        """
+        if not path_exists(self.spark, self.commits_path):
+            return {}
+        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
+        best: dict[int, tuple] = {}
+        for r in rows:
+            key = (r.committed_at, r.path)
+            if r.version not in best or key < best[r.version][0]:
+                best[r.version] = (key, Commit(r.version, r.path, r.rows, r.inserted, r.updated, r.max_id))
+        return {v: c for v, (_, c) in best.items()}
+
     def _last(self) -> Commit | None:
-        rows = (
-            self.history()
-            .orderBy(F.col("version").desc())
-            .select("version", "path", "rows", "inserted", "updated", "max_id")
-            .limit(1)
-            .collect()
-        )
-        if not rows:
+        winners = self._winners()
+        if not winners:
             return None
-        r = rows[0]
-        c = Commit(r.version, r.path, r.rows, r.inserted, r.updated, r.max_id)
+        c = winners[max(winners)]
         self._seen[c.version] = c
         return c
 
@@ -139,8 +148,8 @@ class SnapshotStore:
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
-        winner = self.history().filter(F.col("version") == version).select("path").collect()
-        if not winner or winner[0].path != path:
+        winner = self._winners().get(version)
+        if winner is None or winner.path != path:
             raise ConcurrentCommitError(
                 f"version {version} under {self.root} was committed by another writer; "
                 f"{path} is not part of the table"
