@@ -147,6 +147,30 @@ def price_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def region_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, region, currency and UTC month of posting: the exact lower
+    median price per square metre of sale listings, for trend reports.
+
+    Rows are those of ``price_per_sqm`` (readable sale amount and floor area
+    above zero); a content id counts once per distinct price and area in a
+    month, rows without an id count each.  The median never gathers a group
+    (``exact_lower_median``).
+    Columns: cat_name, reg_id, currency, month, n, median_ppsqm.
+    """
+    raw = C.with_gate(_raw(spark, data_dir)).filter(~F.coalesce(F.col("rental"), F.lit(False)))
+    amount, ok = C.sale_amount(F.col("price"))
+    rows = raw.select(
+        "cat_name", "reg_id", "currency", utc_month(F.col("date_posted")).alias("month"), "item_id", "price",
+        amount.alias("amount"), ok.alias("ok"), C.area(C.attr("floor_area")).alias("area"),
+    ).filter(F.col("ok") & (F.col("amount") > 0) & (F.col("area") > 0))
+    keys = ["cat_name", "reg_id", "currency", "month", "item_id", "price", "area"]
+    once = rows.filter(F.col("item_id").isNotNull()).dropDuplicates(keys).unionByName(
+        rows.filter(F.col("item_id").isNull())
+    )
+    per_sqm = once.select("cat_name", "reg_id", "currency", "month", (F.col("amount") / F.col("area")).alias("ppsqm"))
+    return exact_lower_median(per_sqm, ["cat_name", "reg_id", "currency", "month"], "ppsqm", "median_ppsqm")
+
+
 def distinct_ids_monthly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and UTC month of posting: approximate distinct content ids, exact rows."""
     r = _raw(spark, data_dir).select("cat_name", utc_month(F.col("date_posted")).alias("month"), "item_id")
