@@ -194,3 +194,32 @@ def test_snapshot_diff_matches_the_cycle(spark, name):
     assert whole.filter(F.col("change") == "retired").count() == retired
     brute_added = gone.join(base.select("url"), "url", "left_anti").count()
     assert whole.filter(F.col("change") == "added").count() == brute_added
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd", "sf0.01"])
+def test_approximate_quartiles_within_their_rank_bound(spark, name):
+    import bisect
+
+    from listingflow.plans import reports
+    from listingflow.plans import sql as SQL
+    from tests.oracle import duck_rows
+
+    # The amounts, stated independently by the outlier query's reference SQL.
+    outliers = SQL.load("price_outliers")
+    amounts_sql = outliers[:outliers.index("), m AS (")] + ")\nSELECT cat_name, currency, amount FROM once"
+    groups: dict = {}
+    for cat, cur, amount in duck_rows(amounts_sql, folder(name)):
+        groups.setdefault((cat, cur), []).append(amount)
+    got = {(r.cat_name, r.currency): r for r in reports.median_price_approx(spark, folder(name)).collect()}
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        r = got[key]
+        assert r.n == n
+        for value, p in [(r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)]:
+            lo, hi = bisect.bisect_left(vals, value) + 1, bisect.bisect_right(vals, value)
+            assert lo <= hi, (key, value)
+            distance = max(lo - p * n, p * n - hi, 0)
+            # Ranks are whole numbers, so one rank of slack on top of 1% of n.
+            assert distance <= 0.01 * n + 1, (key, p, value, lo, hi, n)
