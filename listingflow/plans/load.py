@@ -26,6 +26,8 @@ KEYS = ["cat_name", "item_id"]
 ORDER = ["scraped_at", "address", "price"]
 # Timestamps in CSV text keep microseconds and the UTC offset.
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Text of a null in CSV (the null marker of PostgreSQL's COPY).
+_NULL_TEXT = "\\N"
 # Category tables loaded at the same time.
 _PARALLEL_LOADS = 8
 
@@ -72,13 +74,20 @@ def bulk_append_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
         flat, ["scraped_at", "cat_name", "item_id", "address", "price", "attrs"], "id"
     ).select("id", *flat.columns)
     path = f"{out_dir or run_dir(spark, 'bulk_append')}/records_csv"
-    numbered.write.mode("append").option("header", False).option("timestampFormat", _TS_FORMAT).csv(path)
+    # The CSV writer trims values unless told not to; quoted values may hold
+    # line breaks, so the reader takes records across lines.  Nulls are
+    # written as \N (as PostgreSQL's COPY does) so that they stay apart from
+    # empty strings.
+    (numbered.write.mode("append").option("header", False).option("timestampFormat", _TS_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", _NULL_TEXT).csv(path))
     schema = T.StructType(
         [T.StructField("id", T.LongType())]
         + [T.StructField(f.name, f.dataType if f.name != "attrs" else T.StringType())
            for f in SCHEMAS["raw_items"].fields]
     )
-    return spark.read.schema(schema).option("header", False).option("timestampFormat", _TS_FORMAT).csv(path)
+    return (spark.read.schema(schema).option("header", False).option("timestampFormat", _TS_FORMAT)
+            .option("multiLine", True).option("nullValue", _NULL_TEXT).csv(path))
 
 
 # --- whole cleaning and load runs -------------------------------------------------

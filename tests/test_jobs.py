@@ -223,3 +223,15 @@ def test_approximate_quartiles_within_their_rank_bound(spark, name):
             distance = max(lo - p * n, p * n - hi, 0)
             # Ranks are whole numbers, so one rank of slack on top of 1% of n.
             assert distance <= 0.01 * n + 1, (key, p, value, lo, hi, n)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_bulk_append_csv_round_trip(spark, name, tmp_path):
+    from listingflow.operators.load import csv_columns
+    from listingflow.plans import load
+
+    out = load.bulk_append_csv(spark, folder(name), str(tmp_path / "csv")).collect()
+    raw = csv_columns(read_table(spark, folder(name), "raw_items")).collect()
+    assert sorted(r.id for r in out) == list(range(len(raw)))
+    key = lambda row: tuple((v is None, v) for v in row)
+    assert sorted((tuple(r)[1:] for r in out), key=key) == sorted((tuple(r) for r in raw), key=key)
