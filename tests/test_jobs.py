@@ -235,3 +235,26 @@ def test_bulk_append_csv_round_trip(spark, name, tmp_path):
     assert sorted(r.id for r in out) == list(range(len(raw)))
     key = lambda row: tuple((v is None, v) for v in row)
     assert sorted((tuple(r)[1:] for r in out), key=key) == sorted((tuple(r) for r in raw), key=key)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_address_duplicates_brute_force(spark, name):
+    import unicodedata
+
+    from listingflow.plans import reports
+
+    def norm(text):
+        return " ".join(unicodedata.normalize("NFKC", text).split()).casefold()
+
+    groups: dict = {}
+    for r in read_table(spark, folder(name), "raw_items").select("item_id", "address").collect():
+        n = norm(r.address)
+        if n:
+            g = groups.setdefault(n, [set(), set(), 0])
+            if r.item_id is not None:
+                g[0].add(r.item_id)
+            g[1].add(r.address)
+            g[2] += 1
+    want = {n: (len(g[0]), len(g[1]), g[2]) for n, g in groups.items() if len(g[0]) >= 2}
+    got = {r.norm: (r.ids, r.spellings, r.records) for r in reports.address_duplicates(spark, folder(name)).collect()}
+    assert got == want
