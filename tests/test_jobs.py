@@ -258,3 +258,21 @@ def test_address_duplicates_brute_force(spark, name):
     want = {n: (len(g[0]), len(g[1]), g[2]) for n, g in groups.items() if len(g[0]) >= 2}
     got = {r.norm: (r.ids, r.spellings, r.records) for r in reports.address_duplicates(spark, folder(name)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_wide_items_brute_force(spark, name):
+    from listingflow.plans import cleaning
+
+    raw = read_table(spark, folder(name), "raw_items").collect()
+    fixed = [c for c in raw[0].__fields__ if c != "attrs"]
+    names = sorted({a.name for r in raw for a in (r.attrs or [])})
+    assert all(n not in fixed for n in names)
+    want = []
+    for r in raw:
+        last = {a.name: a.value for a in (r.attrs or [])}
+        want.append(tuple(r[c] for c in fixed) + tuple(last.get(n) for n in names))
+    wide = cleaning.wide_items(spark, folder(name))
+    assert wide.columns == fixed + names
+    key = lambda row: tuple((v is None, str(v)) for v in row)
+    assert sorted((tuple(r) for r in wide.collect()), key=key) == sorted(want, key=key)
