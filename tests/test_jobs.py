@@ -276,3 +276,16 @@ def test_wide_items_brute_force(spark, name):
     assert wide.columns == fixed + names
     key = lambda row: tuple((v is None, str(v)) for v in row)
     assert sorted((tuple(r) for r in wide.collect()), key=key) == sorted(want, key=key)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_snapshot_history_keeps_every_version_readable(spark, name):
+    hist = harvest.frontier_snapshot_history(spark, folder(name)).collect()
+    assert [(r.version, r.note) for r in hist] == [(0, "base"), (1, "harvest"), (2, "mark_retrieved")]
+    base = read_table(spark, folder(name), "frontier").count()
+    batch = harvest.links_keep_first(spark, folder(name)).count()
+    v1, v2 = hist[1], hist[2]
+    assert v1.inserted + v1.updated == batch
+    assert v1.rows == base + v1.inserted == v2.rows
+    for r in hist[1:]:
+        assert spark.read.parquet(r.path).count() == r.rows
