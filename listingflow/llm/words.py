@@ -23,8 +23,12 @@ _ODD_3 = np.uint64(0x94D049BB133111EB)
 
 
 def byte_table(separators: bytes, lower: bool) -> np.ndarray:
-    """Byte -> byte inside a word (0 for a separator), A-Z folded if ``lower``."""
+    """Byte -> byte inside a word (0 for a separator), A-Z folded if ``lower``.
+
+    NUL inside a word becomes 255, which UTF-8 never has.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     if lower:
         table[65:91] += 32
     table[list(separators)] = 0
