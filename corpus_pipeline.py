@@ -9,10 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.llm import decontaminate, mixing, sharding
+from listingflow.llm import decontaminate, mixing, near_dedup, quality, sharding
 from listingflow.llm.tables import staged, table
 
 
+def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality field, fitted on the labelled ones, holds to be good."""
+    field = quality.fit(quality.labelled_documents(docs, table(spark, folder, "labels")))
+    return docs.where(quality.quality(docs["text"], field) >= 0.5)
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return near_dedup.keep_one(docs)
+
+
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     return decontaminate.decontaminate(docs, table(spark, folder, "benchmark"))
@@ -29,6 +40,8 @@ def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality classifier", keep_good),
+    ("n-gram Jaccard join", keep_one_of_near_copies),
     ("benchmark decontamination", remove_benchmark_text),
     ("source mixing", mix_sources),
     ("sharding", shard),
