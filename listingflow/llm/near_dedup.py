@@ -72,8 +72,13 @@ def sketches(row: np.ndarray, h: np.ndarray, rows: int) -> list[bytes]:
 
     Two sketches never differ in more bits than their sets do in shingles.
     """
-    bits = np.bincount(row * SKETCH_BITS + (h & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=rows * SKETCH_BITS) & 1
-    return [s.tobytes() for s in np.packbits(bits.astype(np.uint8).reshape(rows, SKETCH_BITS), axis=1)]
+    bit, out = (h & np.uint64(SKETCH_BITS - 1)).astype(np.int64), []
+    for first in range(0, rows, 256):
+        n = min(256, rows - first)
+        own = slice(*np.searchsorted(row, [first, first + n]))
+        bits = np.bincount((row[own] - first) * SKETCH_BITS + bit[own], minlength=n * SKETCH_BITS) & 1
+        out += [s.tobytes() for s in np.packbits(bits.astype(np.uint8).reshape(n, SKETCH_BITS), axis=1)]
+    return out
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text read at once; a longer single document is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _ODD_1 = np.uint64(0x9E3779B97F4A7C15)
 _ODD_2 = np.uint64(0xBF58476D1CE4E5B9)
