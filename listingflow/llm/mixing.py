@@ -18,16 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.tables import table
+from listingflow.llm.tables import table, uniform
 
 SEED = 17
 
 
-def uniform(*keys: Column | str) -> Column:
-    """A number in (0, 1) hashed from the keys."""
-    return (F.shiftrightunsigned(F.xxhash64(*keys), 12).cast("double") + 0.5) / float(1 << 52)
-
-
 def poisson_cdf(mean: Column) -> Column:
     """P(X <= 0), P(X <= 1), ... of a Poisson distribution, to where the rest is below 1e-15."""
     last = F.ceil(mean + 9 * F.sqrt(mean) + 20).cast("int")

@@ -5,7 +5,7 @@ and its two neighbours look like.  Forward-backward gives each line's
 probability of being good; their mean, weighted by line length, is the score
 of the document.
 
-The field is fitted on a sample of ``SAMPLE`` labelled documents for each
+The field is fitted on a sample of about ``SAMPLE`` labelled documents for each
 label, chosen by a hash of the id; all their lines carry the document's label.
 Documents labelled both ways are not used.  Null text counts as one empty line.
 Without any usable label every score is 0.5.
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.llm import crf
-from listingflow.llm.tables import table
+from listingflow.llm.tables import table, uniform
 from listingflow.llm.words import SPACES, blocks, byte_table, split_words, text_bytes
 
 SAMPLE = 1500
@@ -67,11 +67,14 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return full, counts, pc.binary_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> crf.Chain | None:
-    """A field fitted on ``doc_id``, ``text`` and ``label`` (0 or 1); None without labels."""
-    order = F.xxhash64("doc_id", F.lit("quality"))
-    rows = labelled.select("text", "label", order.alias("at"))
-    chosen = rows.where("label = 0").orderBy("at").limit(sample).unionAll(rows.where("label = 1").orderBy("at").limit(sample))
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> crf.Chain | None:
+    """A field fitted on the ``labels`` of ``docs`` that aren't held out; None without any."""
+    known = usable_labels(labels)
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, sample / max(1, counts.get(1, 0))).otherwise(sample / max(1, counts.get(0, 0)))
+    # About 2 * sample ids, however many labels there are, so the texts needn't be shuffled.
+    ids = F.broadcast(known.where(uniform("doc_id", F.lit("quality")) < share))
+    chosen = docs.select("doc_id", "text").join(ids, "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -114,16 +117,15 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))), F.lit(3)) == 1
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents that may be learned from."""
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents that may be learned from."""
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other"))
-    known = known.where("label = other").where(~held_out(F.col("doc_id"))).drop("other")
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    return known.where("label = other").where(~held_out(F.col("doc_id"))).drop("other")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, with a field fitted on the labels not held out."""
     docs = table(spark, folder, "documents")
-    field = fit(labelled_documents(docs, table(spark, folder, "labels")))
+    field = fit(docs, table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out(docs["doc_id"]).alias("held_out"), quality(docs["text"], field).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
