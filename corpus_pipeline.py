@@ -15,7 +15,7 @@ from listingflow.llm.tables import staged, table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality field, fitted on the labelled ones, holds to be good."""
-    field = quality.fit(quality.labelled_documents(docs, table(spark, folder, "labels")))
+    field = quality.fit(docs, table(spark, folder, "labels"))
     return docs.where(quality.quality(docs["text"], field) >= 0.5)
 
 
