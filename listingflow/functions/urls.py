@@ -12,21 +12,20 @@ from pyspark.sql import functions as F
 from listingflow import constants as K
 
 # RFC 3986 unreserved, sub-delims, ':' and '@' plus '/' and '?' (path and query characters).
-_PCHAR = r"[A-Za-z0-9\-._~!$&'()*+,;=:@/?]|%[0-9A-Fa-f]{2}"
+_PCHARS = r"[A-Za-z0-9\-._~!$&'()*+,;=:@/?%]*"
 # A URI reference: a valid scheme, or no ':' in the first segment; then characters
 # of path/query; then at most one fragment.  Brackets (IP literals) are not admitted.
-_VALID_REFERENCE = (
-    r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:|(?![^/?#]*:))"
-    r"(?:" + _PCHAR + r")*"
-    r"(?:#(?:" + _PCHAR + r")*)?$"
-)
+# Repeating one character class needs no stack, so a link may have any length;
+# that every '%' begins an escape is tested apart.
+_VALID_REFERENCE = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:|(?![^/?#]*:))" + _PCHARS + r"(?:#" + _PCHARS + r")?$"
+_BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 _HAS_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 
 
 def is_valid_reference(ref: Column) -> Column:
     """True when ``ref`` is a syntactically valid RFC 3986 URI reference."""
-    return ref.rlike(_VALID_REFERENCE)
+    return ref.rlike(_VALID_REFERENCE) & ~ref.rlike(_BROKEN_ESCAPE)
 
 
 def remove_dot_segments(path: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from listingflow import constants as K
 from listingflow.functions.text import is_rental_price, strip_currency, usplit, ustrip
+from listingflow.sources.workspace import staged
 
 FIXED_CANDIDATES = ("item_id", "cat_id", "currency", "address", "price", "date_posted", "scraped_at", "reg_id")
 
@@ -120,8 +121,12 @@ def rental_gate(raw: DataFrame) -> DataFrame:
 
 
 def with_gate(raw: DataFrame) -> DataFrame:
-    """Raw rows with the category's ``rental`` flag (the gate table is one row per category)."""
-    return raw.join(rental_gate(raw), "cat_name", "left")
+    """Raw rows with the category's ``rental`` flag.
+
+    The gate has a row per category; written first, it is broadcast by its
+    known size and the records are not shuffled.
+    """
+    return raw.join(staged(rental_gate(raw), "rental-gate"), "cat_name", "left")
 
 
 def price_columns(rental: Column) -> tuple[Column, Column, Column]:
@@ -207,10 +212,11 @@ def with_raw_values(df: DataFrame) -> DataFrame:
     return df.select("*", *[attr(a).alias(raw_value_column(a)) for a in TYPED_ATTRIBUTES])
 
 
-def typed_attributes(staged: bool = False) -> tuple[list[Column], Column]:
+def typed_attributes(staged: bool = False, kept: Column | None = None) -> tuple[list[Column], Column]:
     """Cleaned columns of every typed attribute and the conjunction of their ok flags.
 
     With ``staged`` the raw texts come from the columns of ``with_raw_values``.
+    With ``kept``, an array of column names, only attributes in it can be not ok.
     """
     cols: list[Column] = []
     oks: list[Column] = []
@@ -218,23 +224,26 @@ def typed_attributes(staged: bool = False) -> tuple[list[Column], Column]:
     def attr(a: str) -> Column:
         return F.col(raw_value_column(a)) if staged else _attr(a)
 
+    def unused(a: str) -> Column:
+        return F.lit(False) if kept is None else ~F.array_contains(kept, a)
+
     for a in K.AREA_ATTRIBUTES:
         cols.append(area(attr(a)).alias(a))
     for a in K.COUNT_ATTRIBUTES:
         v = attr(a)
         cnt, ok = count_value(v)
         cols.append(F.when(v.isNull(), F.lit(0).cast("bigint")).otherwise(cnt).alias(a))
-        oks.append(v.isNull() | ok)
+        oks.append(v.isNull() | ok | unused(a))
     for a in K.TERNARY_ATTRIBUTES:
         v = attr(a)
         code, ok = ternary_code(v)
         cols.append(F.when(v.isNull(), F.lit(0)).otherwise(code).cast("int").alias(a))
-        oks.append(v.isNull() | ok)
+        oks.append(v.isNull() | ok | unused(a))
     for a in K.UTILITY_ATTRIBUTES:
         v = attr(a)
         code, ok = utility_code(v)
         cols.append(F.when(v.isNull(), F.lit(0)).otherwise(code).cast("int").alias(a))
-        oks.append(v.isNull() | ok)
+        oks.append(v.isNull() | ok | unused(a))
     for a in K.HEIGHT_ATTRIBUTES:
         cols.append(height(attr(a)).alias(a))
     for a, yes in K.FLAG_TEXT:

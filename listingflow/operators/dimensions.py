@@ -1,14 +1,11 @@
 """The two small dimensions: category x region pairs, index-page URLs, bootstrap loads.
 
-Dimensions are small by nature; every place that multiplies them checks the
-size first (``sizing``) and inlines the smaller side as a literal array that
-each row explodes, so no cartesian join appears in a plan.
+Categories are dealt to a few buckets and the regions copied to each, so their
+product is an equi-join of any size and nothing passes through the driver.
 """
 
 from __future__ import annotations
 
-import functools
-
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +16,6 @@ from listingflow.functions import html as _html
 from listingflow.functions.html import dimension_entries
 from listingflow.functions.text import ustrip
 from listingflow.operators.keys import dense_serial
-from listingflow.operators.sizing import small_rows
 
 cloudpickle.register_pickle_by_value(_html)
 
@@ -36,6 +32,10 @@ ENTRY_SCHEMA = T.StructType([
 ])
 
 
+# Parts in which the product of categories and regions is made.
+_PAIR_BUCKETS = 16
+
+
 def scan(dim: DataFrame, names: list[str] | None = None) -> DataFrame:
     """name, id, q_string of a dimension, optionally only the listed names (exact)."""
     out = dim.select("name", "id", "q_string")
@@ -45,20 +45,16 @@ def scan(dim: DataFrame, names: list[str] | None = None) -> DataFrame:
 
 
 def pairs(categories: DataFrame, regions: DataFrame) -> DataFrame:
-    """Every category x region pair: cat_id, cat_name, cat_q, reg_id, reg_name, reg_q.
-
-    The region dimension (checked small) is inlined as a literal array.
-    """
-    regs = small_rows(regions.select("id", "name", "q_string"))
-    literal = F.array(*[
-        F.struct(F.lit(r.id).cast("int").alias("reg_id"), F.lit(r.name).alias("reg_name"),
-                 F.lit(r.q_string).alias("reg_q"))
-        for r in regs
-    ]) if regs else F.array().cast("array<struct<reg_id:int,reg_name:string,reg_q:string>>")
-    return categories.select(
+    """Every category x region pair: cat_id, cat_name, cat_q, reg_id, reg_name, reg_q."""
+    cats = categories.select(
         F.col("id").alias("cat_id"), F.col("name").alias("cat_name"), F.col("q_string").alias("cat_q"),
-        F.explode(literal).alias("r"),
-    ).select("cat_id", "cat_name", "cat_q", "r.reg_id", "r.reg_name", "r.reg_q")
+        F.pmod(F.xxhash64("id", "name", "q_string"), F.lit(_PAIR_BUCKETS)).alias("__bucket"),
+    )
+    regs = regions.select(
+        F.col("id").cast("int").alias("reg_id"), F.col("name").alias("reg_name"), F.col("q_string").alias("reg_q"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_PAIR_BUCKETS - 1).cast("long"))).alias("__bucket"),
+    )
+    return cats.join(regs, "__bucket").select("cat_id", "cat_name", "cat_q", "reg_id", "reg_name", "reg_q")
 
 
 def index_urls(pair_rows: DataFrame, site: str = K.SITE) -> DataFrame:
@@ -132,6 +128,3 @@ def insert_absent(dim: DataFrame, incoming: DataFrame, order: str) -> DataFrame:
     start = 1 if top is None else int(top) + 1
     numbered = dense_serial(fresh, [order], start, "id").select(F.col("id").cast("int"), "name", "q_string")
     return dim.select("id", "name", "q_string").unionByName(numbered)
-
-
-load_categories = functools.partial(insert_absent, order="first_pos")

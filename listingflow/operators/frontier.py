@@ -2,8 +2,8 @@
 
 Every operator here maps a frontier DataFrame to a new one; writing it as a new
 snapshot is the caller's business (``sources.snapshots``).  Joins are on the
-``url`` key, which is unique on both sides, so they shuffle evenly; the small
-dimension tables are broadcast after a size check.
+``url`` key, which is unique on both sides, so they shuffle evenly; Spark
+broadcasts the dimension tables while they are small.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.timeutil import ts_literal, whole_days_between
 from listingflow.operators.keys import dense_serial
-from listingflow.operators.sizing import bounded
 from listingflow.sources import fetched
 
 FRONTIER_COLUMNS = ["url_id", "url", "cat_id", "reg_id", "retrieved", "created_at"]
@@ -110,8 +109,8 @@ def gone_urls(item_pages: DataFrame) -> DataFrame:
 
 def fk_violations(frontier: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
     """Rows whose cat_id or reg_id is null or missing from its dimension."""
-    cats = bounded(categories.select(F.col("id").alias("__cid")).distinct())
-    regs = bounded(regions.select(F.col("id").alias("__rid")).distinct())
+    cats = categories.select(F.col("id").alias("__cid")).distinct()
+    regs = regions.select(F.col("id").alias("__rid")).distinct()
     j = (
         frontier.select("url_id", "cat_id", "reg_id")
         .join(cats, F.col("cat_id") == F.col("__cid"), "left")
@@ -147,8 +146,8 @@ def pending_urls(frontier: DataFrame, categories: DataFrame, regions: DataFrame,
         f = f.filter(F.col("cat_id") == cat_id)
     if reg_id is not None:
         f = f.filter(F.col("reg_id") == reg_id)
-    cats = bounded(categories.select(F.col("id").alias("__cid"), F.col("name").alias("cat_name")))
-    regs = bounded(regions.select(F.col("id").alias("__rid"), F.col("name").alias("reg_name")))
+    cats = categories.select(F.col("id").alias("__cid"), F.col("name").alias("cat_name"))
+    regs = regions.select(F.col("id").alias("__rid"), F.col("name").alias("reg_name"))
     return (
         f.join(cats, F.col("cat_id") == F.col("__cid"))
         .join(regs, F.col("reg_id") == F.col("__rid"))
@@ -179,7 +178,7 @@ def age_band(days: Column) -> Column:
 
 def backlog_age(frontier: DataFrame, categories: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
     """Pending URLs per category name and creation age band as of ``as_of``."""
-    cats = bounded(categories.select(F.col("id").alias("__cid"), F.col("name").alias("cat_name")))
+    cats = categories.select(F.col("id").alias("__cid"), F.col("name").alias("cat_name"))
     pend = frontier.filter(F.col("retrieved") == 0).join(cats, F.col("cat_id") == F.col("__cid"), "left")
     band = age_band(whole_days_between(F.col("created_at"), ts_literal(as_of)))
     return pend.groupBy("cat_name", band.alias("band")).agg(F.count(F.lit(1)).alias("urls"))

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow.operators.clean import attr
-from listingflow.operators.sizing import small_rows
-
-# Most attribute columns a wide table may get (Spark's own pivot limit).
-MAX_WIDE_COLUMNS = 10_000
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -35,19 +31,11 @@ def new_rows(target_keys: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     return batch.join(target_keys.select(*keys).distinct(), keys, "left_anti")
 
 
-def attribute_names(raw: DataFrame, by: list[str] | None = None) -> list:
-    """Distinct attribute names (optionally per ``by`` columns); refused above MAX_WIDE_COLUMNS."""
-    names = raw.select(*(by or []), F.explode("attrs.name").alias("name")).distinct()
-    return small_rows(names, MAX_WIDE_COLUMNS)
-
-
-def widen(raw: DataFrame, names: list[str] | None = None) -> DataFrame:
+def widen(raw: DataFrame, names: list[str]) -> DataFrame:
     """Fixed columns plus one string column per attribute name (last value if repeated).
 
     A narrow projection: no shuffle, each record turns its array into columns.
     """
-    if names is None:
-        names = sorted({r.name for r in attribute_names(raw)})
     fixed = [c for c in raw.columns if c != "attrs"]
     clash = set(names) & set(fixed)
     cols = [F.col(c) for c in fixed]
@@ -72,11 +60,3 @@ def csv_columns(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
-
-
-def create_table_ddl(table: str, columns: list[tuple[str, str]], location: str, key: str | None = None) -> str:
-    """``CREATE TABLE IF NOT EXISTS`` for a Parquet table from (name, type) pairs, identifiers quoted."""
-    body = ", ".join(f"`{n.replace('`', '``')}` {t}" for n, t in columns)
-    note = f" COMMENT 'key: {key}'" if key else ""
-    return (f"CREATE TABLE IF NOT EXISTS `{table.replace('`', '``')}` ({body}) USING parquet{note} "
-            f"LOCATION '{location}'")

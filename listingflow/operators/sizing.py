@@ -1,39 +1,8 @@
-"""Broadcast only what is proven small.
-
-Dimension tables are small by nature, but nothing about a file guarantees it.
-``bounded`` counts the rows first (a cheap action on a small table) and hints
-a broadcast only under the bound; above it the plain DataFrame is returned and
-Spark plans a shuffle join instead.
-
-Per-category statistics (rental gate, kept columns, medians) are aggregates
-over large tables, where a count would cost a full pass.  Their joins carry
-no hint: adaptive execution measures the aggregate's actual shuffle output
-and turns the join into a broadcast only under
-``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the sort-merge
-join otherwise.
-"""
+"""Spread small scans over the cluster."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
-# Largest dimension that is broadcast or inlined into a plan.
-DIMENSION_ROW_LIMIT = 100_000
-
-
-def bounded(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
-def small_rows(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> list[Row]:
-    """Collect a table that must be small; refuse when it holds more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"table has more than {limit} rows; it cannot be inlined into the plan")
-    return rows
+from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -42,7 +11,8 @@ def spread(df: DataFrame) -> DataFrame:
     A small input stored as one file or row group is read by a single task; the
     CPU-heavy steps after it (regexes over page bodies, HTML reading, attribute
     rules) would then use one core.  Large inputs already have enough splits
-    and pass through untouched, so this never adds a shuffle at scale.
+    and pass through untouched, so this never adds a shuffle at scale.  Meant
+    for bare scans: counting the partitions of a join would run the join.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

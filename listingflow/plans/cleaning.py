@@ -9,8 +9,10 @@ from listingflow import constants as K
 from listingflow.functions.text import strip_currency as _strip
 from listingflow.functions.timeutil import ts_literal
 from listingflow.operators import clean as C
-from listingflow.operators.sizing import bounded, spread
+from listingflow.operators.load import widen
+from listingflow.operators.sizing import spread
 from listingflow.plans.common import DEFAULT_SPLIT_AT, Tables
+from listingflow.sources.workspace import run_dir, staged
 
 DEFAULT_CATEGORY = "apartments_for_rent"
 
@@ -33,8 +35,9 @@ def rental_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_price_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null prices of rental categories split into amount and duration."""
     raw = _raw(spark, data_dir)
-    rental = C.rental_gate(raw).filter("rental").select("cat_name")
-    prices = raw.join(rental, "cat_name").select("price").filter(F.col("price").isNotNull()).distinct()
+    pairs = raw.select("cat_name", "price").filter(F.col("price").isNotNull()).distinct()
+    rental = C.rental_gate(pairs).filter("rental").select("cat_name")
+    prices = pairs.join(rental, "cat_name").select("price").distinct()
     amount, duration, ok = C.rental_split(F.col("price"))
     return prices.select("price", amount.alias("amount"), duration.alias("duration"), ok.alias("ok"))
 
@@ -120,19 +123,27 @@ def first_per_id(raw: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"__r.{c}").alias(c) for c in ["scraped_at", "address", "price", *rest]])
 
 
+def table_columns_by_category(raw: DataFrame) -> DataFrame:
+    """cat_name and ``kept``, the columns of its table by ``typed_table_schema``: a row per category."""
+    rows = table_schema_rows(C.kept_columns(raw))
+    return staged(rows.groupBy("cat_name").agg(F.array_sort(F.collect_set("column")).alias("kept")), "table-columns")
+
+
 def cleaned_records(raw: DataFrame) -> DataFrame:
-    """Every raw row typed and cleaned (rental gate per category) with an ``ok`` flag.
+    """Every raw row typed and cleaned, with its category's kept columns and an ``ok`` flag.
 
-    Columns: cat_name, item_id, cat_id, reg_id, currency, address, price, duration,
-    date_posted, scraped_at, the typed attribute columns, attrs, ok.
+    ``raw`` has ``rental`` (the gate of its category) and ``kept``; only values in
+    kept columns can make a record unreadable.  Columns: cat_name, item_id,
+    cat_id, reg_id, currency, address, price, duration, date_posted, scraped_at,
+    the typed attribute columns, attrs, rental, kept, ok.
     """
-    gated = C.with_raw_values(C.with_gate(raw))
-    amount, duration, p_ok = C.price_columns(F.coalesce(F.col("rental"), F.lit(False)))
-    typed, a_ok = C.typed_attributes(staged=True)
-    return gated.select(
+    kept = F.col("kept")
+    amount, duration, p_ok = C.price_columns(F.col("rental"))
+    typed, a_ok = C.typed_attributes(staged=True, kept=kept)
+    return C.with_raw_values(raw).select(
         "cat_name", "item_id", "cat_id", "reg_id", "currency", "address",
         amount.alias("price"), duration.alias("duration"), "date_posted", "scraped_at",
-        *typed, "attrs", (p_ok & a_ok).alias("ok"),
+        *typed, "attrs", "rental", "kept", ((p_ok | ~F.array_contains(kept, "price")) & a_ok).alias("ok"),
     )
 
 
@@ -229,7 +240,18 @@ def dropped_columns_report(spark: SparkSession, data_dir: str, split_at: str = D
 
 
 def wide_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records widened: one column per attribute name seen (null where a record lacks it)."""
-    from listingflow.operators.load import widen
+    """One wide table per category, a column per attribute name of that category's records.
 
-    return widen(_raw(spark, data_dir))
+    A record without an attribute has null there.  Returns a row per table:
+    cat_name, path, columns.
+    """
+    raw = staged(_raw(spark, data_dir), "wide-items")
+    names = raw.select("cat_name", F.explode_outer("attrs.name").alias("name")).groupBy("cat_name")
+    seen = names.agg(F.collect_set("name").alias("names"))
+    root = run_dir(spark, "wide-items")
+    tables = []
+    for number, r in enumerate(seen.orderBy("cat_name").collect()):
+        own = widen(raw.filter(F.col("cat_name").eqNullSafe(r.cat_name)), sorted(r.names))
+        own.write.parquet(f"{root}/{number:05d}")
+        tables.append((r.cat_name, f"{root}/{number:05d}", own.columns))
+    return spark.createDataFrame(tables, "cat_name string, path string, columns array<string>")

@@ -11,9 +11,9 @@ from listingflow.operators import frontier as FR
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.plans.harvest import frontier_store, run_harvest
 from listingflow.plans.items import run_extract
-from listingflow.plans.load import clean_items, load_category_tables
+from listingflow.plans.load import clean_items, load_category_tables, loaded_ids
 from listingflow.sources import fetched
-from listingflow.sources.workspace import path_exists, run_dir
+from listingflow.sources.workspace import run_dir, write_once
 
 
 def next_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,9 @@ def run_etl(spark: SparkSession, data_dir: str, root: str, as_of: str = DEFAULT_
     """Harvest, then extract, clean and load the pending listings, then mark them retrieved.
 
     Every step leaves its output under ``root``; a rerun after a stop skips the
-    steps whose output is committed (the harvest and marking snapshots, the
-    extracted pages) and the insert-if-absent load adds nothing twice.
+    steps that finished (the harvest and marking snapshots, the extracted
+    tables) and the insert-if-absent load adds nothing twice.  Exactly the URLs
+    whose content id is in a category table afterwards are marked.
     Returns one row per step: step, rows.
     """
     t = Tables(spark, data_dir)
@@ -70,20 +71,18 @@ def run_etl(spark: SparkSession, data_dir: str, root: str, as_of: str = DEFAULT_
         h = run_harvest(t.index_pages, store, as_of)
         report += [("harvest_inserted", h.inserted), ("harvest_updated", h.updated)]
     frontier = store.read()
-    pending = FR.pending_urls(frontier, t.property_types, t.geo_regions).select("url")
-    extract_dir = f"{root}/extract"
-    if not path_exists(spark, f"{extract_dir}/pages/_SUCCESS"):
-        pages = t.item_pages.join(pending, "url", "left_semi")
-        ex = run_extract(pages, extract_dir, as_of)
-        report += [("pages", int(ex.counts["pages"])), ("rejected", int(ex.counts["rejected"]))]
-    written = spark.read.parquet(f"{extract_dir}/pages")
-    records = written.filter(F.col("reason").isNull())
-    raw = records_as_raw(records)
-    loaded = load_category_tables(clean_items(raw.drop("url")), f"{root}/tables")
+    ex = run_extract(t.item_pages, f"{root}/extract", as_of)
+    report += [("pages", int(ex.counts["pages"])), ("rejected", int(ex.counts["rejected"]))]
+    # The narrow records are filtered, not the page bodies.
+    pending = FR.pending_urls(frontier, t.property_types, t.geo_regions).select("url").distinct()
+    records = write_once(ex.records.join(pending, "url", "left_semi").select(*ex.records.columns), f"{root}/pending")
+    loaded = load_category_tables(clean_items(records_as_raw(records).drop("url")), f"{root}/tables")
     report += [(f"loaded:{r.cat_name}", int(r.inserted)) for r in loaded.collect()]
     if "mark_loaded" not in notes:
-        marked = FR.mark_retrieved(frontier, records.select("url"))
-        _, m = store.commit(marked, note="mark_loaded", counts={
+        urls = records.select("url", "cat_name", F.col("id").alias("item_id")).join(
+            loaded_ids(loaded), ["cat_name", "item_id"], "left_semi"
+        )
+        _, m = store.commit(FR.mark_retrieved(frontier, urls), note="mark_loaded", counts={
             "rows": F.count(F.lit(1)), "updated": F.count_if(F.col("retrieved") == 1),
         })
         report.append(("frontier_rows", int(m["rows"])))

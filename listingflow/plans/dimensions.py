@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from listingflow import constants as K
 from listingflow.operators import dimensions as D
-from listingflow.operators.sizing import bounded
 from listingflow.plans.common import Tables
 from listingflow.sources import is_fetched
 
@@ -91,4 +90,4 @@ def dimension_insert_absent(spark: SparkSession, data_dir: str) -> DataFrame:
         pt.select("name", F.concat(F.col("q_string"), F.lit("/x")).alias("q_string"),
                   F.struct(F.lit(1), F.col("id")).alias("seq"))
     )
-    return D.insert_absent(bounded(existing), incoming, "seq")
+    return D.insert_absent(existing, incoming, "seq")

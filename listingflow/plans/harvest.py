@@ -19,7 +19,7 @@ from listingflow.operators import links as L
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.sources import SCHEMAS, fetched, table_path
 from listingflow.sources.snapshots import SnapshotStore
-from listingflow.sources.workspace import run_dir
+from listingflow.sources.workspace import run_dir, staged
 
 
 def intake_filter(spark: SparkSession, data_dir: str, table: str = "index_pages") -> DataFrame:
@@ -89,7 +89,7 @@ def link_harvest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_linked_listings(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` URLs linked from the most fetched index pages; share of all fetched pages."""
     t = Tables(spark, data_dir)
-    per_url = L.page_links(t.index_pages).groupBy("url").agg(F.countDistinct("fetch_id").alias("pages"))
+    per_url = L.page_links(t.index_pages).groupBy("url").agg(F.count(F.lit(1)).alias("pages"))
     total = fetched(t.index_pages).agg(F.count(F.lit(1)).alias("__total"))
     best = per_url.orderBy(F.col("pages").desc(), F.col("url").asc()).limit(top).withColumn(
         "__total", F.lit(None).cast("long")
@@ -158,7 +158,8 @@ def run_harvest(index_pages: DataFrame, store: SnapshotStore,
     if last is None:
         raise FileNotFoundError(f"no committed frontier under {store.root}")
     current = store.read(last.version)
-    batch = L.harvest_batch(index_pages)
+    # The upsert uses the batch twice; written once, it costs one pass over the page bodies.
+    batch = staged(L.harvest_batch(index_pages), "harvest-batch")
     merged = FR.upsert(current, batch, as_of, last.max_id)
     version, m = store.commit(
         merged.select(*FR.FRONTIER_COLUMNS, "action"), batch_id=batch_id, note="harvest",
@@ -170,7 +171,7 @@ def run_harvest(index_pages: DataFrame, store: SnapshotStore,
 
 def frontier_store(spark: SparkSession, data_dir: str, root: str | None = None) -> SnapshotStore:
     """A frontier store whose base version is the data folder's frontier table."""
-    store = SnapshotStore(spark, root or run_dir(spark, "frontier"), SCHEMAS["frontier"])
+    store = SnapshotStore(spark, root or run_dir(spark, "frontier"), SCHEMAS["frontier"], key="url_id")
     store.register_base(table_path(data_dir, "frontier"))
     return store
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions.timeutil import hours_between, ts_literal, utc_day
@@ -16,7 +16,7 @@ from listingflow.operators.stats import exact_lower_median
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.plans.harvest import frontier_store
 from listingflow.sources import fetched
-from listingflow.sources.workspace import run_dir
+from listingflow.sources.workspace import run_dir, staged, write_once
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,10 @@ def content_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reject reason of each fetched listing page (null = accepted)."""
-    return I.reject_split(_parsed(spark, data_dir))
+    """Reject reason of each fetched listing page (null = accepted); the rejected ones also go to a table."""
+    split = staged(I.with_outcome(_parsed(spark, data_dir), DEFAULT_AS_OF).select("fetch_id", "url", "reason"), "reject_split")
+    write_once(split.filter(F.col("reason").isNotNull()), f"{run_dir(spark, 'reject_split')}/rejected")
+    return split.select("fetch_id", "reason")
 
 
 @dataclass
@@ -61,24 +63,20 @@ class Extraction:
 
 
 def run_extract(item_pages: DataFrame, out_dir: str, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> Extraction:
-    """Parse fetched pages once, write every page with its outcome, and split the result.
+    """Parse fetched pages once into the tables ``records`` and ``rejected`` under ``out_dir``.
 
-    Each fetched page lands in exactly one of ``records`` and ``rejected``; the
-    counts of both are observed during the single write.
+    Each fetched page lands in exactly one of them; ``counts`` has their sizes
+    and is kept beside them.  Run again after a stop, finished tables stay.
     """
-    outcome = I.with_outcome(I.parse_item_pages(item_pages), as_of)
-    obs = Observation("item_extract")
-    outcome.observe(
-        obs,
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(F.col("reason").isNull()).alias("records"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    ).write.mode("errorifexists").parquet(f"{out_dir}/pages")
-    spark = item_pages.sparkSession
-    written = spark.read.parquet(f"{out_dir}/pages")
-    records = written.filter(F.col("reason").isNull()).select(*I.RECORD_COLUMNS, "fetched_at")
-    rejected = written.filter(F.col("reason").isNotNull()).select("fetch_id", "url", "reason")
-    return Extraction(records, rejected, dict(obs.get))
+    pages = write_once(I.with_outcome(I.parse_item_pages(item_pages), as_of), f"{out_dir}/pages")
+    reason = F.col("reason")
+    records = write_once(pages.filter(reason.isNull()).select(*I.RECORD_COLUMNS, "fetched_at"), f"{out_dir}/records")
+    rejected = write_once(pages.filter(reason.isNotNull()).select("fetch_id", "url", "reason"), f"{out_dir}/rejected")
+    counts = write_once(pages.agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(reason.isNull()).alias("records"),
+        F.count_if(reason.isNotNull()).alias("rejected"),
+    ), f"{out_dir}/counts")
+    return Extraction(records, rejected, counts.first().asDict())
 
 
 def item_extract(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -146,7 +144,8 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     very often is split over several tasks (``consecutive_changes``).
     """
     p = _parsed(spark, data_dir).select("url", "fetched_at", "fetch_id", F.col("price_text").alias("price"))
-    per = consecutive_changes(p, "url", ["fetched_at", "fetch_id"], "price")
+    # Range partitioning reads its input twice; written first, the pages are parsed once.
+    per = consecutive_changes(staged(p, "prices"), "url", ["fetched_at", "fetch_id"], "price")
     return per.filter(F.col("changes") >= 1).select(
         "url", F.col("rows").alias("fetches"), "changes",
         F.col("first").alias("first_price"), F.col("last").alias("last_price"),

@@ -5,21 +5,21 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listingflow.functions.timeutil import ts_literal
+from listingflow.functions.timeutil import ts_literal, utc_day
 from listingflow.operators import clean as C
 from listingflow.operators import frontier as FR
 from listingflow.operators import load as LD
 from listingflow.operators.items import last_per_name
-from listingflow.operators.sizing import bounded, small_rows, spread
-from listingflow.plans.cleaning import cleaned_records
-from listingflow.plans.common import DEFAULT_MARK_DATE, DEFAULT_SPLIT_AT, Tables
+from listingflow.operators.sizing import spread
+from listingflow.plans.cleaning import FIXED_TABLE_COLUMNS, cleaned_records, table_columns_by_category
+from listingflow.plans.common import DEFAULT_SPLIT_AT, Tables
 from listingflow.plans.harvest import frontier_store
-from listingflow.sources import SCHEMAS
-from listingflow.sources.workspace import path_exists, run_dir
+from listingflow.sources import SCHEMAS, table_path
+from listingflow.sources.workspace import path_exists, run_dir, write_once
 
 ITEM_COLUMNS = ["cat_name", "item_id", "reg_id", "currency", "address", "price", "date_posted", "scraped_at"]
 KEYS = ["cat_name", "item_id"]
@@ -38,13 +38,23 @@ def _split(spark: SparkSession, data_dir: str, split_at: str):
     return raw.filter(F.col("scraped_at") < cut), raw.filter(F.col("scraped_at") >= cut)
 
 
-def items_insert_absent(spark: SparkSession, data_dir: str, split_at: str = DEFAULT_SPLIT_AT) -> DataFrame:
-    """Target (rows before ``split_at``) plus batch records whose (cat_name, item_id) is new."""
-    target, batch = _split(spark, data_dir, split_at)
-    t = LD.keep_first(target.filter(F.col("item_id").isNotNull()).select(*ITEM_COLUMNS), KEYS, ORDER)
-    b = LD.keep_first(batch.filter(F.col("item_id").isNotNull()).select(*ITEM_COLUMNS), KEYS, ORDER)
-    added = LD.new_rows(t, b, KEYS)
-    return t.unionByName(added).select(*ITEM_COLUMNS)
+def append_absent(batch: DataFrame, target: str) -> DataFrame:
+    """Append to the table at ``target`` the first record of each new content id; return the whole table."""
+    spark = batch.sparkSession
+    rows = LD.keep_first(batch.filter(F.col("item_id").isNotNull()).select(*ITEM_COLUMNS), KEYS, ORDER).select(*ITEM_COLUMNS)
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        rows = LD.new_rows(spark.read.schema(rows.schema).parquet(target), rows, KEYS).select(*ITEM_COLUMNS)
+    rows.write.mode("append").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def items_insert_absent(spark: SparkSession, data_dir: str, split_at: str = DEFAULT_SPLIT_AT,
+                        target: str | None = None) -> DataFrame:
+    """A stored table of the records before ``split_at``, after the later ones with new ids are appended."""
+    early, batch = _split(spark, data_dir, split_at)
+    target = target or f"{run_dir(spark, 'insert_absent')}/items"
+    append_absent(early, target)
+    return append_absent(batch, target)
 
 
 def items_insert_counts(spark: SparkSession, data_dir: str, split_at: str = DEFAULT_SPLIT_AT) -> DataFrame:
@@ -92,40 +102,53 @@ def bulk_append_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 # --- whole cleaning and load runs -------------------------------------------------
 
+def with_category_rules(raw: DataFrame) -> DataFrame:
+    """Raw rows with their category's ``rental`` gate and ``kept`` table columns.
 
-def clean_items(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed records of every category with that category's sparse columns dropped.
-
-    Typed attribute columns a category does not keep are null; kept untyped
-    attributes stay in ``extra`` (map); ``kept`` lists the category's kept
-    attribute names.  Records with unreadable values are left out (they are
-    listed by ``rejected_values``); with ``strict`` the first such record
-    fails the job instead, naming its category and content id.
+    Both are small tables, written first, so that the records are not shuffled.
     """
-    kept = C.kept_columns(raw).filter(~F.col("fixed")).groupBy("cat_name").agg(
-        F.array_sort(F.collect_set("name")).alias("kept")
-    )
-    recs = cleaned_records(raw)
+    return C.with_gate(raw).join(table_columns_by_category(raw), "cat_name", "left")
+
+
+def readable(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Cleaned records without unreadable values; with ``strict`` the first unreadable one fails the job."""
+    ok = F.coalesce(F.col("ok"), F.lit(False))
     if strict:
-        bad = F.raise_error(F.concat(
+        ok = F.when(ok, True).otherwise(F.raise_error(F.concat(
             F.lit("unreadable value in category "), F.coalesce(F.col("cat_name"), F.lit("?")),
             F.lit(", record "), F.coalesce(F.col("item_id"), F.lit("without id")),
-        ))
-        recs = recs.withColumn("ok", F.when(F.coalesce(F.col("ok"), F.lit(False)), F.lit(True)).otherwise(bad))
-    recs = recs.filter("ok").join(kept, "cat_name", "left")
-    names = F.coalesce(F.col("kept"), F.array().cast("array<string>"))
+        )))
+    return records.withColumn("ok", ok).filter("ok").drop("ok")
+
+
+def clean_items(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed records of every category with that category's sparse columns dropped.
+
+    Columns a category does not keep, fixed ones too, are null; kept untyped
+    attributes stay in ``extra`` (map); ``kept`` lists the columns of the
+    category's table and ``rental`` says whether it has durations.  Records with
+    unreadable values in kept columns are left out (``rejected_values`` lists
+    them); with ``strict`` the first one fails the job instead, naming its
+    category and content id.
+    """
+    return clean_kept(cleaned_records(with_category_rules(raw)), strict)
+
+
+def clean_kept(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Readable ones of ``cleaned_records`` with only the values that their category keeps."""
+    recs = readable(records, strict)
     typed = list(C.TYPED_ATTRIBUTES)
     extra = F.map_from_entries(
-        last_per_name(F.filter("attrs", lambda a: F.array_contains(names, a["name"])
-                               & ~a["name"].isin(*typed)))
+        last_per_name(F.filter("attrs", lambda a: F.array_contains("kept", a["name"]) & ~a["name"].isin(*typed)))
     )
-    fixed = ["cat_name", "item_id", "cat_id", "reg_id", "currency", "address", "price", "duration",
-             "date_posted", "scraped_at"]
+
+    def if_kept(name: str) -> F.Column:
+        return F.when(F.array_contains("kept", FIXED_TABLE_COLUMNS.get(name, (name,))[0]), F.col(name)).alias(name)
+
+    fixed = ["cat_id", "reg_id", "currency", "duration", "address", "price", "date_posted", "scraped_at"]
     return recs.select(
-        *fixed,
-        *[F.when(F.array_contains(names, a), F.col(a)).alias(a) for a in typed],
-        extra.alias("extra"),
-        names.alias("kept"),
+        "cat_name", "item_id", *[F.col(c) if c == "duration" else if_kept(c) for c in fixed],
+        *[if_kept(a) for a in typed], extra.alias("extra"), "kept", "rental",
     )
 
 
@@ -138,81 +161,101 @@ def item_clean(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
     return clean_items(spread(Tables(spark, data_dir).raw_items), strict)
 
 
-# Fixed columns of a category table, with their types (named by the table rule).
-TABLE_FIXED = [("id", "string"), ("cat_name", "string"), ("cat_id", "int"), ("reg_id", "int"),
-               ("currency", "string"), ("address", "string"), ("price", "bigint"), ("duration", "string"),
-               ("date_posted", "date"), ("datetime", "timestamp")]
+def table_schema(kept: list[str], rental: bool) -> list[str]:
+    """Columns of a category table in order: fixed ones, ``duration`` after ``currency`` if rented out, attributes."""
+    fixed = ["id", "cat_name", "cat_id", "reg_id", "currency", "duration", "address", "price", "date_posted", "datetime"]
+    have = {*kept, "id", *(["duration"] if rental else [])}
+    return [c for c in fixed if c in have] + sorted(have - set(fixed))
 
 
-def table_columns(kept: list[str]) -> list[tuple[str, F.Column]]:
-    """(name, expression) of a category table's columns over staged cleaned records."""
-    cols = [
-        ("id", F.col("item_id")), ("cat_name", F.col("cat_name")), ("cat_id", F.col("cat_id")),
-        ("reg_id", F.col("reg_id")), ("currency", F.col("currency")), ("address", F.col("address")),
-        ("price", F.col("price")), ("duration", F.col("duration")),
-        ("date_posted", F.to_date(F.col("date_posted"))), ("datetime", F.col("scraped_at")),
-    ]
-    for name in kept:
-        typ = C.TYPED_ATTRIBUTES.get(name)
-        cols.append((name, F.col(name).cast(typ) if typ else F.col("extra")[name]))
-    return [(n, e.cast(dict(TABLE_FIXED).get(n, C.TYPED_ATTRIBUTES.get(n, "string")))) for n, e in cols]
+def table_column(name: str) -> F.Column:
+    """A column of a category table from cleaned records, typed by the naming rule."""
+    source = {table: raw for raw, (table, _) in FIXED_TABLE_COLUMNS.items()}.get(name, name)
+    if name == "date_posted":
+        return utc_day(F.col(source)).alias(name)
+    if name in C.TYPED_ATTRIBUTES or source in FIXED_TABLE_COLUMNS or name in ("cat_name", "duration"):
+        return F.col(source).alias(name)
+    return F.col("extra")[name].alias(name)
 
 
 def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
     """Insert cleaned records into one Parquet table per category when their id is new.
 
     The cleaned frame is written once, partitioned by category; each category
-    table then reads only its partition.  A table is created with the fixed
-    columns plus the attributes its category keeps.  Inside a category the
-    first record per id wins (scraped_at, address, price); ids already in the
-    table are skipped.  A table that exists keeps its columns: only columns it
-    has are inserted, and batch columns it lacks are reported as ``dropped``.
+    table then reads only its partition.  A table gets the columns that its
+    category keeps when it is created.  Inside a category the first record per id
+    wins (scraped_at, address, price); ids already in the table are skipped.  A
+    table that exists keeps its columns: only columns it has are inserted, and
+    batch columns it lacks are reported as ``dropped``.  A folder left by a
+    first write that never finished is not a table.
     Returns cat_name, offered, inserted, dropped, path.
     """
     spark = cleaned.sparkSession
     staged_path = f"{root}/_staged/{uuid.uuid4().hex[:12]}"
-    cleaned.filter(F.col("item_id").isNotNull()).write.mode("errorifexists").partitionBy("cat_name").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    kept_sets = {r.cat_name: list(r.kept or []) for r in small_rows(staged.select("cat_name", "kept").distinct())}
-
-    def load_one(cat: str) -> tuple[str, int, list[str], str]:
-        part = staged.filter(F.col("cat_name") == cat).withColumn("cat_name", F.lit(cat))
+    cleaned.filter(F.col("item_id").isNotNull()).write.partitionBy("cat_name").parquet(staged_path)
+    staged_rows = spark.read.schema(cleaned.schema).parquet(staged_path)
+    # A row per category, each of which is a table of its own.
+    offered = staged_rows.groupBy("cat_name").agg(
+        F.count(F.lit(1)).alias("offered"), F.first("kept").alias("kept"), F.first("rental").alias("rental")
+    ).collect()
+
+    def load_one(r: Row) -> tuple[str, int, int, list[str], str]:
+        part = staged_rows.filter(F.col("cat_name") == r.cat_name)
         first = LD.keep_first(part, ["item_id"], ORDER)
-        table = f"{root}/{cat}"
-        wanted = table_columns(kept_sets[cat])
+        table = f"{root}/{r.cat_name}"
+        wanted = table_schema(r.kept, r.rental)
         dropped: list[str] = []
-        if path_exists(spark, table):
+        if path_exists(spark, f"{table}/_SUCCESS"):
             existing = spark.read.parquet(table)
-            have = set(existing.columns)
             first = LD.new_rows(existing.select(F.col("id").alias("item_id")), first, ["item_id"])
-            dropped = [n for n, _ in wanted if n not in have]
-            given = dict(wanted)
-            cols = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in existing.schema.fields]
+            dropped = [n for n in wanted if n not in existing.columns]
+            cols = [(table_column(f.name) if f.name in wanted else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in existing.schema.fields]
         else:
-            cols = [e.alias(n) for n, e in wanted]
-        obs = Observation(f"load_{cat}_{uuid.uuid4().hex[:6]}")
+            cols = [table_column(n) for n in wanted]
+        obs = Observation(f"load_{uuid.uuid4().hex[:12]}")
         first.select(*cols).observe(obs, F.count(F.lit(1)).alias("inserted")).write.mode("append").parquet(table)
-        return cat, int(obs.get["inserted"]), dropped, table
+        return r.cat_name, r.offered, int(obs.get["inserted"]), dropped, table
 
     # Categories are independent tables: their loads run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=_PARALLEL_LOADS) as pool:
-        report = list(pool.map(load_one, sorted(kept_sets)))
-    offered = staged.groupBy("cat_name").agg(F.count(F.lit(1)).alias("offered"))
-    rep = spark.createDataFrame(report, "cat_name string, inserted long, dropped array<string>, path string")
-    return offered.join(rep, "cat_name").select("cat_name", "offered", "inserted", "dropped", "path")
+        report = list(pool.map(load_one, offered))
+    return spark.createDataFrame(
+        report, "cat_name string, offered long, inserted long, dropped array<string>, path string"
+    )
 
 
-def item_load(spark: SparkSession, data_dir: str, mark_date: str = DEFAULT_MARK_DATE) -> DataFrame:
-    """Whole load job: cleaned records into per-category tables, then frontier marking.
+def loaded_ids(report: DataFrame) -> DataFrame:
+    """cat_name and item_id of every record in the category tables of a load report."""
+    spark = report.sparkSession
+    paths = [r.path for r in report.select("path").collect()]
+    schema = "cat_name string, id string"
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return rows.select("cat_name", F.col("id").alias("item_id"))
 
-    Raw records carry no URL, so the marking uses the date rule (URLs created
-    on or after ``mark_date``), committed as a new frontier snapshot.
+
+def item_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whole load job: clean records into a table per category, then their URLs marked retrieved.
+
+    Of the records with one content id the first counts.  ``item_sources`` names
+    the listing page of every record, so a URL is loaded if the record's id is in
+    its category's table after the run.  The marked frontier is committed as a
+    new snapshot and returned.  Under ``root`` the run leaves the category tables,
+    the ``loads`` with their inserted counts and the ``rejected_values``; run again
+    on the same ``root`` it inserts nothing and returns the same frontier.
     """
     t = Tables(spark, data_dir)
-    root = run_dir(spark, "item_load")
-    report = load_category_tables(clean_items(spread(t.raw_items)), f"{root}/tables")
+    root = root or run_dir(spark, "item_load")
+    raw = spread(t.raw_items)
+    with_rules = with_category_rules(raw)
+    firsts = LD.keep_first(with_rules.filter(F.col("item_id").isNotNull()), KEYS, ORDER)
+    report = load_category_tables(clean_kept(cleaned_records(firsts)), f"{root}/tables")
+    report.write.mode("append").parquet(f"{root}/loads")
+    write_once(C.not_ok_values(raw).groupBy("cat_name", "name", "value").agg(F.count(F.lit(1)).alias("rows")),
+               f"{root}/rejected_values")
+    sources = spark.read.parquet(table_path(data_dir, "item_sources")).select("url", *KEYS)
+    urls = sources.join(loaded_ids(report), KEYS, "left_semi").select("url")
     store = frontier_store(spark, data_dir, f"{root}/frontier")
-    store.commit(FR.mark_retrieved_since(store.read(), mark_date), note="mark_retrieved_since",
-                 counts={"rows": F.count(F.lit(1))})
-    return report
-
+    version, _ = store.commit(FR.mark_retrieved(store.read(), urls), note="mark_loaded",
+                              counts={"rows": F.count(F.lit(1))})
+    return store.read(version)

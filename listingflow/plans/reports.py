@@ -10,7 +10,7 @@ from listingflow.functions import unicode as _uni
 from listingflow.functions.timeutil import utc_day, utc_month, whole_days_between
 from listingflow.operators import clean as C
 from listingflow.operators import frontier as FR
-from listingflow.operators.sizing import bounded, spread
+from listingflow.operators.sizing import spread
 from listingflow.operators.stats import exact_lower_median
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.sources.workspace import ensure_checkpoint_dir
@@ -52,7 +52,7 @@ def listings_per_category_region(spark: SparkSession, data_dir: str) -> DataFram
         F.countDistinct("item_id").alias("listings"),
         F.count_if(F.col("item_id").isNull()).alias("no_id"),
     )
-    regs = bounded(t.geo_regions.select(F.col("id").alias("reg_id"), F.col("name").alias("reg_name")))
+    regs = t.geo_regions.select(F.col("id").alias("reg_id"), F.col("name").alias("reg_name"))
     return per.join(regs, "reg_id", "left").select("cat_name", "reg_id", "reg_name", "records", "listings", "no_id")
 
 

@@ -2,25 +2,29 @@
 
 Parquet tables refuse MERGE/UPDATE/DELETE, and a job cannot overwrite the path
 it reads.  So every change writes a complete new version into its own folder
-(``v=000001-<attempt>`` ...) and then appends one row to ``_commits``.  A
-version exists only once its commit row is written: a run stopped half way
-leaves an uncommitted folder that no reader ever opens, and the next attempt
-writes a folder of its own.  Nothing is deleted or overwritten; earlier
-versions stay readable for audits and roll-backs.
-
-The commit log holds one small row per committed version; reading it is the
-only driver-side step.  Writers are optimistic: a writer that finds another
-commit row for its version, written earlier, raises ``ConcurrentCommitError``
-and its folder is never read.  "Earlier" is the writers' commit time, so the
-drivers' clocks are assumed to agree to better than the time a commit takes.
+(``v=000001-<attempt>`` ...) and then commits it as one small file in
+``_commits``, named for the version.  A version exists only once that file does:
+a run stopped half way leaves an uncommitted folder that no reader ever opens,
+and the next attempt writes a folder of its own.  Nothing is deleted or
+overwritten; earlier versions stay readable for audits and roll-backs.
+
+The commit file is moved into place only if there is none of that name, which
+the file system decides, so of two writers of one version exactly one wins; the
+other gets ``ConcurrentCommitError`` and its folder is never read.  A commit
+carries forward the highest id ever used, so the ids of deleted rows are not
+given out again, and the last streaming batch.  Finding the latest version
+lists the file names and reads one file.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import re
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +43,8 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("max_id", T.LongType()),
 ])
 
+_COMMIT_FILE = re.compile(r"v=(\d+)\.json")
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed the same version first; the caller may retry on the new version."""
@@ -52,12 +58,14 @@ class Commit:
     inserted: int | None
     updated: int | None
     max_id: int | None
+    last_batch: int | None = None
 
 
 class SnapshotStore:
-    """A table kept as numbered full snapshots under ``root``."""
+    """A table kept as numbered full snapshots under ``root``; ``key`` names its serial id, if it has one."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None, key: str | None = None):
+        self.key = key
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -70,43 +78,32 @@ class SnapshotStore:
         return f"{self.root}/_commits"
 
     def history(self) -> DataFrame:
-        """Every committed version, oldest first.
-
-        Two writers that raced for the same version both leave a commit row;
-        the earlier one (committed_at, then path) is the version, the other
-        writer was told it lost (``ConcurrentCommitError``).
-        """
-        if path_exists(self.spark, self.commits_path):
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        else:
-            log = self.spark.createDataFrame([], COMMIT_SCHEMA)
-        others = [f.name for f in COMMIT_SCHEMA.fields if f.name not in ("version", "committed_at", "path")]
-        first = log.groupBy("version").agg(F.min(F.struct("committed_at", "path", *others)).alias("c"))
-        return first.select("version", *[f"c.{f.name}" for f in COMMIT_SCHEMA.fields if f.name != "version"]).select(
-            *COMMIT_SCHEMA.names
-        ).orderBy("version")
-
-    def _winners(self) -> dict[int, Commit]:
-        """The commit of every version (earliest row per version), read in one small pass.
-
-        The log holds one row per commit attempt, so it is read whole and
-        resolved here rather than through an aggregation job.
-        """
+        """Every committed version, oldest first."""
         if not path_exists(self.spark, self.commits_path):
-            return {}
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
-        best: dict[int, tuple] = {}
-        for r in rows:
-            key = (r.committed_at, r.path)
-            if r.version not in best or key < best[r.version][0]:
-                best[r.version] = (key, Commit(r.version, r.path, r.rows, r.inserted, r.updated, r.max_id))
-        return {v: c for v, (_, c) in best.items()}
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path).orderBy("version")
+
+    def _file(self, name: str):
+        """A commit file and its file system, through the cluster's Hadoop client."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def _last(self) -> Commit | None:
-        winners = self._winners()
-        if not winners:
+        """The latest commit."""
+        if not path_exists(self.spark, self.commits_path):
+            return None
+        folder, fs = self._file("")
+        names = [_COMMIT_FILE.fullmatch(s.getPath().getName()) for s in fs.listStatus(folder)]
+        versions = [int(m[1]) for m in names if m]
+        if not versions:
             return None
-        c = winners[max(winners)]
+        path, fs = self._file(f"v={max(versions):06d}.json")
+        stream = fs.open(path)
+        try:
+            row = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        c = Commit(*(row.get(k) for k in ("version", "path", "rows", "inserted", "updated", "max_id", "last_batch")))
         self._seen[c.version] = c
         return c
 
@@ -118,10 +115,10 @@ class SnapshotStore:
         last = self._last()
         return None if last is None else last.version
 
-    def committed_batches(self) -> set[int]:
-        """Streaming batch ids already committed (for exactly-once micro-batches)."""
-        rows = self.history().filter(F.col("batch_id").isNotNull()).select("batch_id").collect()
-        return {r.batch_id for r in rows}
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a streaming batch is committed; batches are committed in their order."""
+        last = self._last()
+        return last is not None and last.last_batch is not None and last.last_batch >= batch_id
 
     def read(self, version: int | None = None) -> DataFrame:
         """A committed version (default: the latest)."""
@@ -143,18 +140,39 @@ class SnapshotStore:
         return reader.parquet(path)
 
     def _append_commit(self, version: int, path: str, batch_id: int | None, rows: int | None,
-                       inserted: int | None, updated: int | None, note: str, max_id: int | None = None) -> None:
-        row = (version, path, _dt.datetime.now(_dt.timezone.utc), batch_id, rows, inserted, updated, note, max_id)
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commits_path
-        )
-        winner = self._winners().get(version)
-        if winner is None or winner.path != path:
+                       inserted: int | None, updated: int | None, note: str, max_id: int | None = None,
+                       last_batch: int | None = None) -> None:
+        """Commit ``path`` as ``version``, or raise if that version exists."""
+        row = {
+            "version": version, "path": path, "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
+            "batch_id": batch_id, "rows": rows, "inserted": inserted, "updated": updated, "note": note,
+            "max_id": max_id, "last_batch": last_batch,
+        }
+        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
+        draft, fs = self._file(f".{uuid.uuid4().hex}")
+        final, _ = self._file(f"v={version:06d}.json")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(row).encode()))
+        out.close()
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        never_over = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(fs.makeQualified(draft), fs.makeQualified(final), never_over)
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in str(error.java_exception):
+                raise
+            fs.delete(draft, False)
             raise ConcurrentCommitError(
                 f"version {version} under {self.root} was committed by another writer; "
                 f"{path} is not part of the table"
-            )
-        self._seen[version] = Commit(version, path, rows, inserted, updated, max_id)
+            ) from None
+        self._seen[version] = Commit(version, path, rows, inserted, updated, max_id, last_batch)
+
+    def _highest_id(self, last: Commit | None) -> int | None:
+        """The highest id used up to ``last``; read from the data only if no commit recorded it."""
+        if last is None or self.key is None or last.max_id is not None:
+            return last.max_id if last else None
+        return self.read(last.version).agg(F.max(self.key)).first()[0]
 
     def register_base(self, path: str, note: str = "base") -> int:
         """Record an existing dataset as version 0 without copying it."""
@@ -175,6 +193,8 @@ class SnapshotStore:
         """
         last = self.current_version()
         version = 1 if last is None else last + 1
+        before = self._seen.get(last)
+        used = self._highest_id(before)
         path = f"{self.root}/v={version:06d}-{uuid.uuid4().hex[:8]}"
         metrics: dict = {}
         out = df
@@ -186,5 +206,7 @@ class SnapshotStore:
         if obs is not None:
             metrics = dict(obs.get)
         self._append_commit(version, path, batch_id, metrics.get("rows"), metrics.get("inserted"),
-                            metrics.get("updated"), note, metrics.get("max_id"))
+                            metrics.get("updated"), note,
+                            max((i for i in (used, metrics.get("max_id")) if i is not None), default=None),
+                            batch_id if batch_id is not None else before.last_batch if before else None)
         return version, metrics

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,6 +41,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/listingflow/_rdd")
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    It is computed once however often it is used, a lost executor costs no
+    recomputation, and Spark knows its size when it plans a join: a small
+    result is broadcast without a shuffle of the other side.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished_write(spark: SparkSession, folder: str) -> str | None:
+    """The first finished attempt that ``write_once`` made under ``folder``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt-*/_SUCCESS")
+    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    paths = sorted(str(s.getPath().getParent()) for s in done or [])
+    return paths[0] if paths else None
+
+
+def write_once(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as a table under ``folder`` that is written by the first run to finish it.
+
+    Every attempt has a folder of its own, so a run stopped half way is in
+    nobody's way; a later run reads what was finished and writes nothing.
+    """
+    spark = df.sparkSession
+    if finished_write(spark, folder) is None:
+        df.write.parquet(f"{folder}/attempt-{uuid.uuid4().hex[:12]}")
+    return spark.read.schema(df.schema).parquet(finished_write(spark, folder))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the cluster's Hadoop file system client."""
     jvm = spark.sparkContext._jvm

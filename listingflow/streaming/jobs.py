@@ -15,8 +15,6 @@ not by input size.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +27,7 @@ from listingflow.plans.common import DEFAULT_AS_OF
 from listingflow.plans.harvest import frontier_store
 from listingflow.sources import SCHEMAS, is_fetched, table_path
 from listingflow.sources.snapshots import SnapshotStore
-from listingflow.sources.workspace import path_exists, run_dir
+from listingflow.sources.workspace import path_exists, run_dir, staged, write_once
 
 DISCOVERY_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
@@ -41,7 +39,11 @@ DISCOVERY_SCHEMA = T.StructType([
 ])
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, max_files: int = 1) -> DataFrame:
+# Files taken in one micro-batch: a batch has a fixed cost, so it should hold many.
+MAX_FILES = 1000
+
+
+def read_stream(spark: SparkSession, data_dir: str, table: str, max_files: int = MAX_FILES) -> DataFrame:
     """A page table as a file stream with its declared schema, ``max_files`` files per batch.
 
     The path is given as a glob matching exactly the table's name, so the
@@ -66,28 +68,28 @@ def _drain(query) -> None:
 
 
 class HarvestSink:
-    """foreachBatch sink: merge first discoveries and upsert the frontier, one snapshot per batch.
+    """foreachBatch sink: append first discoveries and upsert the frontier, one snapshot per batch.
 
-    Discoveries (url -> earliest (fetched_at, fetch_id, pos) with its context)
-    are kept as their own snapshot table, so a late row with an earlier
+    Discoveries (url, with its place in discovery order and its context) are an
+    append-only table, a folder per batch, so a late row with an earlier
     fetched_at moves a URL's category and region to the right first discovery.
     """
 
-    def __init__(self, frontier: SnapshotStore, discoveries: SnapshotStore, as_of):
+    def __init__(self, frontier: SnapshotStore, discoveries: str, as_of):
         self.frontier = frontier
         self.discoveries = discoveries
         self.as_of = as_of
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.frontier.committed_batches():
+        if self.frontier.has_batch(batch_id):
             return  # replay of a batch already committed
-        fresh = L.first_discovery(L.page_links(batch)).select(*DISCOVERY_SCHEMA.names)
-        merged = self.discoveries.read().unionByName(fresh).groupBy("url").agg(
+        found = L.first_discovery(L.page_links(batch)).select(*DISCOVERY_SCHEMA.names)
+        fresh = write_once(found, f"{self.discoveries}/{batch_id}")
+        known = batch.sparkSession.read.schema(DISCOVERY_SCHEMA).option("recursiveFileLookup", True).parquet(self.discoveries)
+        firsts = known.join(fresh.select("url"), "url", "left_semi").groupBy("url").agg(
             F.min(F.struct("fetched_at", "fetch_id", "pos", "cat_id", "reg_id")).alias("d")
-        ).select("url", "d.*")
-        d_version, _ = self.discoveries.commit(merged, note=f"batch {batch_id}")
-        current = self.discoveries.read(d_version)
-        touched = current.join(fresh.select("url"), "url", "left_semi").select("url", "cat_id", "reg_id")
+        )
+        touched = staged(firsts.select("url", "d.cat_id", "d.reg_id"), "harvest-batch")
         last = self.frontier.last_commit()
         upserted = FR.upsert(self.frontier.read(last.version), touched, self.as_of, last.max_id)
         self.frontier.commit(upserted.select(*FR.FRONTIER_COLUMNS, "action"), batch_id=batch_id,
@@ -95,15 +97,12 @@ class HarvestSink:
 
 
 def run_harvest_stream(spark: SparkSession, data_dir: str, root: str, as_of=DEFAULT_AS_OF,
-                       max_files: int = 1) -> SnapshotStore:
+                       max_files: int = MAX_FILES) -> SnapshotStore:
     """Drain the index-page stream into the frontier store under ``root``; return the store."""
     frontier = frontier_store(spark, data_dir, f"{root}/frontier")
-    discoveries = SnapshotStore(spark, f"{root}/discoveries", DISCOVERY_SCHEMA)
-    if discoveries.current_version() is None:
-        discoveries.commit(spark.createDataFrame([], DISCOVERY_SCHEMA), note="empty")
     q = (
         read_stream(spark, data_dir, "index_pages", max_files)
-        .writeStream.foreachBatch(HarvestSink(frontier, discoveries, as_of))
+        .writeStream.foreachBatch(HarvestSink(frontier, f"{root}/discoveries", as_of))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -123,7 +122,7 @@ def link_harvest_stream(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 
 
 def item_fetch_dedup_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                            max_files: int = 1) -> DataFrame:
+                            max_files: int = MAX_FILES) -> DataFrame:
     """First fetched page per URL over the whole stream (smallest fetched_at, then fetch_id).
 
     A streaming aggregation keeps one state row per URL in the checkpoint;
@@ -149,7 +148,7 @@ def item_fetch_dedup_stream(spark: SparkSession, data_dir: str, root: str | None
 
 
 def fetch_rate_hourly_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                             max_files: int = 1) -> DataFrame:
+                             max_files: int = MAX_FILES) -> DataFrame:
     """Fetched and failed pages per source and UTC hour, from both page tables as one stream."""
     root = root or run_dir(spark, "fetch_rate_stream")
     cols = ["status", "fetched_at", "html"]
@@ -203,12 +202,10 @@ class ItemLoadSink:
         if batch_id in self._done(spark):
             return
         outcome = I.with_outcome(I.parse_item_pages(batch), self.as_of)
-        staged = f"{self.root}/_staged/batch={batch_id}-{_dt.datetime.now().strftime('%H%M%S%f')}"
-        outcome.write.parquet(staged)
-        pages = spark.read.parquet(staged)
-        pages.filter(F.col("reason").isNotNull()).select("fetch_id", "url", "reason").withColumn(
-            "batch_id", F.lit(batch_id)
-        ).write.mode("append").parquet(f"{self.root}/rejected")
+        pages = write_once(outcome, f"{self.root}/_staged/{batch_id}")
+        rejected = pages.filter(F.col("reason").isNotNull()).select("fetch_id", "url", "reason")
+        # A batch replayed after a stop finds its own rejected pages and leaves them.
+        write_once(rejected.withColumn("batch_id", F.lit(batch_id)), f"{self.root}/rejected/{batch_id}")
         records = pages.filter(F.col("reason").isNull() & F.col("id").isNotNull()).select(*LOADED_COLUMNS)
         firsts = keep_first(records, ["cat_name", "id"], ["fetched_at", "fetch_id"])
         target = f"{self.root}/items"
@@ -230,7 +227,7 @@ def loaded_items(spark: SparkSession, target: str) -> DataFrame:
 
 
 def item_load_stream(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None,
-                     max_files: int = 1) -> DataFrame:
+                     max_files: int = MAX_FILES) -> DataFrame:
     """Streaming item load from an empty target; the loaded records once drained."""
     root = root or run_dir(spark, "item_load_stream")
     q = (

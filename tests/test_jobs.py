@@ -55,8 +55,8 @@ def test_every_fetched_page_lands_once(spark, name, tmp_path):
 
 
 def test_stream_harvest_equals_batch(spark, split_dir, tmp_path):
-    store = streams.run_harvest_stream(spark, split_dir, str(tmp_path / "s"))
-    assert len(store.committed_batches()) == 4
+    store = streams.run_harvest_stream(spark, split_dir, str(tmp_path / "s"), max_files=1)
+    assert store.history().filter("batch_id is not null").count() == 4
     streamed = {r.url: r for r in store.read().collect()}
     batch = {r.url: r for r in harvest.link_harvest(spark, split_dir).collect()}
     known = {r.url for r in read_table(spark, split_dir, "frontier").collect()}
@@ -73,8 +73,7 @@ def test_stream_harvest_replayed_batch_is_skipped(spark, split_dir, tmp_path):
     root = str(tmp_path / "r")
     store = streams.run_harvest_stream(spark, split_dir, root)
     before = store.current_version()
-    sink = streams.HarvestSink(store, streams.SnapshotStore(spark, f"{root}/discoveries", streams.DISCOVERY_SCHEMA),
-                               "2024-07-01T00:00:00+00:00")
+    sink = streams.HarvestSink(store, f"{root}/discoveries", "2024-07-01T00:00:00+00:00")
     sink(read_table(spark, split_dir, "index_pages"), 0)
     assert store.current_version() == before
 
@@ -266,16 +265,18 @@ def test_wide_items_brute_force(spark, name):
 
     raw = read_table(spark, folder(name), "raw_items").collect()
     fixed = [c for c in raw[0].__fields__ if c != "attrs"]
-    names = sorted({a.name for r in raw for a in (r.attrs or [])})
-    assert all(n not in fixed for n in names)
-    want = []
-    for r in raw:
-        last = {a.name: a.value for a in (r.attrs or [])}
-        want.append(tuple(r[c] for c in fixed) + tuple(last.get(n) for n in names))
-    wide = cleaning.wide_items(spark, folder(name))
-    assert wide.columns == fixed + names
+    tables = {t.cat_name: t for t in cleaning.wide_items(spark, folder(name)).collect()}
+    assert tables.keys() == {r.cat_name for r in raw}
     key = lambda row: tuple((v is None, str(v)) for v in row)
-    assert sorted((tuple(r) for r in wide.collect()), key=key) == sorted(want, key=key)
+    for cat, t in tables.items():
+        own = [r for r in raw if r.cat_name == cat]
+        names = sorted({a.name for r in own for a in (r.attrs or [])})
+        assert t.columns == fixed + names
+        want = []
+        for r in own:
+            last = {a.name: a.value for a in (r.attrs or [])}
+            want.append(tuple(r[c] for c in fixed) + tuple(last.get(n) for n in names))
+        assert sorted((tuple(r) for r in spark.read.parquet(t.path).collect()), key=key) == sorted(want, key=key)
 
 
 @pytest.mark.parametrize("name", FOLDERS)
