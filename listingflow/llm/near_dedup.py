@@ -38,10 +38,11 @@ from listingflow.llm.words import SPACES, blocks, byte_table, grams, mix, split_
 SHINGLE = 5
 PERCENT = 80
 
-# Documents compared in one task; larger regions are cut in blocks, and every two blocks compared.
+# Documents and shingles compared in one task; larger regions are cut in blocks, and every two blocks compared.
 BLOCK = 4096
+BLOCK_SHINGLES = 1 << 19
 COUNT_BITS = 20
-SKETCH_BITS = 1024
+LEAST_LEVEL = 10
 _CHUNK = 1 << 14
 
 _TABLE = byte_table(SPACES, lower=True)
@@ -67,20 +68,67 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], h[new]
 
 
-def sketches(row: np.ndarray, h: np.ndarray, rows: int) -> list[bytes]:
-    """Whether the shingles of each row that fall on each of ``SKETCH_BITS`` bits are odd in number.
+def sketch_levels(n: np.ndarray) -> np.ndarray:
+    """Binary logarithm of the bits in the sketch of a set of ``n``: at least as many bits as elements."""
+    return np.maximum(LEAST_LEVEL, np.ceil(np.log2(np.maximum(n, 1)))).astype(np.int64)
+
+
+def sketches(row: np.ndarray, h: np.ndarray, n: np.ndarray) -> list[bytes]:
+    """Whether the shingles of each row that fall on each bit are odd in number; ``n`` has the sizes.
 
     Two sketches never differ in more bits than their sets do in shingles.
     """
-    bit, out = (h & np.uint64(SKETCH_BITS - 1)).astype(np.int64), []
-    for first in range(0, rows, 256):
-        n = min(256, rows - first)
-        own = slice(*np.searchsorted(row, [first, first + n]))
-        bits = np.bincount((row[own] - first) * SKETCH_BITS + bit[own], minlength=n * SKETCH_BITS) & 1
-        out += [s.tobytes() for s in np.packbits(bits.astype(np.uint8).reshape(n, SKETCH_BITS), axis=1)]
+    levels, out = sketch_levels(n), [b""] * len(n)
+    for level in np.unique(levels).tolist():
+        rows = np.flatnonzero(levels == level)
+        mine = levels[row] == level
+        place = np.searchsorted(rows, row[mine])
+        bit = (h[mine] & np.uint64((1 << level) - 1)).astype(np.int64)
+        step = max(1, (1 << 18) >> level)
+        for first in range(0, len(rows), step):
+            k = min(step, len(rows) - first)
+            own = slice(*np.searchsorted(place, [first, first + k]))
+            odd = np.bincount(((place[own] - first) << level) + bit[own], minlength=k << level) & 1
+            for r, s in zip(rows[first : first + k].tolist(), np.packbits(odd.astype(np.uint8).reshape(k, -1), axis=1), strict=True):
+                out[r] = s.tobytes()
     return out
 
 
+class Sketches:
+    """Sketches of many sets, compared at the length of the shorter one; a longer one is folded in half."""
+
+    def __init__(self, bits: list[bytes], n: np.ndarray) -> None:
+        self.n, self.levels = n, sketch_levels(n)
+        self.at, self.rows = {}, {}
+        for level in np.unique(self.levels).tolist():
+            parts = []
+            for longer in (0, 1):
+                own = np.flatnonzero(self.levels == level + longer)
+                words = np.frombuffer(b"".join(bits[i] for i in own.tolist()), np.uint64).reshape(len(own), 1 + longer, -1 if len(own) else 1 << (level - 6))
+                parts.append((own, np.bitwise_xor.reduce(words, axis=1)))
+            own = np.concatenate([p[0] for p in parts])
+            order = np.argsort(own)
+            self.at[level], self.rows[level] = own[order], np.concatenate([p[1] for p in parts])[order]
+
+    def near(self, i: int, others: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``others`` may be linked to ``i``, and in how many bits they differ.
+
+        Sizes and sketches prove that the rest are not.
+        """
+        n = self.n
+        others = others[100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i])]
+        found, bits = [others[:0]], [others[:0]]
+        shared = np.minimum(self.levels[others], self.levels[i])
+        for level in np.unique(shared).tolist():
+            mine, at = others[shared == level], self.at[level]
+            rows = self.rows[level]
+            differ = np.bitwise_count(rows[np.searchsorted(at, mine)] ^ rows[np.searchsorted(at, i)]).sum(axis=1, dtype=np.int64)
+            keep = (100 + percent) * differ <= (100 - percent) * (n[mine] + n[i])
+            found.append(mine[keep])
+            bits.append(differ[keep])
+        return np.concatenate(found), np.concatenate(bits)
+
+
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How many shingles of all documents fall into each of ``2 ** COUNT_BITS`` hash ranges."""
 
@@ -124,7 +172,7 @@ def summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
             first = place < (n - (percent * n + 99) // 100 + 1)[row]
             rare, rare_ends = h[order][first].view(np.int64), np.append(0, np.cumsum(np.bincount(row[first], minlength=len(batch))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("doc"), pa.array(n), pa.array(sets.view(np.int64)), pa.array(sketches(row, h, len(batch)), pa.binary()), pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(rare))],
+                [batch.column("key"), batch.column("doc"), pa.array(n), pa.array(sets.view(np.int64)), pa.array(sketches(row, h, n), pa.binary()), pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(rare))],
                 ["key", "doc", "n", "set", "sketch", "rare"],
             )
 
@@ -132,8 +180,9 @@ def summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, group: str) -> DataFrame:
-    """Add ``part``: groups of more than ``BLOCK`` rows are cut in blocks, and each pair of blocks is a part."""
-    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    """Add ``part``: large groups are cut in blocks, and each pair of blocks is a part."""
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_SHINGLES)
+    sizes = rows.groupBy(group).agg(F.ceil(blocks).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     parts = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
     return rows.join(sizes, group).withColumn("part", F.explode(parts)).drop("blocks")
@@ -167,28 +216,17 @@ def linked_by(rows: DataFrame, group: str, link: Callable[[pa.RecordBatch, np.nd
     return dealt.mapInArrow(run, "a bigint, b bigint")
 
 
-def _bits(sketches: list[bytes] | np.ndarray) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches), np.uint64).reshape(-1, SKETCH_BITS // 64)
-
-
-def _near(n: np.ndarray, bits: np.ndarray, i: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Which of ``others`` may be linked to ``i``: sizes and sketches prove that the rest are not."""
-    others = others[(100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i]))]
-    differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-    return others[(100 + percent) * differ <= (100 - percent) * (n[others] + n[i])]
-
-
 def candidates(regions: DataFrame, percent: int) -> DataFrame:
     """Links that connect, in each region, all documents whose sketches don't rule a link out."""
 
     def link(batch: pa.RecordBatch, borders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        n, bits = batch.column("n").to_numpy(), _bits(batch.column("sketch").to_pylist())
+        known = Sketches(batch.column("sketch").to_pylist(), batch.column("n").to_numpy())
         for start, end in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
             left = np.arange(start, end)
             while len(left) > 1:
                 root, left, reached = left[0], left[1:], [left[0]]
                 while reached and len(left):
-                    near = _near(n, bits, reached.pop(), left, percent)
+                    near = np.sort(known.near(int(reached.pop()), left, percent)[0])
                     if len(near):
                         yield np.full(len(near), root), near
                         reached += near.tolist()
@@ -208,28 +246,31 @@ def exact_links(members: DataFrame, size: int, percent: int) -> DataFrame:
             row, h = shingles(batch.column("text").slice(start, end - start), size)
             n = np.bincount(row, minlength=end - start)
             sets = np.split(h, np.cumsum(n)[:-1])
-            bits = _bits(sketches(row, h, end - start))
+            known = Sketches(sketches(row, h, n), n)
 
             def distance(i: int, j: int) -> float:
+                """0 if linked."""
                 common = np.isin(sets[i], sets[j], assume_unique=True).sum()
-                return 0.0 if 100 * common >= percent * (n[i] + n[j] - common) else max(reach, 1 - common / (n[i] + n[j] - common))
+                union = n[i] + n[j] - common
+                return 0.0 if 100 * common >= percent * union else 1 - common / union
 
-            # The pivot is the document of which most others may be near: that with the median size is a fair guess.
+            # Most others are near a document of middling size, if near any.
             pivot = int(np.argsort(n)[len(n) // 2])
-            near = _near(n, bits, pivot, np.arange(len(n)), percent)
-            low = 2 * np.bitwise_count(bits ^ bits[pivot]).sum(axis=1, dtype=np.int64)
-            low = low / np.maximum(n + n[pivot] + low / 2, 1)
+            near, _ = known.near(pivot, np.arange(len(n)), percent)
             group = np.arange(len(n))
             for j in near.tolist():
                 if distance(pivot, j) == 0.0:
                     group[j] = pivot
-            linked = np.flatnonzero(group == pivot)
-            if len(linked) > 1:
-                yield np.full(len(linked) - 1, pivot + start), linked[linked != pivot] + start
-            for i in np.flatnonzero(group != pivot).tolist():
-                # Linked documents are within reach of the pivot, so they can't be near one beyond twice that.
-                others = np.flatnonzero((group != group[i]) & ~((group == group[pivot]) & (low[i] > 2 * reach) & np.isin(np.arange(len(n)), linked)))
-                others = _near(n, bits, i, others, percent)
+            linked = group == pivot
+            if linked.sum() > 1:
+                yield np.full(linked.sum() - 1, pivot + start), np.flatnonzero(linked & (np.arange(len(n)) != pivot)) + start
+            for i in np.flatnonzero(~linked).tolist():
+                # What is linked to the pivot can't be near a document more than twice as far from it.
+                apart = group != group[i]
+                if distance(pivot, i) > 2 * reach:
+                    apart &= ~linked
+                others, bits = known.near(i, np.flatnonzero(apart), percent)
+                others = others[np.argsort(bits, kind="stable")]
                 while len(others):
                     j, others = int(others[0]), others[1:]
                     if distance(i, j) == 0.0:
@@ -248,8 +289,8 @@ def links(summary: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     classes = summary.groupBy("set").agg(F.min("key").alias("key"))
     known = summary.join(classes, ["set", "key"]).dropDuplicates(["set"]).select("set", "key", "n", "sketch")
     near = components(candidates(regions.join(known.drop("key"), "set"), percent)).withColumnRenamed("node", "set")
-    members = near.join(known.select("set", "key"), "set").join(docs.select("key", "text"), "key").dropDuplicates(["set"])
-    return exact_links(members.select("root", "set", "text"), size, percent)
+    members = near.join(known.select("set", "key", "n"), "set").join(docs.select("key", "text"), "key").dropDuplicates(["set"])
+    return exact_links(members.select("root", "set", "n", "text"), size, percent)
 
 
 def groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
