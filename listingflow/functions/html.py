@@ -183,6 +183,54 @@ def item_page_fields(batches: Iterator, passthrough: list[str]) -> Iterator:
         yield out
 
 
+class _CardReader(HTMLParser):
+    """Listing cards of an index page: links to listings with a price inside."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.cards: list[dict] = []
+        self._card: dict | None = None
+        self._open: list[str | None] = []  # for each open div of the card, the field whose text it holds
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        given = dict(reversed(attrs))
+        if tag == "a":
+            self._finish()
+            href = given.get("href") or ""
+            if href.startswith("/en/item/"):
+                self._card = {"href": href}
+        elif tag == "div" and self._card is not None:
+            classes = (given.get("class") or "").split()
+            field = next((f for c, f in (("p", "price"), ("l", "title")) if c in classes and f not in self._card), None)
+            if field:
+                self._card[field] = ""
+            self._open.append(field)
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self._finish()
+        elif tag == "div" and self._open:
+            self._open.pop()
+
+    def handle_data(self, data: str) -> None:
+        for field in filter(None, self._open):
+            self._card[field] += data
+
+    def _finish(self) -> None:
+        if self._card is not None and "price" in self._card:
+            self.cards.append(self._card)
+        self._card, self._open = None, []
+
+
+def read_index_cards(html: str | None) -> list[dict]:
+    """Cards of an index page in order: pos from 1, href, price and title (None without one)."""
+    reader = _CardReader()
+    reader.feed(html or "")
+    reader.close()
+    reader._finish()
+    return [{**card, "pos": k} for k, card in enumerate(reader.cards, 1)]
+
+
 class _DimensionReader(HTMLParser):
     """Category sections (div.s: heading text + links) and region entries (div.i with data-name)."""
 

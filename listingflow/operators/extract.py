@@ -4,7 +4,9 @@ A reader is a plain Python function ``html -> list of dicts`` (one dict per
 output row).  ``apply_reader`` runs it inside Arrow batches with
 ``mapInPandas``, carrying chosen columns of the page row along, so a new site
 section needs a reader and an output schema, not a new job.  Readers are
-registered by name in ``READERS`` for jobs that pick one by configuration.
+registered by name in ``READERS`` for jobs that pick one by configuration; a
+name that isn't there is refused.  With ``set_aside`` a page on which the reader
+fails gives one row with the ``error`` and no fields, and the other pages go on.
 """
 
 from __future__ import annotations
@@ -35,29 +37,40 @@ def _item_fields(html: str | None) -> list[dict]:
 # Readers by name.
 READERS: dict[str, Reader] = {
     "item_page": _item_fields,
+    "index_cards": _html.read_index_cards,
 }
 
 
-def _run(batches: Iterator, reader: Reader, keep: list[str], fields: list[str]) -> Iterator:
+def _run(batches: Iterator, reader: Reader, keep: list[str], fields: list[str], set_aside: bool) -> Iterator:
     import pandas as pd
 
     for pdf in batches:
         rows = []
         for rec in pdf[keep + ["html"]].itertuples(index=False):
             base = dict(zip(keep, rec[:-1]))
-            for out in reader(rec[-1]) or []:
-                rows.append({**base, **{f: out.get(f) for f in fields}})
-        yield pd.DataFrame(rows, columns=keep + fields)
-
-
-def apply_reader(pages: DataFrame, reader: Reader | str, schema: T.StructType, keep: list[str]) -> DataFrame:
+            try:
+                found = [{**base, **{f: out.get(f) for f in fields}} for out in reader(rec[-1]) or []]
+            except Exception as failure:
+                if not set_aside:
+                    raise
+                found = [{**base, "error": f"{type(failure).__name__}: {failure}"}]
+            rows += found
+        yield pd.DataFrame(rows, columns=keep + fields + ["error"] * set_aside, dtype=object)
+
+
+def apply_reader(pages: DataFrame, reader: Reader | str, schema: T.StructType, keep: list[str],
+                 set_aside: bool = False) -> DataFrame:
     """Rows produced by ``reader`` for every page, with the ``keep`` columns of the page.
 
     ``schema`` describes the reader's fields; the result schema is the kept
-    columns followed by those fields.
+    columns followed by those fields and, with ``set_aside``, ``error``: null where
+    the page was read.
     """
+    if isinstance(reader, str) and reader not in READERS:
+        raise ValueError(f"no page reader named {reader!r}; there are {', '.join(sorted(READERS))}")
     fn = READERS[reader] if isinstance(reader, str) else reader
     kept = [f for f in pages.schema.fields if f.name in keep]
-    out_schema = T.StructType([*kept, *schema.fields])
-    body = functools.partial(_run, reader=fn, keep=[f.name for f in kept], fields=schema.names)
+    out_schema = T.StructType([*kept, *schema.fields, *[T.StructField("error", T.StringType())] * set_aside])
+    body = functools.partial(_run, reader=fn, keep=[f.name for f in kept], fields=schema.names,
+                             set_aside=set_aside)
     return spread(pages.select(*keep, "html")).mapInPandas(body, out_schema)

@@ -12,14 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from listingflow import constants as K
+from listingflow.functions import urls as U
 from listingflow.functions.timeutil import utc_day
 from listingflow.operators import frontier as FR
 from listingflow.operators import links as L
+from listingflow.operators.extract import apply_reader
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.sources import SCHEMAS, fetched, table_path
 from listingflow.sources.snapshots import SnapshotStore
-from listingflow.sources.workspace import run_dir, staged
+from listingflow.sources.workspace import run_dir, staged, write_once
 
 
 def intake_filter(spark: SparkSession, data_dir: str, table: str = "index_pages") -> DataFrame:
@@ -86,6 +90,21 @@ def link_harvest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.unionByName(found).agg(*[F.max(c).alias(c) for c in ["pages", "links", "inserted", "updated"]])
 
 
+def index_cards(spark: SparkSession, data_dir: str, reader: str = "index_cards") -> DataFrame:
+    """Price and title of every listing card on the index pages, to watch prices without fetching listings.
+
+    The page reader is chosen by name.  Pages on which it fails go to a table of
+    their own with the error.
+    """
+    fields = T.StructType().add("pos", T.IntegerType())
+    for name in ("href", "price", "title"):
+        fields = fields.add(name, T.StringType())
+    read = staged(apply_reader(fetched(Tables(spark, data_dir).index_pages), reader, fields, ["fetch_id"], True), "index-cards")
+    write_once(read.filter(F.col("error").isNotNull()).select("fetch_id", "error"), f"{run_dir(spark, 'index-cards')}/failed")
+    link = F.substring("href", len(K.ITEM_BASE_PATH) + 1, 1 << 30)
+    return read.filter(F.col("error").isNull()).select("fetch_id", "pos", U.resolve_item_link(link).alias("url"), "price", "title")
+
+
 def top_linked_listings(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` URLs linked from the most fetched index pages; share of all fetched pages."""
     t = Tables(spark, data_dir)

@@ -12,6 +12,7 @@ from listingflow.operators import clean as C
 from listingflow.operators import frontier as FR
 from listingflow.operators.sizing import spread
 from listingflow.operators.stats import exact_lower_median
+from listingflow.plans.cleaning import first_per_id
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.sources.workspace import ensure_checkpoint_dir
 
@@ -147,6 +148,32 @@ def price_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A year of typical monthly rent against the typical sale price, both per square metre.
+
+    Per kind of property, region and currency that has both; typical is the
+    exact lower median over cleaned records, one per content id.
+    """
+    raw = _raw(spark, data_dir).filter(F.col("cat_name").rlike("_for_(rent|sale)$"))
+    once = first_per_id(C.with_gate(raw).filter(F.col("item_id").isNotNull()), ["cat_name", "item_id"])
+    price, duration, price_ok = C.price_columns(F.coalesce(F.col("rental"), F.lit(False)))
+    typed, typed_ok = C.typed_attributes(staged=True)
+    records = C.with_raw_values(once).select(
+        F.regexp_replace("cat_name", "_for_(rent|sale)$", "").alias("kind"), "reg_id", "currency",
+        F.col("cat_name").endswith("_for_rent").alias("rent"), price.alias("amount"), duration.alias("duration"),
+        *typed, (price_ok & typed_ok).alias("ok"),
+    )
+    wanted = F.when(F.col("rent"), F.col("duration").eqNullSafe(F.lit("monthly"))).otherwise(F.col("duration").isNull())
+    used = records.filter(F.col("ok") & wanted & (F.col("amount") != 0) & (F.col("floor_area") != 0))
+    values = used.select("kind", "reg_id", "currency", "rent", (F.col("amount") / F.col("floor_area")).alias("sqm"))
+    typical = exact_lower_median(values, ["kind", "reg_id", "currency", "rent"], "sqm", "m")
+    both = typical.groupBy("kind", "reg_id", "currency").agg(
+        F.max(F.when(F.col("rent"), F.col("n"))).alias("rents"), F.max(F.when(~F.col("rent"), F.col("n"))).alias("sales"),
+        F.max(F.when(F.col("rent"), F.col("m"))).alias("rent_sqm"), F.max(F.when(~F.col("rent"), F.col("m"))).alias("sale_sqm"),
+    ).filter(F.col("rents").isNotNull() & F.col("sales").isNotNull())
+    return both.withColumn("gross_yield", 12 * F.col("rent_sqm") / F.col("sale_sqm"))
+
+
 def region_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, region, currency and UTC month of posting: the exact lower
     median price per square metre of sale listings, for trend reports.

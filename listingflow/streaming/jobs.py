@@ -243,3 +243,35 @@ def item_load_stream(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
                                          "address string, date_posted timestamp")
     items = loaded_items(spark, f"{root}/items")
     return items.select("cat_name", "id", "fetch_id", "price", "address", "date_posted")
+
+
+# --- streaming catalogue --------------------------------------------------------------
+
+
+def current_listings_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                            max_files: int = MAX_FILES) -> DataFrame:
+    """Each listing's newest content and whether it has gone, kept up to date while pages stream in.
+
+    A batch leaves one row per URL: its newest accepted page and its latest 404.
+    Both are maxima, so neither the order nor the split of the pages matters, and a
+    batch replayed after a stop finds its rows already written.
+    """
+    root = root or run_dir(spark, "current_listings_stream")
+    content = ["fetched_at", "fetch_id", "cat_name", "reg_id", "price", "currency", "address", "date_posted"]
+    out = f"{root}/updates"
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("url").agg(F.max("page").alias("page"), F.max("gone_at").alias("gone_at"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        accepted = I.with_outcome(I.parse_item_pages(batch), DEFAULT_AS_OF).filter(F.col("reason").isNull())
+        pages = accepted.select("url", F.struct(*content).alias("page"))
+        gone = batch.filter(F.col("status") == 404).select("url", F.col("fetched_at").alias("gone_at"))
+        write_once(newest(pages.unionByName(gone, allowMissingColumns=True)), f"{out}/{batch_id}")
+
+    q = (read_stream(spark, data_dir, "item_pages", max_files).writeStream.foreachBatch(sink)
+         .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
+    _drain(q)
+    rows = newest(spark.read.option("recursiveFileLookup", True).parquet(out)).filter(F.col("page").isNotNull())
+    gone = F.coalesce(F.col("gone_at") > F.col("page.fetched_at"), F.lit(False))
+    return rows.select("url", "page.fetch_id", *[f"page.{c}" for c in content if c != "fetch_id"], gone.alias("gone"))
