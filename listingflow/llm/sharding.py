@@ -79,16 +79,19 @@ def kd_shards(rows: DataFrame, dims: list[str], shards: int = SHARDS) -> DataFra
         group = {n: k for n, (k, _, size) in at.items() if size <= goal[n]}
         moved = {n: goal[n] - at[n][2] for n in group}
         lower = cuts(keyed.where(~_any(group)), moved) if moved else {}
+        # A larger group is divided by a hash of its rows.
+        large = {n: k for n, (k, _, _) in at.items() if n not in group}
+        inner = keyed.where(_any(large)).withColumn("key", _row_key())
+        within = cuts(inner, {n: goal[n] - at[n][1] for n in large}) if large else {}
         left = F.lit(False)
         split = []
-        for n, (k, before, size) in at.items():
+        for n, (k, _, _) in at.items():
             if n in group:
                 cut, below, inner = lower.get(n, (0, 0.0, 0.0))
                 upper = cut + 1 if moved[n] - below > inner / 2 else cut
                 side = (F.col("key") < upper) | (F.col("key") == k)
             else:
-                share = min(1.0, max(0.0, (goal[n] - before) / size)) if size else 0.0
-                side = (F.col("key") < k) | ((F.col("key") == k) & (F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << 20)) < int(share * (1 << 20))))
+                side = (F.col("key") < k) | ((F.col("key") == k) & (_row_key() < within.get(n, (0, 0.0, 0.0))[0]))
             left = left | ((F.col("node") == n) & side)
             split.append(n)
         node = F.col("node")
@@ -105,6 +108,10 @@ def kd_shards(rows: DataFrame, dims: list[str], shards: int = SHARDS) -> DataFra
     return tree.join(F.broadcast(names), "node").drop("node")
 
 
+def _row_key() -> Column:
+    return F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << _KEY_BITS))
+
+
 def _any(keys: dict[int, int]) -> Column:
     hit = F.lit(False)
     for n, k in keys.items():
