@@ -87,8 +87,8 @@ def search(words: Words, test: TestSuffixes, hit: np.ndarray) -> tuple[dict[int,
     tokens = np.where(test.vocabulary[known] == words.hash, known + 1, 0).astype(">u4") if len(test.vocabulary) else np.zeros(len(words.row), ">u4")
     n = len(tokens)
     row_end = np.cumsum(words.counts)
-    stops = np.unique(np.concatenate([np.flatnonzero(tokens == 0), row_end]))
-    run_end = stops[np.searchsorted(stops, np.arange(n))] if n else stops[:0]
+    stops = np.append(np.flatnonzero(tokens == 0), n)
+    run_end = np.minimum(stops[np.searchsorted(stops, np.arange(n))], row_end[words.row])
     candidates = np.flatnonzero((tokens > 0) & (run_end - np.arange(n) >= test.need[tokens.astype(np.int64)]))
     keys = suffix_keys(tokens, candidates, run_end[candidates], test.window)
     order = np.argsort(keys, kind="stable")

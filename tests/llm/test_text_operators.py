@@ -160,7 +160,7 @@ def test_field_adds_what_patterns_miss(spark):
 
 
 PAGE = """<html><head><title>t</title><style>p{{}}</style></head><body><nav><a href=/>Home</a></nav>
-<div class="cookie-notice">We use cookies</div><{tag}><h1>Title {n}</h1><p>One &amp; <b>two\n three<br>four<p>Same line
+<div class="cookie-notice">We use cookies</div><{tag}><h1>Title {n}</h1><p>One {n} &amp; <b>two\n three<br>four<p>Same line
 </{tag}><div id=comments><p>Nice {n}</p></div><form>Mail<input></form><aside>More</aside><footer>End</footer></body>"""
 
 
@@ -172,6 +172,5 @@ def test_main_text_of_pages_of_one_template(spark, tag):
     got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     texts = {r.page.page_id: r.text for r in got if r.page.page_id < 9}
     assert len(got) == len(rows)
-    want = "Title {n}\nOne & two three four\nSame line" if tag == "article" else "Title {n}\nOne & two three four"
-    assert all(texts[n].startswith(want.format(n=n)) and "Nice" not in texts[n] and "cookies" not in texts[n] for n in range(6))
+    assert [texts[n] for n in range(6)] == [f"Title {n}\nOne {n} & two three four\nSame line" for n in range(6)]
     assert texts[7] == texts[8] == ""
