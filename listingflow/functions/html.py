@@ -241,6 +241,7 @@ class _DimensionReader(HTMLParser):
         self.regions: list[tuple[str, str | None]] = []
         self.open_links: list[tuple[int, list, list[str]]] = []  # (depth, link record, parts)
         self.first_node: dict | None = None  # section waiting for its first node
+        self.enclosing: list[tuple[int, dict]] = []  # open sections with their depth
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self._element(tag, dict(attrs), void=tag in _VOID)
@@ -255,10 +256,11 @@ class _DimensionReader(HTMLParser):
         frame = _Frame(tag, attrs)
         if tag == "div" and "i" in frame.classes and "data-name" in attrs:
             self.regions.append((attrs.get("data-name"), attrs.get("data-value")))
-        section = next((f for f in reversed(self.stack) if f.tag == "div" and "s" in f.classes), None)
-        if tag == "a" and section is not None:
+        if tag == "a" and self.enclosing:
+            # A link counts under every section around it.
             record = [None, attrs.get("href")]
-            self.sections[-1]["links"].append(record)
+            for _, section in self.enclosing:
+                section["links"].append(record)
             if not void:
                 self.open_links.append((len(self.stack) + 1, record, []))
         if void:
@@ -267,6 +269,7 @@ class _DimensionReader(HTMLParser):
         if tag == "div" and "s" in frame.classes:
             self.sections.append({"heading": None, "links": []})
             self.first_node = self.sections[-1]
+            self.enclosing.append((len(self.stack), self.first_node))
 
     def handle_endtag(self, tag: str) -> None:
         self.first_node = None
@@ -280,6 +283,7 @@ class _DimensionReader(HTMLParser):
                         keep.append((d, record, parts))
                 self.open_links = keep
                 del self.stack[depth:]
+                self.enclosing = [s for s in self.enclosing if s[0] <= depth]
                 return
 
     def handle_data(self, data: str) -> None:

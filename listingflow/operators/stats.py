@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingflow.sources.workspace import staged
+
 _ACCURACY = 10_000
 # Half-width of the band in quantile units.  percentile_approx misses a rank
 # by at most n / _ACCURACY, so five times that keeps the true middle inside
@@ -42,7 +44,8 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str, out: str = "m
     Rows whose ``value`` is null are ignored.  Null keys form their own group.
     ``keys`` must not be empty.
     """
-    vals = df.select(*keys, F.col(value).alias("__v")).filter(F.col("__v").isNotNull())
+    # Read three times, so written first.
+    vals = staged(df.select(*keys, F.col(value).alias("__v")).filter(F.col("__v").isNotNull()), "median-values")
     band = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", [max(0.0, 0.5 - _HALF_BAND), min(1.0, 0.5 + _HALF_BAND)], _ACCURACY).alias("__b"),
@@ -80,4 +83,8 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str, out: str = "m
     picked = ranked.filter(
         F.col("__v").isNotNull() & (F.col("__cum") >= target) & (F.col("__cum") - F.col("__c") < target)
     )
-    return picked.select(*keys, F.col("__n").alias("n"), F.col("__v").alias(out))
+    # A group whose middle were outside its bracket must not go missing.
+    middle = picked.select(*_prefixed(keys, "__m_"), F.col("__v").alias("__m"))
+    groups = band.select(*[F.col(f"__g_{k}").alias(k) for k in keys], F.col("__n").alias("n"))
+    found = F.coalesce("__m", F.raise_error(F.lit("the middle of a group is outside its quantile band")))
+    return groups.join(middle, _null_safe_on(keys, "__m_"), "left").select(*keys, "n", found.alias(out))

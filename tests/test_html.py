@@ -63,3 +63,11 @@ def test_dimension_page_sections_and_regions():
     assert sections[0]["links"] == [[" Flats ", "/c/1"], ["Rooms", "/c/2"]]
     assert sections[1]["heading"] is None
     assert regions == [("All", "0"), ("A&B", "5")]
+
+
+def test_links_of_nested_sections_count_under_each():
+    page = '<div class="s">Out<a href="/1">A</a><div class="s">In<a href="/2">B</a></div><a href="/3">C</a></div><a href="/4">D</a>'
+    sections, _ = read_dimension_page(page)
+    assert [(s["heading"], [tuple(x) for x in s["links"]]) for s in sections] == [
+        ("Out", [("A", "/1"), ("B", "/2"), ("C", "/3")]), ("In", [("B", "/2")]),
+    ]
