@@ -28,6 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ BLOCK = 4096
 BLOCK_SHINGLES = 1 << 19
 COUNT_BITS = 20
 LEAST_LEVEL = 10
-_CHUNK = 1 << 14
+_CHUNK = 1 << 16
+_SALTS = 16
 
 _TABLE = byte_table(SPACES, lower=True)
 _ROW = np.uint64(0xD6E8FEB86659FD93)
@@ -138,7 +140,9 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
             h = shingles(batch.column("text"), size)[1]
             total += np.bincount((h >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
         parts = total.reshape(-1, _CHUNK)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts)), pa.int32()), pa.array([p.astype(np.int64).tobytes() for p in parts])], ["part", "n"])
+        # Salted, so that the counts of many tasks meet in steps.
+        salt = np.full(len(parts), TaskContext.get().partitionId() % _SALTS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts)), pa.int32()), pa.array(salt, pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "salt", "n"])
 
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, part = np.zeros(_CHUNK, np.int64), None
@@ -148,9 +152,10 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
                 total += np.frombuffer(n.as_py(), np.int64)
         yield pa.RecordBatch.from_arrays([part, pa.array([total.tobytes()])], ["part", "n"])
 
-    partial = docs.select("text").mapInArrow(count, "part int, n binary")
+    partial = docs.select("text").mapInArrow(count, "part int, salt int, n binary")
+    salted = partial.groupBy("part", "salt").applyInArrow(add, "part int, n binary")
     counts = np.zeros((1 << COUNT_BITS) // _CHUNK * _CHUNK, np.int64).reshape(-1, _CHUNK)
-    for r in partial.groupBy("part").applyInArrow(add, "part int, n binary").collect():
+    for r in salted.groupBy("part").applyInArrow(add, "part int, n binary").collect():
         counts[r.part] = np.frombuffer(r.n, np.int64)
     return counts.ravel()
 
