@@ -12,7 +12,7 @@ and characters beyond ASCII.  Null and empty texts have no words and no hits;
 items without words match nothing; items given twice under one id count once.
 
 The benchmark is the query set: it is read in blocks of ``BENCHMARK_BYTES``,
-each broadcast and searched in turn, so its size is not limited.
+each sent to all executors and searched in turn, so its size is not limited.
 """
 
 from __future__ import annotations
@@ -142,14 +142,13 @@ def contamination(text: Column, items: DataFrame, item_id: str = "item_id", item
     longest verbatim match, and ``longest_at``, the word it begins at (null
     without a match); ``hit``, one bit per word.
     """
-    spark = items.sparkSession
     found = F.lit(None).cast(_MATCH)
     for ids, texts in benchmark_blocks(items, item_id, item_text):
-        found = _searched(spark.sparkContext.broadcast(TestSuffixes(ids, texts, window)))(text, found)
+        found = _searched(TestSuffixes(ids, texts, window))(text, found)
     return found
 
 
-def _searched(test):
+def _searched(test: TestSuffixes):
     @F.arrow_udf(_MATCH)
     def run(texts: pa.Array, before: pa.Array) -> pa.Array:
         _, offsets = text_bytes(texts)
@@ -164,7 +163,7 @@ def _searched(test):
                 if old and old["n_hit"]:
                     n = int(words.counts[row])
                     hit[ends[row] - n : ends[row]] = np.unpackbits(np.frombuffer(old["hit"], np.uint8), count=n)
-            items, longest = search(words, test.value, hit)
+            items, longest = search(words, test, hit)
             for row, old in enumerate(earlier):
                 n = int(words.counts[row])
                 mine = hit[ends[row] - n : ends[row]]
