@@ -299,7 +299,11 @@ def links(summary: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
 
 
 def groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs`` its ``key``, ``doc``, set size ``n`` and ``component``, the smallest id its links reach."""
+    """Per row of ``docs`` its ``key``, ``doc``, set size ``n``, ``component`` and ``root``.
+
+    ``component`` is the smallest id that its links reach.  Ids may be null or
+    repeated; ``root`` tells groups apart all the same (null without words).
+    """
     rows = docs.select(row_key(docs[doc_id], docs[text]).alias("key"), docs[doc_id].cast("long").alias("doc"), docs[text].alias("text"))
     summary = summaries(rows, size, percent)
     full = summary.where("n > 0")
@@ -307,9 +311,9 @@ def groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, doc_id:
     classes = full.groupBy("set").agg(F.min("doc").alias("doc")).join(roots.withColumnRenamed("node", "set"), "set", "left")
     classes = classes.select("set", "doc", F.coalesce("root", "set").alias("root"))
     first = classes.groupBy("root").agg(F.min("doc").alias("component"))
-    named = classes.join(first, "root").select("set", "component")
-    done = full.select("key", "doc", "n", "set").join(named, "set").select("key", "doc", "n", "component")
-    return done.unionByName(summary.where("n = 0").select("key", "doc", "n", F.col("doc").alias("component")))
+    named = classes.join(first, "root").select("set", "component", "root")
+    done = full.select("key", "doc", "n", "set").join(named, "set").select("key", "doc", "n", "component", "root")
+    return done.unionByName(summary.where("n = 0").select("key", "doc", "n", F.col("doc").alias("component"), F.lit(None).cast("long").alias("root")))
 
 
 def row_key(doc_id: Column, text: Column) -> Column:
@@ -318,12 +322,15 @@ def row_key(doc_id: Column, text: Column) -> Column:
 
 
 def keep_one(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one row of each group of near copies, that of the smallest id; columns unchanged."""
-    found = staged(groups(docs, size, percent), "near-dedup")
-    full = found.where("n > 0").groupBy("component").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "key")).alias("k"))
-    chosen = full.select(F.col("k.key").alias("key")).unionByName(found.where("n = 0").select("key")).distinct()
-    rows = docs.select(row_key(docs["doc_id"], docs["text"]).alias("key"), F.struct("*").alias("row"))
-    return rows.join(chosen, "key").dropDuplicates(["key"]).select("row.*")
+    """``docs`` with one row of each group of near copies, that of the smallest id; columns unchanged.
+
+    Rows without words are in no group, and all stay.
+    """
+    found = groups(docs, size, percent).where("n > 0")
+    chosen = staged(found.groupBy("root").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "key")).alias("k")).select("k.key"), "near-dedup")
+    worded = F.coalesce(docs["text"].rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.where(worded).select(row_key(docs["doc_id"], docs["text"]).alias("key"), F.struct("*").alias("row"))
+    return rows.join(chosen, "key").dropDuplicates(["key"]).select("row.*").unionByName(docs.where(~worded))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

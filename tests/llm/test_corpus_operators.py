@@ -75,6 +75,15 @@ def test_near_copies_of_nothing(spark):
     assert [r.component for r in alone] == [None, None]
 
 
+def test_one_of_each_group_where_ids_are_null_or_repeated(spark):
+    a, b, c, d, e = (" ".join(f"{x}{k}" for k in range(20)) for x in "abcde")
+    rows = [(None, a, "s"), (None, b, "s"), (None, b, "s"), (7, c, "s"), (7, d, "s"), (8, d, "s"), (None, e, "s"), (3, e, "s")]
+    empty = [(None, None, "s"), (None, "", "s"), (None, "", "t"), (4, " ", "s")]
+    got = near_dedup.keep_one(frame(spark, rows + empty)).collect()
+    want = [(None, a, "s"), (None, b, "s"), (7, c, "s"), (7, d, "s"), (3, e, "s"), *empty]
+    assert sorted(map(repr, ((r.doc_id, r.text, r.source) for r in got))) == sorted(map(repr, want))
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     rng = random.Random(1)
     names = rng.sample(range(10_000), 200)
