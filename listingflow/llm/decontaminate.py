@@ -53,6 +53,10 @@ class TestSuffixes:
         self.keys, which = np.unique(keys, return_inverse=True)
         self.length = np.zeros(len(self.keys), np.int64)
         self.length[which] = length
+        # The last suffix that begins with a window: whatever follows its own words.
+        last = self.keys.view(">u4").reshape(-1, window).copy()
+        last[np.arange(window) >= self.length[:, None]] = 0xFFFFFFFF
+        self.last = last.view(self.keys.dtype).ravel()
         pairs = np.unique(np.stack([which, words.row[start]], axis=1), axis=0) if len(start) else np.zeros((0, 2), int)
         self.item_of = np.array(ids, object)[pairs[:, 1]] if len(pairs) else np.zeros(0, object)
         self.first = np.searchsorted(pairs[:, 0], np.arange(len(self.keys) + 1))
@@ -94,8 +98,7 @@ def search(words: Words, test: TestSuffixes, hit: np.ndarray) -> tuple[dict[int,
     order = np.argsort(keys, kind="stable")
     suffixes, keys = candidates[order], keys[order]
     low = np.searchsorted(keys, test.keys, "left")
-    beyond = np.char.ljust(test.keys, 4 * test.window, b"\xff") if len(test.keys) else test.keys
-    high = np.searchsorted(keys, np.where(test.length < test.window, beyond, test.keys), "right")
+    high = np.searchsorted(keys, test.last, "right")
 
     items: dict[int, set[str]] = {}
     border = np.zeros(n + 1, np.int64)

@@ -96,6 +96,13 @@ def test_decontamination_against_brute_force(spark, monkeypatch):
     assert decontaminate.decontaminate(docs.limit(0), bench).count() == 0
 
 
+def test_short_items_match_only_their_own_last_word(spark):
+    texts = [f"alpha beta w{k}" for k in range(600)]
+    rows = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "item_id string, text string")
+    found = rows.select("item_id", decontaminate.contamination(F.concat(F.lit("so "), "text", F.lit(" w1 w2")), rows).alias("m")).collect()
+    assert all(r.m["items"] == [r.item_id] for r in found)
+
+
 def test_language_on_held_out_documents(spark):
     docs = table(spark, corpus("sf0.01"), "documents").select("doc_id", "lang", F.length("text").alias("size"))
     found = language.document_language(spark, corpus("sf0.01")).join(docs, "doc_id").where("held_out and size > 20").collect()
