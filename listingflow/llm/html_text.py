@@ -177,11 +177,10 @@ def main_text(html: str, template: dict[str, str]) -> str:
     """The text in the article slots of a page."""
     kept: dict[str, list[str]] = {"article": [], "other": [], "drop": []}
     for b in blocks(html):
-        path = b.path
-        while path and path not in template:
+        kind, path = _kind(b.path), b.path
+        while kind == "other" and path and path not in template:
             path = path.rpartition("/")[0]
-        kind = _kind(b.path)
-        kept[kind if kind == "drop" or not path else template[path]].append(b.text)
+        kept[kind if kind == "drop" or not path else template.get(path, kind)].append(b.text)
     return "\n".join(kept["article"] or kept["other"])
 
 

@@ -181,3 +181,14 @@ def test_main_text_of_pages_of_one_template(spark, tag):
     assert len(got) == len(rows)
     assert [texts[n] for n in range(6)] == [f"Title {n}\nOne {n} & two three four\nSame line" for n in range(6)]
     assert texts[7] == texts[8] == ""
+
+
+def main_texts(spark, bodies: list[str]) -> list[str]:
+    """Main texts of invented pages of one host."""
+    rows = spark.createDataFrame([(k, "https://a.example/x", f"<html><body>{b}</body></html>") for k, b in enumerate(bodies)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract(rows).orderBy("page.page_id").collect()]
+
+
+def test_rare_elements_of_articles_are_kept(spark):
+    bodies = [f"<a href=#x>Skip to content</a><article><p>Story {n}</p>{'<pre>code</pre>' if n == 7 else ''}</article>" for n in range(30)]
+    assert main_texts(spark, bodies)[7] == "Story 7\ncode"
