@@ -1,28 +1,31 @@
 """Main text of web pages by deducing the template of each host.
 
-Pages of one host come from one template.  Its tokens, block elements named by
-their path (``body/article/p``), are counted on every page of the host.  Tokens
-with the same vector of counts over the pages form an equivalence class.  The
-classes that stand on enough pages, nested by their paths, are the template;
-what stands between its tokens are slots, and a page's text is what its article
-slots hold.
-
-A slot is dropped when an element around it is a menu, header, footer, sidebar,
-form, notice, advert or comment section by tag or class name.  If the template
-has ``article`` or ``main`` elements, only slots inside them are articles;
-otherwise all slots left are, but for those with the same text on every page of
-the host and those that are mostly links.
+Pages of one host come from one template.  Its elements, named by their path
+(``body/article/p``), are compared over the different pages of the host; pages
+with the same main text are copies and count once.  Template text is
+
+* outside articles, what stands in an element whose whole text is the same on
+  nearly every page, unless the pages differ in next to nothing,
+* outside articles, elements that are mostly links,
+* elements named like an advert, menu, comment section and so on, if they repeat
+  or are mostly links, or if they stand beside the article on most pages.  A name
+  alone proves nothing, nor does that of an element that holds most of the text.
+
+Menus, footers, forms and the like are left out by their tags.  A page's text is
+the rest of its ``article`` and ``main`` elements, or all the rest if these have none.
+A repeated line among others of the same kind of element stays.
 
 References are decoded, white space in a block becomes one space, and blocks
 are joined by newlines.  Null or empty html has an empty text, and unclosed
-elements end with the element around them.  A host with one page has a template
-of one page.  Pages without a host, or without a url, share one template.
+elements end with the element around them.  Pages without a host, or without a
+url, share one template.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -33,8 +36,13 @@ from pyspark.sql import functions as F
 
 from listingflow.llm.tables import staged, table
 
-# A class of template tokens stands on this share of a host's pages at least.
+# Elements on a smaller share of a host's pages are not in its template.
 SUPPORT = 0.05
+# Text that repeats on this share of at least so many different pages is template text.
+REPEATED = 0.9
+LEAST_PAGES = 3
+# If less than this share of the text varies, the pages are copies of each other.
+VARIED = 0.05
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*+>?""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -46,9 +54,15 @@ _BLOCKS = frozenset(
 # An open element of the value ends where one of the key begins.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _DROP_TAGS = frozenset("nav footer aside form menu head button select dialog".split())
-_DROP_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|"
-    r"promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
+_NAMED = re.compile(
+    r"(?:^|[\s_+-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|"
+    r"promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_+-])",
+    re.I,
+)
+# Whole names of elements whose text changes from page to page, but is not the page's own.
+_BESIDE = re.compile(
+    r"(?:^|\+)(?:ads?|adverts?|advertisement|comments?|promo|promotion|related|replies|sidebar|sponsored)"
+    r"(?:[_-](?:area|articles|block|box|container|links|list|posts|section|stories|thread|wrapper))*(?:$|\+)",
     re.I,
 )
 _WHITE = re.compile(r"[ \t\n\r\f\v]+")
@@ -107,87 +121,110 @@ def blocks(html: str) -> Iterator[Block]:
 
 
 def _kind(path: str) -> str:
-    """``drop``, ``article`` or ``other``, by the names of the elements on a path."""
+    """``drop``, ``article`` or ``other``, by the tags on a path."""
     inside = False
     for element in path.split("/"):
         name, _, marks = element.partition(".")
-        if name in _DROP_TAGS or (name == "header" and not inside) or (marks and name not in ("html", "body") and _DROP_NAMES.search(marks.replace("+", " "))):
+        if name in _DROP_TAGS or (name == "header" and not inside) or (marks and name not in ("html", "body") and _NAMED.search(marks)):
             return "drop"
         inside = inside or name in ("article", "main")
     return "article" if inside else "other"
 
 
-def _tokens(html: Column) -> Column:
-    """Template tokens of a page: path, count, characters, linked characters and a hash of the text."""
-    kind = pa.list_(pa.struct([("path", pa.string()), ("n", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64()), ("text", pa.string())]))
+def _hash(texts: list[str]) -> int:
+    return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def _elements(html: Column) -> Column:
+    """Elements of a page: path, characters, linked characters, and hashes of the element's and of the page's main text.
+
+    The path of the page itself is empty.
+    """
+    kind = pa.list_(pa.struct([("path", pa.string()), ("chars", pa.int64()), ("linked", pa.int64()), ("text", pa.int64()), ("page", pa.int64())]))
 
-    @F.arrow_udf("array<struct<path: string, n: bigint, chars: bigint, linked: bigint, text: string>>")
+    @F.arrow_udf("array<struct<path: string, chars: bigint, linked: bigint, text: bigint, page: bigint>>")
     def run(pages: pa.Array) -> pa.Array:
         out = []
         for html in pages:
-            found: dict[str, list] = {}
+            found: dict[str, list[Block]] = {"": []}
             for b in blocks(html.as_py() or ""):
-                t = found.setdefault(b.path, [0, 0, 0, b.text[:200]])
-                t[0], t[1], t[2] = t[0] + 1, t[1] + len(b.text), t[2] + b.linked
-            out.append([{"path": p, "n": n, "chars": c, "linked": k, "text": t} for p, (n, c, k, t) in found.items()])
+                found.setdefault(b.path, []).append(b)
+            own: dict[str, list[str]] = {"article": [], "other": [], "drop": []}
+            for path, held in found.items():
+                beside = any(_BESIDE.search(e.partition(".")[2]) for e in path.split("/"))
+                own["drop" if beside else _kind(path)] += [b.text for b in held]
+            page = _hash(own["article"] or own["other"])
+            out.append([
+                {"path": p, "chars": sum(len(b.text) for b in held), "linked": sum(b.linked for b in held), "text": _hash([b.text for b in held]), "page": page}
+                for p, held in found.items()
+            ])
         return pa.array(out, kind)
 
     return run(html)
 
 
-def deduce_template(tokens: pd.DataFrame) -> dict[str, str]:
-    """Path -> kind for the template of one host.
+def deduce_template(elements: pd.DataFrame) -> dict[str, str]:
+    """Path -> ``text`` if the element's own text is template text, ``all`` if everything in it is.
 
-    ``tokens`` has a row per path: ``vector`` (fingerprint of its counts over the
-    pages), ``pages`` it stands on, ``all_pages`` of the host, ``chars``,
-    ``linked`` and whether its text is ``constant``.
+    ``elements`` has a row per path of one host: different ``pages`` it stands on,
+    ``chars``, ``linked`` and whether its text is ``constant``; the empty path has all pages.
     """
+    pages = int(elements.pages[elements.path == ""].iloc[0])
+    known = [t for t in elements.itertuples() if t.path and t.pages >= SUPPORT * pages and _kind(t.path) != "drop"]
+    total = sum(t.chars for t in known)
+    differ = pages >= LEAST_PAGES and sum(t.chars for t in known if not t.constant) >= VARIED * total
     template: dict[str, str] = {}
-    # Classes by falling support, so that a class comes after those it is nested in.
-    for _, members in sorted(tokens.groupby("vector"), key=lambda c: (-c[1].pages.iloc[0], min(c[1].path))):
-        if members.pages.iloc[0] < SUPPORT * members.all_pages.iloc[0]:
+    named: dict[str, list] = {}
+    for t in known:
+        repeated = differ and t.constant and t.pages >= REPEATED * pages
+        if _kind(t.path) == "other" and (repeated or t.linked > t.chars / 2):
+            template[t.path] = "text"
+        parts = t.path.split("/")
+        for k, element in enumerate(parts):
+            name, _, marks = element.partition(".")
+            if marks and name not in ("html", "body") and _NAMED.search(marks):
+                named.setdefault("/".join(parts[: k + 1]), []).append((t, repeated))
+    for path, held in named.items():
+        chars = sum(t.chars for t, _ in held)
+        if chars > total / 2:
             continue
-        for t in members.itertuples():
-            kind = _kind(t.path)
-            if kind == "other" and (t.linked > t.chars / 2 or (t.constant and t.pages > 1)):
-                kind = "drop"
-            template[t.path] = kind
+        beside = _kind(path) == "other" and _BESIDE.search(path.rpartition("/")[2].partition(".")[2])
+        often = pages > 1 and max(t.pages for t, _ in held) > pages / 2
+        if sum(t.linked for t, _ in held) > chars / 2 or all(r for _, r in held) or (beside and often):
+            template[path] = "all"
     return template
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``template``, a map from path to kind; ``pages`` has ``host``, ``page`` and ``html``."""
-    rows = pages.select("host", "page", F.explode(_tokens(F.col("html"))).alias("t")).select("host", "page", "t.*")
+    """``host`` and its ``template``, a map from path to what is template there; ``pages`` has ``host`` and ``html``."""
+    rows = pages.select("host", F.explode(_elements(F.col("html"))).alias("t")).select("host", "t.*")
     by_path = rows.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
-        F.count(F.lit(1)).alias("pages"),
+        F.count_distinct("page").alias("pages"),
         F.sum("chars").alias("chars"),
         F.sum("linked").alias("linked"),
         (F.min("text") == F.max("text")).alias("constant"),
     )
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
 
-    def deduce(tokens: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [tokens.host.iloc[0]], "template": [deduce_template(tokens)]})
+    def deduce(elements: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [elements.host.iloc[0]], "template": [deduce_template(elements)]})
 
-    return by_path.join(sizes, "host").groupBy("host").applyInPandas(deduce, "host string, template map<string, string>")
+    return by_path.groupBy("host").applyInPandas(deduce, "host string, template map<string, string>")
 
 
 def main_text(html: str, template: dict[str, str]) -> str:
-    """The text in the article slots of a page."""
+    """The text of a page that is not its template's."""
+    whole = tuple(f"{path}/" for path, what in template.items() if what == "all")
     kept: dict[str, list[str]] = {"article": [], "other": [], "drop": []}
     for b in blocks(html):
-        kind, path = _kind(b.path), b.path
-        while kind == "other" and path and path not in template:
-            path = path.rpartition("/")[0]
-        kept[kind if kind == "drop" or not path else template.get(path, kind)].append(b.text)
+        gone = b.path in template or f"{b.path}/".startswith(whole)
+        kept["drop" if gone else _kind(b.path)].append(b.text)
     return "\n".join(kept["article"] or kept["other"])
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """A struct ``page`` with all columns of ``pages``, and its main ``text``."""
     host = F.coalesce(F.regexp_extract(F.lower(pages[url]), r"^[a-z]+://(?:[^/@]*@)?([^/:?#]*)", 1), F.lit(""))
-    known = pages.select(host.alias("host"), F.xxhash64(*[pages[c] for c in pages.columns if c != html]).alias("page"), pages[html].alias("html"))
+    known = pages.select(host.alias("host"), pages[html].alias("html"))
     # Written first, so that Spark knows the size of the templates when it chooses the join.
     by_host = staged(templates(known), "page-templates")
 

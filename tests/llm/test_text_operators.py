@@ -189,6 +189,13 @@ def main_texts(spark, bodies: list[str]) -> list[str]:
     return [r.text for r in html_text.extract(rows).orderBy("page.page_id").collect()]
 
 
+def test_copies_and_texts_that_begin_alike_are_kept(spark):
+    assert main_texts(spark, ["<h1>One</h1><p>Story</p>"] * 4) == ["One\nStory"] * 4
+    start = "The same words " * 20
+    got = main_texts(spark, [f"<h1>Title {n}</h1><p>{start}{n}</p><p>End {n}</p>" for n in range(4)])
+    assert got == [f"Title {n}\n{start}{n}\nEnd {n}" for n in range(4)]
+
+
 def test_rare_elements_of_articles_are_kept(spark):
     bodies = [f"<a href=#x>Skip to content</a><article><p>Story {n}</p>{'<pre>code</pre>' if n == 7 else ''}</article>" for n in range(30)]
     assert main_texts(spark, bodies)[7] == "Story 7\ncode"
