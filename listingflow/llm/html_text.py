@@ -4,8 +4,8 @@ Pages of one host come from one template.  Its elements, named by their path
 (``body/article/p``), are compared over the different pages of the host; pages
 with the same main text are copies and count once.  Template text is
 
-* outside articles, what stands in an element whose whole text is the same on
-  nearly every page, unless the pages differ in next to nothing,
+* what stands in an element whose whole text is the same on nearly every page,
+  inside articles too, unless the pages differ in next to nothing,
 * outside articles, elements that are mostly links,
 * elements named like an advert, menu, comment section and so on, if they repeat
   or are mostly links, or if they stand beside the article on most pages.  A name
@@ -177,7 +177,7 @@ def deduce_template(elements: pd.DataFrame) -> dict[str, str]:
     named: dict[str, list] = {}
     for t in known:
         repeated = differ and t.constant and t.pages >= REPEATED * pages
-        if _kind(t.path) == "other" and (repeated or t.linked > t.chars / 2):
+        if repeated or (_kind(t.path) == "other" and t.linked > t.chars / 2):
             template[t.path] = "text"
         parts = t.path.split("/")
         for k, element in enumerate(parts):

@@ -189,6 +189,11 @@ def main_texts(spark, bodies: list[str]) -> list[str]:
     return [r.text for r in html_text.extract(rows).orderBy("page.page_id").collect()]
 
 
+def test_repeated_text_inside_articles_is_template_text(spark):
+    got = main_texts(spark, [f'<article><h1>Title {n}</h1><p>Story {n}</p><div class="x1">Follow us for more</div></article>' for n in range(4)])
+    assert got == [f"Title {n}\nStory {n}" for n in range(4)]
+
+
 def test_copies_and_texts_that_begin_alike_are_kept(spark):
     assert main_texts(spark, ["<h1>One</h1><p>Story</p>"] * 4) == ["One\nStory"] * 4
     start = "The same words " * 20
