@@ -124,8 +124,8 @@ def _kind(path: str) -> str:
     """``drop``, ``article`` or ``other``, by the tags on a path."""
     inside = False
     for element in path.split("/"):
-        name, _, marks = element.partition(".")
-        if name in _DROP_TAGS or (name == "header" and not inside) or (marks and name not in ("html", "body") and _NAMED.search(marks)):
+        name = element.partition(".")[0]
+        if name in _DROP_TAGS or (name == "header" and not inside):
             return "drop"
         inside = inside or name in ("article", "main")
     return "article" if inside else "other"

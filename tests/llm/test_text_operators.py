@@ -189,6 +189,13 @@ def main_texts(spark, bodies: list[str]) -> list[str]:
     return [r.text for r in html_text.extract(rows).orderBy("page.page_id").collect()]
 
 
+def test_names_of_elements_do_not_drop_the_article(spark):
+    story = '<h2 id="naval-history">Ships {n}</h2><section class="related-work"><p>Others {n} wrote this</p></section><p>Long story {n}</p>'
+    for around in ('<main class="has-sidebar">{}</main>', '<div class="layout no-sidebar">{}</div>', '<div class="no-sidebar"><article>{}</article></div>'):
+        got = main_texts(spark, [around.format(story.format(n=n)) + '<div class="related"><a href=/>More</a></div>' for n in range(4)])
+        assert got == [f"Ships {n}\nOthers {n} wrote this\nLong story {n}" for n in range(4)]
+
+
 def test_repeated_text_inside_articles_is_template_text(spark):
     got = main_texts(spark, [f'<article><h1>Title {n}</h1><p>Story {n}</p><div class="x1">Follow us for more</div></article>' for n in range(4)])
     assert got == [f"Title {n}\nStory {n}" for n in range(4)]
