@@ -122,6 +122,14 @@ def test_language_of_odd_texts(spark):
     assert language.fit(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
 
 
+def test_rare_grams_of_a_varied_language_are_learned(spark):
+    rng = np.random.default_rng(2)
+    # Invented text of random Chinese characters: nearly every 4-gram is new.
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 6000))) for _ in range(100)]
+    models = language.fit(spark.createDataFrame([(k, t, "zh") for k, t in enumerate(texts)], "doc_id long, text string, lang string"))
+    assert len(models.levels[-1].grams) == len(np.unique(language.characters(pa.array(texts))[0])) > 590_000
+
+
 def test_probabilities_of_a_language_model_add_up(spark):
     texts = pa.array(["abracadabra banana", "a bad cab"])
     gram, _ = language.characters(texts)
