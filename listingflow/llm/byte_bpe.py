@@ -35,7 +35,7 @@ from listingflow.llm.tables import table
 # Characters encoded at once.
 SECTION = 1 << 20
 # Distinct words whose tokens a task keeps.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 # Bytes that stand for themselves; the others are named by the characters from 256 on, in their order.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
