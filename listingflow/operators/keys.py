@@ -52,3 +52,16 @@ def dense_serial(df: DataFrame, order: list[Column | str], start: Column | int,
         .withColumn(name, (start_col + F.col("__off") + F.col(_LOCAL)).cast("long"))
         .drop(_PART, _LOCAL, "__off")
     )
+
+
+def reserved_ids(df: DataFrame, key: str, start: int, name: str) -> DataFrame:
+    """Add unused ids ``name`` from ``start`` on, without sorting or counting the rows first.
+
+    The rows are dealt to tasks by ``key``, and each task takes every n-th id from
+    a first one of its own.  So ids are distinct but may have gaps.  Write the
+    result before using it twice: another run may deal out the ids differently.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.spark_partition_id().cast("long")
+    position = F.monotonically_increasing_id() - F.shiftleft(part, 33)
+    return df.repartition(parts, key).withColumn(name, F.lit(start) + position * parts + part)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.timeutil import utc_day
 from listingflow.operators import frontier as FR
+from listingflow.operators import frontier_changes as FC
 from listingflow.operators import items as I
 from listingflow.operators import links as L
 from listingflow.operators.keys import dense_serial
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.plans.harvest import frontier_store, link_harvest
 from listingflow.sources import fetched
+from listingflow.sources.frontier_log import FrontierLog
 from listingflow.sources.workspace import run_dir, staged, write_once
 
 
@@ -136,3 +138,30 @@ def frontier_replay(spark: SparkSession, data_dir: str, root: str | None = None)
     store = frontier_store(spark, data_dir, root or run_dir(spark, "frontier_replay"))
     version, _ = store.commit(numbered, note="replay", counts={"rows": F.count(F.lit(1)), "max_id": F.max("url_id")})
     return store.read(version)
+
+
+def run_crawl_days(log: FrontierLog, index_pages: DataFrame, listing_pages: DataFrame, upto: str | None = None) -> None:
+    """Bring the frontier up to date with all days (UTC) of fetched pages after its last run, to ``upto``.
+
+    Each day is a run.  Days that are due together are appended together; days that
+    have run are not looked at again.
+    """
+    done = (log.runs() or [""])[-1]
+    day = utc_day(F.col("fetched_at")).cast("string")
+    due = (day > done) if upto is None else (day > done) & (day <= upto)
+    seen = staged(FC.events(index_pages.filter(due), listing_pages.filter(due), day), "crawl-events")
+    last = seen.agg(F.max("run")).first()[0]
+    if last is not None:
+        log.append(last, FC.changes(log.read(), seen, log.next_id()))
+
+
+def frontier_change_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What the crawl changed in the frontier, day by day; the frontier as of any day can be read from it.
+
+    A URL found on a day's index pages is added or opened again, one whose page was
+    fetched is marked retrieved, and one whose page answered 404 is removed.
+    """
+    t = Tables(spark, data_dir)
+    log = FrontierLog(t.frontier, root or run_dir(spark, "frontier_change_log"))
+    run_crawl_days(log, t.index_pages, t.item_pages.unionByName(t.revisit_pages))
+    return log.changes().select(F.to_date("run").alias("day"), "url", "change", "cat_id", "reg_id", "retrieved")

@@ -19,7 +19,7 @@ from listingflow.plans.cleaning import FIXED_TABLE_COLUMNS, cleaned_records, tab
 from listingflow.plans.common import DEFAULT_SPLIT_AT, Tables
 from listingflow.plans.harvest import frontier_store
 from listingflow.sources import SCHEMAS, table_path
-from listingflow.sources.workspace import path_exists, run_dir, write_once
+from listingflow.sources.workspace import has_files, run_dir, write_once
 
 ITEM_COLUMNS = ["cat_name", "item_id", "reg_id", "currency", "address", "price", "date_posted", "scraped_at"]
 KEYS = ["cat_name", "item_id"]
@@ -42,7 +42,7 @@ def append_absent(batch: DataFrame, target: str) -> DataFrame:
     """Append to the table at ``target`` the first record of each new content id; return the whole table."""
     spark = batch.sparkSession
     rows = LD.keep_first(batch.filter(F.col("item_id").isNotNull()).select(*ITEM_COLUMNS), KEYS, ORDER).select(*ITEM_COLUMNS)
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    if has_files(spark, target):
         rows = LD.new_rows(spark.read.schema(rows.schema).parquet(target), rows, KEYS).select(*ITEM_COLUMNS)
     rows.write.mode("append").parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
@@ -186,8 +186,8 @@ def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
     category keeps when it is created.  Inside a category the first record per id
     wins (scraped_at, address, price); ids already in the table are skipped.  A
     table that exists keeps its columns: only columns it has are inserted, and
-    batch columns it lacks are reported as ``dropped``.  A folder left by a
-    first write that never finished is not a table.
+    batch columns it lacks are reported as ``dropped``.  After a write that was
+    stopped, the next one adds what is missing.
     Returns cat_name, offered, inserted, dropped, path.
     """
     spark = cleaned.sparkSession
@@ -205,7 +205,7 @@ def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
         table = f"{root}/{r.cat_name}"
         wanted = table_schema(r.kept, r.rental)
         dropped: list[str] = []
-        if path_exists(spark, f"{table}/_SUCCESS"):
+        if has_files(spark, table):
             existing = spark.read.parquet(table)
             first = LD.new_rows(existing.select(F.col("id").alias("item_id")), first, ["item_id"])
             dropped = [n for n in wanted if n not in existing.columns]

@@ -80,6 +80,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Later visits to listing pages.
+SCHEMAS["revisit_pages"] = SCHEMAS["item_pages"]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir`` (one Parquet dataset each)."""

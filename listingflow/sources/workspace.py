@@ -11,6 +11,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -74,9 +75,34 @@ def write_once(df: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(finished_write(spark, folder))
 
 
+def finished_writes(spark: SparkSession, folder: str) -> dict[str, str]:
+    """What ``write_once`` finished in the subfolders of ``folder``: their names and the path of each one's data."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/attempt-*/_SUCCESS")
+    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    paths = sorted((str(s.getPath().getParent()) for s in done or []), reverse=True)
+    return {path.split("/")[-2]: path for path in paths}
+
+
+def read_written(spark: SparkSession, folder: str, schema: T.StructType | str, names: set[str] | None = None) -> DataFrame:
+    """All finished subfolders of ``folder`` (or those named) as one table, maybe an empty one."""
+    paths = [path for name, path in finished_writes(spark, folder).items() if names is None or name in names]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the cluster's Hadoop file system client."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def has_files(spark: SparkSession, table: str) -> bool:
+    """Whether the Parquet table at ``table`` holds any data files.
+
+    A first write that was stopped leaves a folder, maybe with some of its files,
+    but no ``_SUCCESS``.  Those files are whole, so a job that is run again takes
+    them for rows it has, and writes the rest.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/part-*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))

@@ -176,54 +176,34 @@ def fetch_rate_hourly_stream(spark: SparkSession, data_dir: str, root: str | Non
 
 # --- streaming item load ------------------------------------------------------------------
 
+LOADED_SCHEMA = "cat_name string, id string, fetch_id long, price string, address string, date_posted timestamp, fetched_at timestamp"
 LOADED_COLUMNS = ["cat_name", "id", "fetch_id", "price", "address", "date_posted", "fetched_at"]
 
 
 class ItemLoadSink:
-    """foreachBatch sink: parse the batch, keep rejected pages, append records with a new content id.
+    """foreachBatch sink: parse the batch, keep rejected pages, and write its first record per content id.
 
-    The target is append-only.  A record is appended when its (cat_name, id) is
-    not loaded yet, or when it was fetched earlier than the loaded one (a late
-    row); ``loaded_items`` then reads the earliest record per key.
+    Every batch has folders of its own, written once, so a batch replayed after a
+    stop adds nothing, and no batch reads what earlier ones loaded.  A late row may
+    come before the loaded one; ``loaded_items`` reads the earliest per key.
     """
 
     def __init__(self, root: str, as_of):
         self.root = root
         self.as_of = as_of
 
-    def _done(self, spark: SparkSession) -> set[int]:
-        path = f"{self.root}/_batches"
-        if not path_exists(spark, path):
-            return set()
-        return {r.batch_id for r in spark.read.parquet(path).collect()}
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in self._done(spark):
-            return
         outcome = I.with_outcome(I.parse_item_pages(batch), self.as_of)
         pages = write_once(outcome, f"{self.root}/_staged/{batch_id}")
         rejected = pages.filter(F.col("reason").isNotNull()).select("fetch_id", "url", "reason")
-        # A batch replayed after a stop finds its own rejected pages and leaves them.
         write_once(rejected.withColumn("batch_id", F.lit(batch_id)), f"{self.root}/rejected/{batch_id}")
         records = pages.filter(F.col("reason").isNull() & F.col("id").isNotNull()).select(*LOADED_COLUMNS)
-        firsts = keep_first(records, ["cat_name", "id"], ["fetched_at", "fetch_id"])
-        target = f"{self.root}/items"
-        if path_exists(spark, target):
-            loaded = loaded_items(spark, target).select(
-                "cat_name", "id", F.struct("fetched_at", "fetch_id").alias("__have")
-            )
-            firsts = firsts.join(loaded, ["cat_name", "id"], "left").filter(
-                F.col("__have").isNull() | (F.struct("fetched_at", "fetch_id") < F.col("__have"))
-            ).drop("__have")
-        firsts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("cat_name").parquet(target)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.root}/_batches")
+        write_once(keep_first(records, ["cat_name", "id"], ["fetched_at", "fetch_id"]), f"{self.root}/items/{batch_id}")
 
 
 def loaded_items(spark: SparkSession, target: str) -> DataFrame:
     """The item table: the earliest loaded record per (cat_name, id)."""
-    rows = spark.read.parquet(target)
-    return keep_first(rows.drop("batch_id"), ["cat_name", "id"], ["fetched_at", "fetch_id"])
+    return keep_first(read_written(spark, target, LOADED_SCHEMA), ["cat_name", "id"], ["fetched_at", "fetch_id"])
 
 
 def item_load_stream(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None,
@@ -238,9 +218,6 @@ def item_load_stream(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
         .start()
     )
     _drain(q)
-    if not path_exists(spark, f"{root}/items"):
-        return spark.createDataFrame([], "cat_name string, id string, fetch_id long, price string, "
-                                         "address string, date_posted timestamp")
     items = loaded_items(spark, f"{root}/items")
     return items.select("cat_name", "id", "fetch_id", "price", "address", "date_posted")
 
