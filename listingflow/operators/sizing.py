@@ -12,8 +12,11 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy steps after it (regexes over page bodies, HTML reading, attribute
     rules) would then use one core.  Large inputs already have enough splits
     and pass through untouched, so this never adds a shuffle at scale.  Meant
-    for bare scans: counting the partitions of a join would run the join.
+    for bare scans: counting the partitions of a join would run the join.  Streams
+    pass through as well.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

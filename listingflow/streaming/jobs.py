@@ -15,29 +15,26 @@ not by input size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from listingflow.operators import frontier as FR
+from listingflow.functions.timeutil import utc_ts
 from listingflow.operators import items as I
 from listingflow.operators import links as L
+from listingflow.operators.keys import reserved_ids
 from listingflow.operators.load import keep_first
 from listingflow.plans.common import DEFAULT_AS_OF
-from listingflow.plans.harvest import frontier_store
-from listingflow.sources import SCHEMAS, is_fetched, table_path
-from listingflow.sources.snapshots import SnapshotStore
-from listingflow.sources.workspace import path_exists, run_dir, staged, write_once
-
-DISCOVERY_SCHEMA = T.StructType([
-    T.StructField("url", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("fetch_id", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("cat_id", T.IntegerType()),
-    T.StructField("reg_id", T.IntegerType()),
-])
+from listingflow.sources import SCHEMAS, is_fetched, read_table, table_path
+from listingflow.sources.frontier_log import FrontierLog
+from listingflow.sources.workspace import read_written, run_dir, write_once
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # Files taken in one micro-batch: a batch has a fixed cost, so it should hold many.
 MAX_FILES = 1000
@@ -67,55 +64,115 @@ def _drain(query) -> None:
 # --- streaming harvest ------------------------------------------------------------
 
 
+class FirstDiscoveries(StatefulProcessor):
+    """Keeps each URL's id, time of creation and first discovery, and tells what a batch makes of the URL.
+
+    The state starts from the frontier, so no batch has to look a URL up there.  A
+    late link with an earlier ``fetched_us`` moves the URL to the context of that page.
+    """
+
+    SEEN = "url_id long, created_us long, fetched_us long, fetch_id long, pos int, cat_id int, reg_id int"
+    OUTPUT = "url string, known boolean, url_id long, created_us long, cat_id int, reg_id int"
+
+    def __init__(self, as_of_us: int):
+        self.as_of_us = as_of_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", self.SEEN)
+
+    def handleInitialState(self, key: tuple, row: Row, timers: TimerValues) -> None:
+        self.seen.update((row.url_id, row.created_us, None, None, None, None, None))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timers: TimerValues) -> Iterator[Row]:
+        first = min((r.fetched_us, r.fetch_id, r.pos, r.cat_id, r.reg_id) for r in rows)
+        old = self.seen.get() if self.seen.exists() else None
+        url_id, created_us, *before = old or (None, self.as_of_us, None)
+        if before[0] is not None:
+            first = min(first, tuple(before))
+        self.seen.update((url_id, created_us, *first))
+        yield Row(url=key[0], known=old is not None, url_id=url_id, created_us=created_us, cat_id=first[3], reg_id=first[4])
+
+    def close(self) -> None:
+        pass
+
+
+_LINK_SCHEMA = "url string, fetched_us long, fetch_id long, pos int, cat_id int, reg_id int"
+
+
+def _first_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first discovery of each URL in every Arrow batch, so that a URL on all pages is not shuffled page by page."""
+    for batch in batches:
+        order = [(c, "ascending") for c in ("fetched_us", "fetch_id", "pos")]
+        names = [c for c in batch.schema.names if c != "url"]
+        first = pa.Table.from_batches([batch]).sort_by(order).group_by("url", use_threads=False).aggregate([(c, "first") for c in names])
+        columns = [first["url"], *(first[f"{c}_first"] for c in names)]
+        yield from pa.Table.from_arrays(columns, ["url", *names]).to_batches()
+
+
 class HarvestSink:
-    """foreachBatch sink: append first discoveries and upsert the frontier, one snapshot per batch.
+    """foreachBatch sink: append the URLs that a batch added or opened again to the frontier log.
 
-    Discoveries (url, with its place in discovery order and its context) are an
-    append-only table, a folder per batch, so a late row with an earlier
-    fetched_at moves a URL's category and region to the right first discovery.
+    New URLs get unused ids.  A batch replayed after a stop is worked out once more,
+    for its state, but not written again.
     """
 
-    def __init__(self, frontier: SnapshotStore, discoveries: str, as_of):
-        self.frontier = frontier
-        self.discoveries = discoveries
-        self.as_of = as_of
+    def __init__(self, log: FrontierLog):
+        self.log = log
+        self.next_id = log.next_id()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.frontier.has_batch(batch_id):
-            return  # replay of a batch already committed
-        found = L.first_discovery(L.page_links(batch)).select(*DISCOVERY_SCHEMA.names)
-        fresh = write_once(found, f"{self.discoveries}/{batch_id}")
-        known = batch.sparkSession.read.schema(DISCOVERY_SCHEMA).option("recursiveFileLookup", True).parquet(self.discoveries)
-        firsts = known.join(fresh.select("url"), "url", "left_semi").groupBy("url").agg(
-            F.min(F.struct("fetched_at", "fetch_id", "pos", "cat_id", "reg_id")).alias("d")
+        run = f"{batch_id:09d}"
+        if run in self.log.runs():
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        rows = reserved_ids(batch, "url", self.next_id, "new_id").select(
+            F.lit(run).alias("run"), "url", F.when(F.col("known"), "changed").otherwise("added").alias("change"),
+            F.when(F.col("known"), F.col("url_id")).otherwise(F.col("new_id")).alias("url_id"), "cat_id", "reg_id",
+            F.lit(0).alias("retrieved"), F.timestamp_micros("created_us").alias("created_at"),
         )
-        touched = staged(firsts.select("url", "d.cat_id", "d.reg_id"), "harvest-batch")
-        last = self.frontier.last_commit()
-        upserted = FR.upsert(self.frontier.read(last.version), touched, self.as_of, last.max_id)
-        self.frontier.commit(upserted.select(*FR.FRONTIER_COLUMNS, "action"), batch_id=batch_id,
-                             note="stream harvest", counts=FR.upsert_counts())
+        highest = self.log.append(run, rows).agg(F.max("url_id")).first()[0]
+        self.next_id = max(self.next_id, (highest or 0) + 1)
 
 
 def run_harvest_stream(spark: SparkSession, data_dir: str, root: str, as_of=DEFAULT_AS_OF,
-                       max_files: int = MAX_FILES) -> SnapshotStore:
-    """Drain the index-page stream into the frontier store under ``root``; return the store."""
-    frontier = frontier_store(spark, data_dir, f"{root}/frontier")
-    q = (
-        read_stream(spark, data_dir, "index_pages", max_files)
-        .writeStream.foreachBatch(HarvestSink(frontier, f"{root}/discoveries", as_of))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+                       max_files: int = MAX_FILES) -> FrontierLog:
+    """Drain the index-page stream into the frontier log under ``root``; return the log.
+
+    A batch costs what its own links cost: known URLs are in the stream's state,
+    which is loaded from the frontier when the stream first starts.
+    """
+    frontier = read_table(spark, data_dir, "frontier")
+    log = FrontierLog(frontier, root)
+    links = L.page_links(read_stream(spark, data_dir, "index_pages", max_files)).select(
+        "url", F.unix_micros("fetched_at").alias("fetched_us"), "fetch_id", "pos", "cat_id", "reg_id"
     )
+    known = frontier.select("url", "url_id", F.unix_micros("created_at").alias("created_us")).groupBy("url")
+    as_of_us = int(utc_ts(as_of).timestamp() * 1_000_000)
+    seen = links.mapInArrow(_first_links, _LINK_SCHEMA).groupBy("url").transformWithState(
+        FirstDiscoveries(as_of_us), FirstDiscoveries.OUTPUT, "Update", "None", known
+    )
+    stream = seen.writeStream.outputMode("update").foreachBatch(HarvestSink(log)).option("checkpointLocation", f"{root}/_checkpoint")
+    with keyed_state(spark):
+        q = stream.trigger(availableNow=True).start()
     _drain(q)
-    return frontier
+    return log
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which keyed state needs."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def link_harvest_stream(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                         root: str | None = None) -> DataFrame:
     """Streaming URL harvest; the frontier once the stream is drained."""
-    store = run_harvest_stream(spark, data_dir, root or run_dir(spark, "harvest_stream"), as_of)
-    return store.read().select(*FR.FRONTIER_COLUMNS)
+    return run_harvest_stream(spark, data_dir, root or run_dir(spark, "harvest_stream"), as_of).read()
 
 
 # --- streaming fetch dedup -----------------------------------------------------------

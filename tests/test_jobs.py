@@ -55,9 +55,9 @@ def test_every_fetched_page_lands_once(spark, name, tmp_path):
 
 
 def test_stream_harvest_equals_batch(spark, split_dir, tmp_path):
-    store = streams.run_harvest_stream(spark, split_dir, str(tmp_path / "s"), max_files=1)
-    assert store.history().filter("batch_id is not null").count() == 4
-    streamed = {r.url: r for r in store.read().collect()}
+    log = streams.run_harvest_stream(spark, split_dir, str(tmp_path / "s"), max_files=1)
+    assert len(log.runs()) == 4
+    streamed = {r.url: r for r in log.read().collect()}
     batch = {r.url: r for r in harvest.link_harvest(spark, split_dir).collect()}
     known = {r.url for r in read_table(spark, split_dir, "frontier").collect()}
     assert streamed.keys() == batch.keys()
@@ -70,12 +70,32 @@ def test_stream_harvest_equals_batch(spark, split_dir, tmp_path):
 
 
 def test_stream_harvest_replayed_batch_is_skipped(spark, split_dir, tmp_path):
-    root = str(tmp_path / "r")
-    store = streams.run_harvest_stream(spark, split_dir, root)
-    before = store.current_version()
-    sink = streams.HarvestSink(store, f"{root}/discoveries", "2024-07-01T00:00:00+00:00")
-    sink(read_table(spark, split_dir, "index_pages"), 0)
-    assert store.current_version() == before
+    log = streams.run_harvest_stream(spark, split_dir, str(tmp_path / "r"))
+    before = log.read().collect()
+    batch = spark.createDataFrame([("https://new.example/", False, None, 0, 1, 1)], streams.FirstDiscoveries.OUTPUT)
+    streams.HarvestSink(log)(batch, 0)
+    assert sorted(log.read().collect()) == sorted(before)
+
+
+def test_stream_harvest_continues_after_a_stop(spark, split_dir, tmp_path, monkeypatch):
+    """A stream that fails while it writes a batch, started again, ends like an unbroken one."""
+    broken = str(tmp_path / "b")
+    append = streams.FrontierLog.append
+
+    def stop(log, run, changes):
+        if run == "000000002":
+            raise RuntimeError("stopped")
+        return append(log, run, changes)
+
+    with monkeypatch.context() as m:
+        m.setattr(streams.FrontierLog, "append", stop)
+        with pytest.raises(Exception, match="stopped"):
+            streams.run_harvest_stream(spark, split_dir, broken, max_files=1)
+    got = streams.run_harvest_stream(spark, split_dir, broken, max_files=1)
+    want = streams.link_harvest_stream(spark, split_dir).drop("url_id")
+    assert len(got.runs()) == 4
+    assert sorted(got.read().drop("url_id").collect(), key=str) == sorted(want.collect(), key=str)
+    assert got.read().select("url_id").distinct().count() == want.count()
 
 
 def test_stream_dedup_equals_batch(spark, split_dir):
