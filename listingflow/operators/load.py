@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listingflow.operators.clean import attr
+from listingflow.operators.items import last_per_name
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -31,17 +31,46 @@ def new_rows(target_keys: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     return batch.join(target_keys.select(*keys).distinct(), keys, "left_anti")
 
 
-def widen(raw: DataFrame, names: list[str]) -> DataFrame:
-    """Fixed columns plus one string column per attribute name (last value if repeated).
+def attribute_columns(taken: list[str], names: list[str]) -> dict[str, str]:
+    """A table column for each attribute name.  Columns are told apart without regard to case, so some get a prefix."""
+    used, columns = {c.lower() for c in taken}, {}
+    for name in sorted(names):
+        column = name or "attr_"
+        while column.lower() in used:
+            column = f"attr_{column}"
+        used.add(column.lower())
+        columns[name] = column
+    return columns
 
-    A narrow projection: no shuffle, each record turns its array into columns.
+
+def with_attributes(records: DataFrame) -> DataFrame:
+    """``records`` with the name/value pairs of ``attrs`` as one VARIANT object ``attributes``, the last value of a name.
+
+    Names and types of the values are free, so records with any attributes fit one table.
+    """
+    named = last_per_name(F.filter("attrs", lambda a: a["name"].isNotNull()))
+    entries = F.transform(named, lambda a: F.struct(a["name"], a["value"].cast("variant")))
+    return records.withColumn("attributes", F.to_variant_object(F.map_from_entries(entries))).drop("attrs")
+
+
+def attribute_types(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``, the names in ``attributes`` with the type that holds all their values, as ``columns``.
+
+    Values of types with nothing in common, lists and objects stay VARIANT.
     """
-    fixed = [c for c in raw.columns if c != "attrs"]
-    clash = set(names) & set(fixed)
-    cols = [F.col(c) for c in fixed]
-    for n in names:
-        cols.append(attr(n).alias(f"attr_{n}" if n in clash else n))
-    return raw.select(*cols)
+    pairs = records.select(*keys, F.explode_outer(F.col("attributes").cast("map<string, variant>")).alias("name", "value"))
+    types = pairs.groupBy(*keys, "name").agg(F.schema_of_variant_agg("value").alias("type"))
+    kept = F.when(F.col("type").rlike("^(OBJECT|ARRAY)"), "VARIANT").when(F.col("type") == "VOID", "STRING").otherwise(F.col("type"))
+    column = F.when(F.col("name").isNotNull(), F.struct("name", kept.alias("type")))
+    return types.groupBy(*keys).agg(F.collect_list(column).alias("columns"))
+
+
+def widen(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Each attribute of ``types`` as a column of its type; null where a record lacks it."""
+    fixed = [c for c in records.columns if c != "attributes"]
+    columns = attribute_columns(fixed, list(types))
+    values = records.withColumn("attributes", F.col("attributes").cast("map<string, variant>"))
+    return values.select(*fixed, *[F.col("attributes")[name].cast(types[name]).alias(c) for name, c in columns.items()])
 
 
 def with_row_position(df: DataFrame, order: list[Column | str], name: str = "id") -> DataFrame:

@@ -9,7 +9,7 @@ from listingflow import constants as K
 from listingflow.functions.text import strip_currency as _strip
 from listingflow.functions.timeutil import ts_literal
 from listingflow.operators import clean as C
-from listingflow.operators.load import widen
+from listingflow.operators.load import attribute_types, widen, with_attributes
 from listingflow.operators.sizing import spread
 from listingflow.plans.common import DEFAULT_SPLIT_AT, Tables
 from listingflow.sources.workspace import run_dir, staged
@@ -239,19 +239,25 @@ def dropped_columns_report(spark: SparkSession, data_dir: str, split_at: str = D
     return missing.join(tables, "cat_name").select("cat_name", "name", F.col("c").alias("rows"))
 
 
-def wide_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide table per category, a column per attribute name of that category's records.
+def wide_tables(records: DataFrame, root: str) -> DataFrame:
+    """Write a table per ``cat_name``, with a column for every attribute that its records have.
 
-    A record without an attribute has null there.  Returns a row per table:
-    cat_name, path, columns.
+    The records are written once, in a partition per category, from which each table
+    is then made.  Returns a row per table: cat_name, path, columns.
     """
-    raw = staged(_raw(spark, data_dir), "wide-items")
-    names = raw.select("cat_name", F.explode_outer("attrs.name").alias("name")).groupBy("cat_name")
-    seen = names.agg(F.collect_set("name").alias("names"))
-    root = run_dir(spark, "wide-items")
+    spark = records.sparkSession
+    free = with_attributes(records)
+    free.write.partitionBy("cat_name").parquet(f"{root}/_records")
+    stored = spark.read.schema(free.schema).parquet(f"{root}/_records").select(*free.columns)
     tables = []
-    for number, r in enumerate(seen.orderBy("cat_name").collect()):
-        own = widen(raw.filter(F.col("cat_name").eqNullSafe(r.cat_name)), sorted(r.names))
+    # A row per category with the columns of its table.
+    for number, r in enumerate(attribute_types(stored, ["cat_name"]).orderBy("cat_name").collect()):
+        own = widen(stored.filter(F.col("cat_name").eqNullSafe(r.cat_name)), {c.name: c.type for c in r.columns})
         own.write.parquet(f"{root}/{number:05d}")
         tables.append((r.cat_name, f"{root}/{number:05d}", own.columns))
     return spark.createDataFrame(tables, "cat_name string, path string, columns array<string>")
+
+
+def wide_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide table per category, a column per attribute name of that category's records."""
+    return wide_tables(_raw(spark, data_dir), run_dir(spark, "wide-items"))

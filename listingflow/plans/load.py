@@ -28,6 +28,8 @@ ORDER = ["scraped_at", "address", "price"]
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Text of a null in CSV (the null marker of PostgreSQL's COPY).
 _NULL_TEXT = "\\N"
+# Columns that any category table may have, in order, before those of its attributes.
+_FIXED_NAMES = ["id", "cat_name", "cat_id", "reg_id", "currency", "duration", "address", "price", "date_posted", "datetime"]
 # Category tables loaded at the same time.
 _PARALLEL_LOADS = 8
 
@@ -163,9 +165,8 @@ def item_clean(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
 
 def table_schema(kept: list[str], rental: bool) -> list[str]:
     """Columns of a category table in order: fixed ones, ``duration`` after ``currency`` if rented out, attributes."""
-    fixed = ["id", "cat_name", "cat_id", "reg_id", "currency", "duration", "address", "price", "date_posted", "datetime"]
     have = {*kept, "id", *(["duration"] if rental else [])}
-    return [c for c in fixed if c in have] + sorted(have - set(fixed))
+    return [c for c in _FIXED_NAMES if c in have] + sorted(have - set(_FIXED_NAMES))
 
 
 def table_column(name: str) -> F.Column:
@@ -178,6 +179,12 @@ def table_column(name: str) -> F.Column:
     return F.col("extra")[name].alias(name)
 
 
+def table_sources(columns: list[str], names: list[str]) -> dict[str, str]:
+    """The name behind each table column that ``names`` has; a prefix keeps names apart that differ only in case."""
+    plain = {c: c.removeprefix("attr_") if c not in names else c for c in columns}
+    return {c: name for c, name in plain.items() if name in names}
+
+
 def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
     """Insert cleaned records into one Parquet table per category when their id is new.
 
@@ -208,11 +215,14 @@ def load_category_tables(cleaned: DataFrame, root: str) -> DataFrame:
         if has_files(spark, table):
             existing = spark.read.parquet(table)
             first = LD.new_rows(existing.select(F.col("id").alias("item_id")), first, ["item_id"])
-            dropped = [n for n in wanted if n not in existing.columns]
-            cols = [(table_column(f.name) if f.name in wanted else F.lit(None)).cast(f.dataType).alias(f.name)
+            sources = table_sources(existing.columns, wanted)
+            dropped = [n for n in wanted if n not in sources.values()]
+            cols = [(table_column(sources[f.name]) if f.name in sources else F.lit(None)).cast(f.dataType).alias(f.name)
                     for f in existing.schema.fields]
         else:
-            cols = [table_column(n) for n in wanted]
+            own = [n for n in wanted if n not in _FIXED_NAMES]
+            names = LD.attribute_columns(_FIXED_NAMES, own)
+            cols = [table_column(n).alias(names.get(n, n)) for n in wanted]
         obs = Observation(f"load_{uuid.uuid4().hex[:12]}")
         first.select(*cols).observe(obs, F.count(F.lit(1)).alias("inserted")).write.mode("append").parquet(table)
         return r.cat_name, r.offered, int(obs.get["inserted"]), dropped, table

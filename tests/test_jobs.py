@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from listingflow.plans import crawl, harvest, items, model
+from listingflow.plans import cleaning, crawl, harvest, items, model
 from listingflow.sources import read_table
 from listingflow.streaming import jobs as streams
 from tests.conftest import data_root
@@ -281,8 +281,6 @@ def test_address_duplicates_brute_force(spark, name):
 
 @pytest.mark.parametrize("name", FOLDERS)
 def test_wide_items_brute_force(spark, name):
-    from listingflow.plans import cleaning
-
     raw = read_table(spark, folder(name), "raw_items").collect()
     fixed = [c for c in raw[0].__fields__ if c != "attrs"]
     tables = {t.cat_name: t for t in cleaning.wide_items(spark, folder(name)).collect()}
@@ -299,6 +297,26 @@ def test_wide_items_brute_force(spark, name):
         assert sorted((tuple(r) for r in spark.read.parquet(t.path).collect()), key=key) == sorted(want, key=key)
 
 
+def test_wide_tables_of_any_attributes(spark, tmp_path):
+    """Invented records: names that differ in case, clash with columns or hold marks; values of several types."""
+    rows = [
+        (1, "a", [("Floor", "1"), ("floor", "2"), ("id", '"x"'), ("a b.c`", "3"), ("mixed", "1"), ("list", "[1, 2]")]),
+        (2, "a", [("floor", "2.5"), ("mixed", '"one"'), (None, "7"), ("", "true"), ("none", "null")]),
+        (3, None, [("floor", '"low"')]), (4, "b", None), (5, "b", []),
+    ]
+    records = spark.createDataFrame(rows, "id int, cat_name string, attrs array<struct<name: string, value: string>>")
+    typed = records.withColumn("attrs", F.transform("attrs", lambda a: F.struct(a["name"], F.parse_json(a["value"]).alias("value"))))
+    tables = {r.cat_name: spark.read.parquet(r.path) for r in cleaning.wide_tables(typed, str(tmp_path / "w")).collect()}
+    assert tables.keys() == {"a", None, "b"}
+    types = dict(tables["a"].dtypes)
+    assert {k: types[k] for k in ("attr_floor", "attr_id", "a b.c`", "mixed", "list", "none", "attr_")} == {
+        "attr_floor": "decimal(21,1)", "attr_id": "string", "a b.c`": "bigint", "mixed": "variant", "list": "variant", "none": "string", "attr_": "boolean"}
+    first = tables["a"].filter("id = 1").select(F.col("Floor"), "attr_floor", "attr_id", F.col("list").cast("string")).first()
+    assert (first[0], float(first[1]), *first[2:]) == (1, 2.0, "x", "[1,2]")
+    assert tables[None].columns == ["id", "cat_name", "floor"] and tables[None].first().floor == "low"
+    assert tables["b"].columns == ["id", "cat_name"] and tables["b"].count() == 2
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_snapshot_history_keeps_every_version_readable(spark, name):
     hist = harvest.frontier_snapshot_history(spark, folder(name)).collect()
