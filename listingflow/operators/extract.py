@@ -16,8 +16,10 @@ import sys
 from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.functions import udtf
+from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult
 
 from listingflow.functions import html as _html
 from listingflow.functions.html import read_item_page
@@ -40,6 +42,46 @@ READERS: dict[str, Reader] = {
     "index_cards": _html.read_index_cards,
 }
 
+# Columns of the readers that SQL can call.
+COLUMNS: dict[str, T.StructType] = {
+    "item_page": T.StructType([
+        *[T.StructField(name, T.StringType()) for name in ("currency", "loc_text", "price_text", "seller", "posted", "renewed")],
+        *[T.StructField(name, T.ArrayType(T.StringType())) for name in ("titles", "values")],
+    ]),
+    "index_cards": T.StructType([
+        T.StructField("pos", T.IntegerType()), *[T.StructField(name, T.StringType()) for name in ("href", "price", "title")],
+    ]),
+}
+
+
+class ReadPage:
+    """Table function ``read_page(html, reader)``: the rows that a reader, chosen by name, finds on a page.
+
+    Its columns are those that ``COLUMNS`` declares for the reader, and ``error``: a
+    page on which the reader fails gives one row that says why.
+    """
+
+    @staticmethod
+    def analyze(html: AnalyzeArgument, reader: AnalyzeArgument) -> AnalyzeResult:
+        if reader.value not in COLUMNS or reader.value not in READERS:
+            raise ValueError(f"no page reader named {reader.value!r} with declared columns; there are {', '.join(sorted(COLUMNS))}")
+        return AnalyzeResult(T.StructType([*COLUMNS[reader.value].fields, T.StructField("error", T.StringType())]))
+
+    def eval(self, html: str | None, reader: str) -> Iterator[tuple]:
+        names = COLUMNS[reader].names
+        try:
+            rows = [tuple(found.get(name) for name in names) for found in READERS[reader](html) or []]
+        except Exception as failure:
+            yield *[None] * len(names), f"{type(failure).__name__}: {failure}"
+            return
+        for row in rows:
+            yield *row, None
+
+
+def register_read_page(spark: SparkSession) -> None:
+    """Let SQL call the readers known so far: ``FROM index_pages, LATERAL read_page(html, 'index_cards')``."""
+    spark.udtf.register("read_page", udtf(ReadPage))
+
 
 def _run(batches: Iterator, reader: Reader, keep: list[str], fields: list[str], set_aside: bool) -> Iterator:
     import pandas as pd

@@ -17,6 +17,8 @@ from listingflow.functions.timeutil import ts_literal, whole_days_between
 from listingflow.operators.keys import dense_serial
 from listingflow.sources import fetched
 
+# Longest url that the frontier takes, in characters.
+MAX_URL = 255
 FRONTIER_COLUMNS = ["url_id", "url", "cat_id", "reg_id", "retrieved", "created_at"]
 
 
@@ -123,6 +125,28 @@ def fk_violations(frontier: DataFrame, categories: DataFrame, regions: DataFrame
     ).filter(F.col("bad_cat") | F.col("bad_reg"))
 
 
+def with_broken_rule(rows: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
+    """Frontier rows with the ``rule`` of the table that each breaks by itself, null if none.
+
+    A url has at most 255 characters; cat_id and reg_id are null or in their dimension.
+    """
+    cats = categories.select(F.col("id").alias("__cid")).distinct()
+    regs = regions.select(F.col("id").alias("__rid")).distinct()
+    j = rows.join(cats, F.col("cat_id") == F.col("__cid"), "left").join(regs, F.col("reg_id") == F.col("__rid"), "left")
+    rule = (
+        F.when(F.length("url") > MAX_URL, "url too long")
+        .when(F.col("cat_id").isNotNull() & F.col("__cid").isNull(), "unknown category")
+        .when(F.col("reg_id").isNotNull() & F.col("__rid").isNull(), "unknown region")
+    )
+    return j.select(*FRONTIER_COLUMNS, rule.alias("rule"))
+
+
+def one_row_per_url(rows: DataFrame) -> DataFrame:
+    """The oldest row of each url, by created_at, then url_id."""
+    oldest = rows.groupBy("url").agg(F.min(F.struct("created_at", "url_id", "cat_id", "reg_id", "retrieved")).alias("r"))
+    return oldest.select("url", "r.*").select(*FRONTIER_COLUMNS)
+
+
 def pending_worklist(frontier: DataFrame, categories: DataFrame, regions: DataFrame,
                      cat_id: int | None = None, reg_id: int | None = None) -> DataFrame:
     """Not yet retrieved URLs grouped per (cat_id, reg_id) with both dimension names.

@@ -10,11 +10,12 @@ from listingflow.operators import frontier as FR
 from listingflow.operators import frontier_changes as FC
 from listingflow.operators import items as I
 from listingflow.operators import links as L
-from listingflow.operators.keys import dense_serial
+from listingflow.operators.keys import dense_serial, reserved_ids
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.plans.harvest import frontier_store, link_harvest
-from listingflow.sources import fetched
+from listingflow.sources import SCHEMAS, fetched
 from listingflow.sources.frontier_log import FrontierLog
+from listingflow.sources.snapshots import SnapshotStore
 from listingflow.sources.workspace import run_dir, staged, write_once
 
 
@@ -105,16 +106,16 @@ def frontier_merge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     """The harvested frontier with one row for all spellings of a listing's URL.
 
     The oldest spelling gives the row its id and context.  Under ``root`` the run
-    leaves the new snapshot and ``merged_urls``, from every former url to the
-    one it became.
+    leaves the new snapshot and, in ``merged_urls`` under its version, a table from
+    every former url to the one it became.
     """
     root = root or run_dir(spark, "frontier_merge")
+    store = frontier_store(spark, data_dir, f"{root}/frontier")
     rows = link_harvest(spark, data_dir, as_of, f"{root}/frontier").withColumn("canonical", FR.canonical_url(F.col("url")))
-    write_once(rows.select(F.col("url").alias("former_url"), F.col("canonical").alias("url")), f"{root}/merged_urls")
+    write_once(rows.select(F.col("url").alias("former_url"), F.col("canonical").alias("url")), f"{root}/merged_urls/{store.current_version() + 1}")
     oldest = F.min_by(F.struct("url_id", "cat_id", "reg_id", "created_at"), F.struct("created_at", "url")).alias("o")
     merged = rows.groupBy("canonical").agg(oldest, F.min("retrieved").alias("retrieved"), F.count(F.lit(1)).alias("spellings"))
     merged = merged.select("o.url_id", F.col("canonical").alias("url"), "o.cat_id", "o.reg_id", "retrieved", "o.created_at", "spellings")
-    store = frontier_store(spark, data_dir, f"{root}/frontier")
     store.commit(merged, note="merge spellings", counts={"rows": F.count(F.lit(1)), "max_id": F.max("url_id")})
     return spark.read.schema(merged.schema).parquet(store.last_commit().path)
 
@@ -135,11 +136,41 @@ def frontier_replay(spark: SparkSession, data_dir: str, root: str | None = None)
     done = F.coalesce(F.col("closed_at") >= F.col("last.fetched_at"), F.lit(False))
     rows = opened.join(closed, "url", "left").select("url", "last.cat_id", "last.reg_id", done.cast("int").alias("retrieved"), "created_at")
     numbered = dense_serial(rows, ["url"], 1, "url_id").select(*FR.FRONTIER_COLUMNS)
-    store = frontier_store(spark, data_dir, root or run_dir(spark, "frontier_replay"))
+    store = SnapshotStore(spark, root or run_dir(spark, "frontier_replay"), SCHEMAS["frontier"], key="url_id")
     version, _ = store.commit(numbered, note="replay", counts={"rows": F.count(F.lit(1)), "max_id": F.max("url_id")})
     return store.read(version)
 
 
+def frontier_import(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The frontier under its table rules, with the listings known only from archived pages taken in.
+
+    Every url occurs once and has a valid category and region.  Rows that break a rule
+    are set aside in ``violations`` under ``root``, with the rule; the others are
+    committed as a new snapshot.
+    """
+    t = Tables(spark, data_dir)
+    root = root or run_dir(spark, "frontier_import")
+    store = frontier_store(spark, data_dir, f"{root}/frontier")
+    frontier = store.read()
+    old = staged(FR.with_broken_rule(frontier, t.property_types, t.geo_regions), "frontier-rules")
+    kept = staged(FR.one_row_per_url(old.filter(F.col("rule").isNull())), "frontier-kept")
+    repeated = old.filter(F.col("rule").isNull()).join(kept.select("url_id"), "url_id", "left_anti").withColumn("rule", F.lit("url repeated"))
+
+    pages = [fetched(p).select("url", F.struct("fetched_at", F.lit(k).alias("source"), "fetch_id", "cat_id", "reg_id").alias("page"))
+             for k, p in enumerate((t.item_pages, t.revisit_pages))]
+    first = pages[0].unionByName(pages[1]).groupBy("url").agg(F.min("page").alias("page")).join(kept.select("url"), "url", "left_anti")
+    highest = frontier.agg(F.max("url_id")).first()[0] or 0
+    new = reserved_ids(first, "url", highest + 1, "url_id").select(
+        "url_id", "url", "page.cat_id", "page.reg_id", F.lit(1).alias("retrieved"), F.col("page.fetched_at").alias("created_at")
+    )
+    new = staged(FR.with_broken_rule(new, t.property_types, t.geo_regions), "frontier-new")
+    broken = old.unionByName(new).filter(F.col("rule").isNotNull()).unionByName(repeated)
+    broken.write.mode("append").parquet(f"{root}/violations")
+    rows = kept.unionByName(new.filter(F.col("rule").isNull()).drop("rule"))
+    version, _ = store.commit(rows, note="import", counts={"rows": F.count(F.lit(1)), "max_id": F.max("url_id")})
+    return store.read(version)
+
+
 def run_crawl_days(log: FrontierLog, index_pages: DataFrame, listing_pages: DataFrame, upto: str | None = None) -> None:
     """Bring the frontier up to date with all days (UTC) of fetched pages after its last run, to ``upto``.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from listingflow.functions.timeutil import utc_ts
+from listingflow.functions.timeutil import ts_literal, utc_ts
 from listingflow.operators import items as I
 from listingflow.operators import links as L
 from listingflow.operators.keys import reserved_ids
@@ -32,7 +32,7 @@ from listingflow.operators.load import keep_first
 from listingflow.plans.common import DEFAULT_AS_OF
 from listingflow.sources import SCHEMAS, is_fetched, read_table, table_path
 from listingflow.sources.frontier_log import FrontierLog
-from listingflow.sources.workspace import read_written, run_dir, write_once
+from listingflow.sources.workspace import finished_writes, read_written, run_dir, write_once
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -201,6 +201,65 @@ def item_fetch_dedup_stream(spark: SparkSession, data_dir: str, root: str | None
     return final.select("url", F.col("f.fetch_id").alias("fetch_id"), F.col("f.fetched_at").alias("fetched_at"))
 
 
+# --- streaming fetch dedup with bounded state ---------------------------------------------
+
+FETCH_SCHEMA = "url string, fetch_id long, fetched_at timestamp"
+
+
+class LatenessSink:
+    """foreachBatch sink: keep fetched pages that are too late apart from those in time.
+
+    A page is late if it was fetched more than ``days`` before the newest page of the
+    earlier batches.  Both kinds are written once per batch, without their bodies.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, days: int):
+        self.root, self.days = root, days
+        on_time = read_written(spark, f"{root}/on_time", FETCH_SCHEMA)
+        self.newest = on_time.agg(F.max("fetched_at")).first()[0]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:09d}"
+        if name in finished_writes(batch.sparkSession, f"{self.root}/on_time"):
+            return  # its late pages were written before
+        late = F.lit(False)
+        if self.newest is not None:
+            late = F.col("fetched_at") < ts_literal(self.newest) - F.make_dt_interval(F.lit(self.days))
+        pages = batch.filter(is_fetched()).select("url", "fetch_id", "fetched_at", late.alias("late"))
+        write_once(pages.filter("late").drop("late"), f"{self.root}/late/{name}")
+        kept = write_once(pages.filter(~F.col("late")).drop("late"), f"{self.root}/on_time/{name}")
+        newest = kept.agg(F.max("fetched_at")).first()[0]
+        self.newest = max((t for t in (self.newest, newest) if t is not None), default=None)
+
+
+def fresh_fetches_stream(spark: SparkSession, data_dir: str, days: int = 30, root: str | None = None,
+                         max_files: int = MAX_FILES) -> DataFrame:
+    """One fetched page per URL and visit, from an endless stream with a state that stops growing.
+
+    Further pages of a URL within ``days`` of one that was let through are dropped.  The
+    URL is forgotten when the stream has moved on by twice that, and its next page then
+    counts as a new visit.  Pages more than ``days`` late are set aside in ``late`` under
+    ``root``.  Two streams do this: the first takes out the late pages, the second drops
+    repeated URLs.
+    """
+    root = root or run_dir(spark, "fresh_fetches_stream")
+    _drain(read_stream(spark, data_dir, "item_pages", max_files).writeStream.foreachBatch(LatenessSink(spark, root, days))
+           .option("checkpointLocation", f"{root}/_checkpoint_late").trigger(availableNow=True).start())
+    in_time = spark.readStream.schema(FETCH_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(f"{root}/on_time/*/*")
+    fresh = in_time.withWatermark("fetched_at", f"{days} days").dropDuplicatesWithinWatermark(["url"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if f"{batch_id:09d}" in finished_writes(spark, f"{root}/fresh"):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            write_once(batch, f"{root}/fresh/{batch_id:09d}")
+
+    with keyed_state(spark):
+        q = fresh.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
+    _drain(q)
+    return read_written(spark, f"{root}/fresh", FETCH_SCHEMA)
+
+
 # --- streaming fetch rates -------------------------------------------------------------
 
 
