@@ -17,6 +17,19 @@ from pyspark.sql import functions as F
 _PART = "__part"
 
 
+def run_edges(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
+    """The rows that begin or end a run of equal, non-null ``value`` of a key in ``order``.
+
+    Rows inside a run are left out, so that few are left of a key with very many,
+    and a window by key can follow.  A run cut by a partition leaves its edges there as well.
+    """
+    order_cols = [F.col(c) for c in order]
+    cut = df.repartitionByRange(F.col(key), *order_cols).withColumn(_PART, F.spark_partition_id())
+    w = Window.partitionBy(_PART, key).orderBy(*order_cols)
+    inside = (F.lag(value).over(w) == F.col(value)) & (F.lead(value).over(w) == F.col(value))
+    return cut.withColumn("__in", F.coalesce(inside, F.lit(False))).filter(~F.col("__in")).drop(_PART, "__in")
+
+
 def consecutive_changes(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
     """Per ``key``: rows, changes, first and last ``value`` in ``order``.
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listingflow.functions.timeutil import utc_day
+from listingflow.functions.timeutil import utc_day, whole_days_between
+from listingflow.operators import clean as C
 from listingflow.operators import frontier as FR
 from listingflow.operators import frontier_changes as FC
 from listingflow.operators import items as I
 from listingflow.operators import links as L
 from listingflow.operators.keys import dense_serial, reserved_ids
+from listingflow.operators.sequences import run_edges
 from listingflow.plans.common import DEFAULT_AS_OF, Tables
 from listingflow.plans.harvest import frontier_store, link_harvest
 from listingflow.sources import SCHEMAS, fetched
@@ -102,6 +106,39 @@ def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_relisted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that went offline and came back, with the days between and the change in price.
+
+    A listing is gone while its page answers 404.  Prices can be compared if both can
+    be read and are for the same period in the same currency.
+    """
+    t = Tables(spark, data_dir)
+    order = ["fetched_at", "source", "fetch_id"]
+    visits = []
+    for source, pages in enumerate((t.item_pages, t.revisit_pages)):
+        online = I.parse_item_pages(pages).withColumn("page", F.struct(F.col("price_text").alias("price"), I.currency().alias("currency")))
+        gone = pages.filter(F.col("status") == 404)
+        for state, rows in ((True, online), (False, gone.withColumn("page", F.lit(None)))):
+            visits.append(rows.select("url", "fetched_at", F.lit(source).alias("source"), "fetch_id", F.lit(state).alias("online"), "page"))
+    seen = staged(reduce(DataFrame.unionByName, visits), "listing-visits")
+
+    by_time = Window.partitionBy("url").orderBy(*order)
+    before = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    rows = run_edges(seen, "url", order, "online").withColumn("was_online", F.lag("online").over(by_time))
+    back = rows.select(
+        "url", "online", "was_online", F.col("fetched_at").alias("back_at"), F.col("page").alias("after"),
+        F.last(F.when(F.col("was_online") & ~F.col("online"), F.col("fetched_at")), ignorenulls=True).over(before).alias("gone_at"),
+        F.last(F.when(F.col("online"), F.col("page")), ignorenulls=True).over(before).alias("before"),
+    ).filter(F.col("online") & ~F.col("was_online") & F.col("gone_at").isNotNull())
+    (old, old_for, _), (new, new_for, _) = (C.rental_split(F.col(f"{p}.price")) for p in ("before", "after"))
+    comparable = old_for.eqNullSafe(new_for) & (F.col("before.currency") == F.col("after.currency"))
+    return back.select(
+        "url", F.row_number().over(Window.partitionBy("url").orderBy("back_at")).alias("n"), "gone_at", "back_at",
+        whole_days_between(F.col("gone_at"), F.col("back_at")).alias("days"),
+        F.col("before.price").alias("price_before"), F.col("after.price").alias("price_after"), F.when(comparable, new - old).alias("change"),
+    )
+
+
 def frontier_merge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """The harvested frontier with one row for all spellings of a listing's URL.
 
