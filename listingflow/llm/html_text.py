@@ -1,48 +1,55 @@
 """Main text of web pages by deducing the template of each host.
 
-Pages of one host come from one template.  Its elements, named by their path
-(``body/article/p``), are compared over the different pages of the host; pages
-with the same main text are copies and count once.  Template text is
-
-* what stands in an element whose whole text is the same on nearly every page,
-  inside articles too, unless the pages differ in next to nothing,
-* outside articles, elements that are mostly links,
-* elements named like an advert, menu, comment section and so on, if they repeat
-  or are mostly links, or if they stand beside the article on most pages.  A name
-  alone proves nothing, nor does that of an element that holds most of the text.
-
-Menus, footers, forms and the like are left out by their tags.  A page's text is
-the rest of its ``article`` and ``main`` elements, or all the rest if these have none.
-A repeated line among others of the same kind of element stays.
+Pages of one host come from one template, which shows in what repeats:
+
+1. Tokens.  A page is a series of tokens: its elements with a class, id or role, and
+   its text blocks, each told apart by the elements around it.
+2. Classes.  Tokens that occur equally often on every page of the host share an
+   occurrence vector and form a class.  Pages with the same main text are copies
+   and count once.
+3. Template.  Text of a class that stands on nearly every page is template text,
+   inside articles too.  A class on fewer pages is an optional part of the template if
+   it is valid: its tokens come in the same order on every page, and nest in one element
+   of the class, as a notice does that some pages carry.  Passages that copied articles
+   share don't nest so, and stay.
+4. Slots.  What is left between the template's tokens is the page's own text.
+
+Slots of menus, footers, forms and the like go by their tags or roles, and so do
+those labelled as adverts, comments and so on, by the whole name.  In an ``article``,
+an inner ``article`` is a reader's comment; in ``main``, so is what follows its last
+article.  Without ``article`` and ``main`` all other slots count that aren't mostly links.
+If little varies between the pages of a host, they are near copies and have no template.
 
 References are decoded, white space in a block becomes one space, and blocks
 are joined by newlines.  Null or empty html has an empty text, and unclosed
-elements end with the element around them.  Pages without a host, or without a
-url, share one template.
+elements end with the element around them.  Time and memory grow with the length of a
+page, however deep it nests.  Pages without a host, or without a url, share one template.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.llm.tables import staged, table
 
-# Elements on a smaller share of a host's pages are not in its template.
-SUPPORT = 0.05
-# Text that repeats on this share of at least so many different pages is template text.
-REPEATED = 0.9
+# Tokens on a smaller share of a host's pages, or on fewer pages, are not in its template.
+SUPPORT = 0.1
 LEAST_PAGES = 3
-# If less than this share of the text varies, the pages are copies of each other.
-VARIED = 0.05
+# Text on this share of the pages is template text by itself.
+REPEATED = 0.9
+# If less than this share of the text varies, the pages are near copies of each other.
+VARIED = 0.25
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*+>?""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -54,37 +61,70 @@ _BLOCKS = frozenset(
 # An open element of the value ends where one of the key begins.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _DROP_TAGS = frozenset("nav footer aside form menu head button select dialog".split())
-_NAMED = re.compile(
-    r"(?:^|[\s_+-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|"
-    r"promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_+-])",
-    re.I,
-)
-# Whole names of elements whose text changes from page to page, but is not the page's own.
+# Whole names of elements that aren't the article's, though their text may change from page to page.
 _BESIDE = re.compile(
-    r"(?:^|\+)(?:ads?|adverts?|advertisement|comments?|promo|promotion|related|replies|sidebar|sponsored)"
-    r"(?:[_-](?:area|articles|block|box|container|links|list|posts|section|stories|thread|wrapper))*(?:$|\+)",
+    r"(?:^|\+)(?:ads?|adverts?|advertisement|breadcrumbs?|comments?|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|promotion|related|"
+    r"replies|share|sidebar|social|sponsored|subscribe)"
+    r"(?:[_-](?:area|articles|banner|bar|block|box|container|links|list|notice|posts|section|stories|thread|wrapper))*(?:$|\+)",
     re.I,
 )
 _WHITE = re.compile(r"[ \t\n\r\f\v]+")
 
 
-class Block(NamedTuple):
-    path: str
+class Element(NamedTuple):
+    """An open element: its path from the root and that of the nearest labelled element, as hashes, and the kind of its text."""
+
+    name: str
+    path: int
+    labelled: int
+    kind: str
+
+
+class Token(NamedTuple):
+    """A text block, or a labelled element (without text), in the labelled element ``within``."""
+
+    path: int
+    within: int
+    kind: str
     text: str
     linked: int
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """Text blocks of a page in order, each with its path and the characters that are link text."""
-    stack: list[str] = []
+_ROOT = Element("", 0, 0, "other")
+
+
+@lru_cache(1 << 16)
+def _step(path: int, label: str) -> int:
+    return _hash(f"{path}/{label}")
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def _kind(around: str, name: str, marks: str) -> str:
+    """Kind of the text in an element, from that around it: ``other``, ``main``, ``article``, ``comment``, ``beside`` or ``drop``."""
+    if around == "drop" or name in _DROP_TAGS or (name == "header" and around in ("other", "beside")):
+        return "drop"
+    if around == "beside" or (marks and name not in ("html", "body", "main", "article") and _BESIDE.search(marks)):
+        return "beside"
+    if name == "article":
+        return "comment" if around in ("article", "comment") else "article"
+    return "main" if name == "main" and around == "other" else around
+
+
+def tokens(html: str) -> Iterator[Token]:
+    """The text blocks and labelled elements of a page in order."""
+    stack = [_ROOT]
+    depth: Counter[str] = Counter()
     parts: list[str] = []
     at = linked = links = 0
 
-    def flush() -> Iterator[Block]:
+    def flush() -> Iterator[Token]:
         nonlocal linked
         text = _WHITE.sub(" ", unescape("".join(parts))).strip(" ")
         if text:
-            yield Block("/".join(stack), text, linked)
+            yield Token(stack[-1].path, stack[-1].labelled, stack[-1].kind, text, linked)
         parts.clear()
         linked = 0
 
@@ -107,118 +147,109 @@ def blocks(html: str) -> Iterator[Block]:
         elif name in _BLOCKS:
             yield from flush()
             if tag[1]:
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k].partition(".")[0] == name:
-                        del stack[k:]
-                        break
+                closed = not depth[name]
+                while not closed:
+                    last = stack.pop().name
+                    depth[last] -= 1
+                    closed = last == name
             elif name != "hr":
-                if stack and stack[-1].partition(".")[0] in _ENDS.get(name, ()) + ("p",):
-                    stack.pop()
+                if stack[-1].name in (*_ENDS.get(name, ()), "p"):
+                    depth[stack.pop().name] -= 1
                 marks = " ".join(x for m in _NAMES.findall(tag[3] or "") for x in m if x)
                 marks = re.sub(r"[\d/]+", "", marks).replace(" ", "+")
-                stack.append(f"{name}.{marks}" if marks else name)
+                around = stack[-1]
+                path = _step(around.path, f"{name}.{marks}")
+                stack.append(Element(name, path, path if marks else around.labelled, _kind(around.kind, name, marks)))
+                depth[name] += 1
+                if marks or name in ("article", "main"):
+                    yield Token(path, around.labelled, stack[-1].kind, "", 0)
     yield from flush()
 
 
-def _kind(path: str) -> str:
-    """``drop``, ``article`` or ``other``, by the tags on a path."""
-    inside = False
-    for element in path.split("/"):
-        name = element.partition(".")[0]
-        if name in _DROP_TAGS or (name == "header" and not inside):
-            return "drop"
-        inside = inside or name in ("article", "main")
-    return "article" if inside else "other"
-
-
-def _hash(texts: list[str]) -> int:
-    return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
-
-
-def _elements(html: Column) -> Column:
-    """Elements of a page: path, characters, linked characters, and hashes of the element's and of the page's main text.
-
-    The path of the page itself is empty.
-    """
-    kind = pa.list_(pa.struct([("path", pa.string()), ("chars", pa.int64()), ("linked", pa.int64()), ("text", pa.int64()), ("page", pa.int64())]))
-
-    @F.arrow_udf("array<struct<path: string, chars: bigint, linked: bigint, text: bigint, page: bigint>>")
-    def run(pages: pa.Array) -> pa.Array:
-        out = []
-        for html in pages:
-            found: dict[str, list[Block]] = {"": []}
-            for b in blocks(html.as_py() or ""):
-                found.setdefault(b.path, []).append(b)
-            own: dict[str, list[str]] = {"article": [], "other": [], "drop": []}
-            for path, held in found.items():
-                beside = any(_BESIDE.search(e.partition(".")[2]) for e in path.split("/"))
-                own["drop" if beside else _kind(path)] += [b.text for b in held]
-            page = _hash(own["article"] or own["other"])
-            out.append([
-                {"path": p, "chars": sum(len(b.text) for b in held), "linked": sum(b.linked for b in held), "text": _hash([b.text for b in held]), "page": page}
-                for p, held in found.items()
-            ])
-        return pa.array(out, kind)
-
-    return run(html)
-
-
-def deduce_template(elements: pd.DataFrame) -> dict[str, str]:
-    """Path -> ``text`` if the element's own text is template text, ``all`` if everything in it is.
-
-    ``elements`` has a row per path of one host: different ``pages`` it stands on,
-    ``chars``, ``linked`` and whether its text is ``constant``; the empty path has all pages.
+def token_id(token: Token) -> int:
+    """Names a labelled element by its path, and a text block by its path and text."""
+    return _hash(f"{token.path} {token.text}") if token.text else token.path
+
+
+def slots(found: list[Token], template: Container[int] = ()) -> list[str]:
+    """The page's own text: its blocks that are not in the template, from the article if there is one."""
+    own = [t for t in found if t.text and t.kind != "drop" and not (template and token_id(t) in template)]
+    kinds = {t.kind for t in found}
+    if "article" in kinds:
+        last = max((k for k, t in enumerate(own) if t.kind == "article"), default=-1)
+        return [t.text for t in own[: last + 1] if t.kind in ("article", "main")]
+    if "main" in kinds:
+        return [t.text for t in own if t.kind == "main"]
+    other = [t.text for t in own if t.kind == "other" and t.linked <= len(t.text) / 2]
+    return other or [t.text for t in own if t.kind == "beside" and t.linked <= len(t.text) / 2]
+
+
+_PAGE_TOKENS = "array<struct<page: bigint, token: bigint, within: bigint, chars: bigint, n: int, at: int>>"
+
+
+def _page_tokens(pages: pa.Array) -> pa.Array:
+    """Distinct tokens of each page, with a hash of its main text; token 0 is the page itself, with all its characters."""
+    rows: list[tuple[int, ...]] = []
+    ends = [0]
+    for html in pages:
+        found = list(tokens(html.as_py() or ""))
+        page = _hash("\n".join(slots(found)))
+        known = [t for t in found if t.kind != "drop"]
+        names = [token_id(t) for t in known]
+        often = Counter(names)
+        rows.append((page, 0, 0, sum(len(t.text) for t in known), 1, -1))
+        for at, (name, t) in enumerate(zip(names, known, strict=True)):
+            if n := often.pop(name, 0):
+                rows.append((page, name, t.within, len(t.text) * n, n, at))
+        ends.append(len(rows))
+    kinds = {"page": pa.int64(), "token": pa.int64(), "within": pa.int64(), "chars": pa.int64(), "n": pa.int32(), "at": pa.int32()}
+    columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
+    flat = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+
+
+def deduce_template(found: pd.DataFrame) -> list[int]:
+    """The text tokens of one host's template.
+
+    ``found`` has a row per frequent token: its occurrence ``vector``, the ``pages`` it
+    stands on, the element it stands ``within``, its ``chars`` over all pages (0 for an
+    element) and whether its class is ``ordered``; token 0 stands for the page.
     """
-    pages = int(elements.pages[elements.path == ""].iloc[0])
-    known = [t for t in elements.itertuples() if t.path and t.pages >= SUPPORT * pages and _kind(t.path) != "drop"]
-    total = sum(t.chars for t in known)
-    differ = pages >= LEAST_PAGES and sum(t.chars for t in known if not t.constant) >= VARIED * total
-    template: dict[str, str] = {}
-    named: dict[str, list] = {}
-    for t in known:
-        repeated = differ and t.constant and t.pages >= REPEATED * pages
-        if repeated or (_kind(t.path) == "other" and t.linked > t.chars / 2):
-            template[t.path] = "text"
-        parts = t.path.split("/")
-        for k, element in enumerate(parts):
-            name, _, marks = element.partition(".")
-            if marks and name not in ("html", "body") and _NAMED.search(marks):
-                named.setdefault("/".join(parts[: k + 1]), []).append((t, repeated))
-    for path, held in named.items():
-        chars = sum(t.chars for t, _ in held)
-        if chars > total / 2:
-            continue
-        beside = _kind(path) == "other" and _BESIDE.search(path.rpartition("/")[2].partition(".")[2])
-        often = pages > 1 and max(t.pages for t, _ in held) > pages / 2
-        if sum(t.linked for t, _ in held) > chars / 2 or all(r for _, r in held) or (beside and often):
-            template[path] = "all"
-    return template
+    whole = found[found.token == 0].iloc[0]
+    template = found[(found.chars > 0) & (found.token != 0) & (found.pages >= REPEATED * whole.pages)]
+    if template.chars.sum() > (1 - VARIED) * whole.chars:
+        return []
+    names = template.token.tolist()
+    for _, held in found[found.ordered & (found.pages < REPEATED * whole.pages)].groupby("vector"):
+        outer = held[~held.within.isin(held.token)]
+        if len(outer) == 1 and outer.chars.iloc[0] == 0:
+            names += held.token[held.chars > 0].tolist()
+    return names
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``template``, a map from path to what is template there; ``pages`` has ``host`` and ``html``."""
-    rows = pages.select("host", F.explode(_elements(F.col("html"))).alias("t")).select("host", "t.*")
-    by_path = rows.groupBy("host", "path").agg(
-        F.count_distinct("page").alias("pages"),
-        F.sum("chars").alias("chars"),
-        F.sum("linked").alias("linked"),
-        (F.min("text") == F.max("text")).alias("constant"),
+    """``host`` and the tokens of its ``template``; ``pages`` has ``host`` and ``html``."""
+    read = F.arrow_udf(_page_tokens, _PAGE_TOKENS)
+    rows = staged(pages.select("host", F.explode(read("html")).alias("t")).select("host", "t.*"), "page-tokens")
+    # Copies of a page count once.
+    once = rows.groupBy("host", "token", "page").agg(*(F.max(c).alias(c) for c in ("within", "chars", "n")))
+    vectors = once.groupBy("host", "token").agg(
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("within").alias("within"), F.sum("chars").alias("chars")
     )
+    vectors = staged(vectors.where(F.col("pages") >= LEAST_PAGES), "page-token-vectors")
+    total = vectors.where("token = 0").select("host", F.col("pages").alias("all_pages"))
+    # So few are left that a host has at most 1 / SUPPORT times as many as a page.
+    frequent = staged(vectors.join(total, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages")), "page-template-tokens")
 
-    def deduce(elements: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [elements.host.iloc[0]], "template": [deduce_template(elements)]})
-
-    return by_path.groupBy("host").applyInPandas(deduce, "host string, template map<string, string>")
+    optional = frequent.where(F.col("pages") < REPEATED * F.col("all_pages")).select("host", "token", "vector")
+    in_page = rows.join(optional, ["host", "token"]).groupBy("host", "vector", "page").agg(F.sort_array(F.collect_set(F.struct("at", "token"))).alias("found"))
+    order = in_page.groupBy("host", "vector").agg((F.min(F.xxhash64("found.token")) == F.max(F.xxhash64("found.token"))).alias("ordered"))
+    classes = frequent.join(order, ["host", "vector"], "left").withColumn("ordered", F.coalesce("ordered", F.lit(False)))
 
+    def deduce(found: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [found.host.iloc[0]], "template": [deduce_template(found)]})
 
-def main_text(html: str, template: dict[str, str]) -> str:
-    """The text of a page that is not its template's."""
-    whole = tuple(f"{path}/" for path, what in template.items() if what == "all")
-    kept: dict[str, list[str]] = {"article": [], "other": [], "drop": []}
-    for b in blocks(html):
-        gone = b.path in template or f"{b.path}/".startswith(whole)
-        kept["drop" if gone else _kind(b.path)].append(b.text)
-    return "\n".join(kept["article"] or kept["other"])
+    return classes.groupBy("host").applyInPandas(deduce, "host string, template array<bigint>")
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -230,12 +261,8 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame
 
     @F.arrow_udf("string")
     def text(htmls: pa.Array, templates: pa.Array) -> pa.Array:
-        seen: dict[int, dict[str, str]] = {}
-        out = []
-        for h, t in zip(htmls, templates, strict=True):
-            pairs = t.as_py() or []
-            out.append(main_text(h.as_py() or "", seen.setdefault(hash(tuple(pairs)), dict(pairs))))
-        return pa.array(out, pa.string())
+        pairs = zip(htmls, templates, strict=True)
+        return pa.array(("\n".join(slots(list(tokens(h.as_py() or "")), frozenset(t.as_py() or ()))) for h, t in pairs), pa.string())
 
     rows = pages.select(F.struct("*").alias("page"), host.alias("host")).join(by_host, "host", "left")
     return rows.select("page", text(F.col("page")[html], F.col("template")).alias("text"))

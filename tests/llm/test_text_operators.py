@@ -175,7 +175,7 @@ def test_field_adds_what_patterns_miss(spark):
 
 
 PAGE = """<html><head><title>t</title><style>p{{}}</style></head><body><nav><a href=/>Home</a></nav>
-<div class="cookie-notice">We use cookies</div><{tag}><h1>Title {n}</h1><p>One {n} &amp; <b>two\n three<br>four<p>Same line
+<div class="cookie-notice">We use cookies</div><{tag}><h1>Title {n}</h1><p>One {n} &amp; <b>two\n three<br>four<p>Line {n}<p>Get our newsletter
 </{tag}><div id=comments><p>Nice {n}</p></div><form>Mail<input></form><aside>More</aside><footer>End</footer></body>"""
 
 
@@ -187,7 +187,7 @@ def test_main_text_of_pages_of_one_template(spark, tag):
     got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     texts = {r.page.page_id: r.text for r in got if r.page.page_id < 9}
     assert len(got) == len(rows)
-    assert [texts[n] for n in range(6)] == [f"Title {n}\nOne {n} & two three four\nSame line" for n in range(6)]
+    assert [texts[n] for n in range(6)] == [f"Title {n}\nOne {n} & two three four\nLine {n}" for n in range(6)]
     assert texts[7] == texts[8] == ""
 
 
@@ -219,3 +219,52 @@ def test_copies_and_texts_that_begin_alike_are_kept(spark):
 def test_rare_elements_of_articles_are_kept(spark):
     bodies = [f"<a href=#x>Skip to content</a><article><p>Story {n}</p>{'<pre>code</pre>' if n == 7 else ''}</article>" for n in range(30)]
     assert main_texts(spark, bodies)[7] == "Story 7\ncode"
+
+
+def test_comments_and_notices_in_main_are_not_the_article(spark):
+    # Invented comments, under neutral names.
+    comment = '<div class="x7"><p>Reader {n} says</p></div>'
+    story = "<h1>Title {n}</h1><article><p>Story {n}</p><p>Read more in our letter</p><p>End {n}</p>{inner}</article>"
+    for body in (
+        "<main>" + story.format(n="{n}", inner="") + comment + "</main>",
+        "<main>" + story.format(n="{n}", inner="<article><p>I agree {n}</p></article>") + "</main>",
+        "<main>" + story.format(n="{n}", inner='<div id="comments"><p>Nice {n}</p></div>') + "</main>",
+    ):
+        assert main_texts(spark, [body.format(n=n) for n in range(5)]) == [f"Title {n}\nStory {n}\nEnd {n}" for n in range(5)]
+
+
+def test_optional_parts_of_the_template_nest_in_one_element(spark):
+    notice = '<div class="n3"><p>Closed on Monday</p><p>Open on Tuesday</p></div>'
+    # Four pages share a passage that stands among their own text.
+    shared = "<p>A passage</p><p>that was copied</p>"
+    got = main_texts(spark, [f"<article><p>Story {n} of many</p>{notice if n % 3 == 0 else ''}{shared if n % 3 == 1 else ''}<p>End {n}</p></article>" for n in range(12)])
+    assert got == [f"Story {n} of many\n{'A passage' + chr(10) + 'that was copied' + chr(10) if n % 3 == 1 else ''}End {n}" for n in range(12)]
+
+
+def test_template_against_brute_force(spark):
+    rng = np.random.default_rng(4)
+    bodies = []
+    for n in range(20):
+        own = [f"<p>Own text {n} {k} {'word ' * 9}</p>" for k in range(4)]
+        often = [f"<p>Line {k}</p>" for k in range(6) if rng.random() < (0.97, 0.95, 0.9, 0.8, 0.5, 0.2)[k]]
+        bodies.append("<article>" + "".join(rng.permutation(own + often)) + "</article>")
+    lines = [re.findall("<p>(.*?) *</p>", b) for b in bodies]
+    gone = {x for own in lines for x in own if sum(x in other for other in lines) >= 0.9 * len(lines)}
+    assert 0 < len(gone) < 6
+    assert main_texts(spark, bodies) == ["\n".join(x for x in own if x not in gone) for own in lines]
+
+
+def test_deeply_nested_pages_take_time_by_length(spark):
+    page = "<div class=a>" * 20_000 + "x" + "</p></span></li>" * 20_000
+    found = list(html_text.tokens(page))
+    assert len(found) == 20_001
+    assert html_text.slots(found) == ["x"]
+
+
+def test_main_text_of_an_empty_table_and_clashing_names(spark):
+    names = "page_id long, url string, html string, text string, host string, page string, template string, token long"
+    rows = [(1, None, "<p>A</p>", "t", "h", "p", "m", 1), (1, None, "<p>A</p>", "t", "h", "p", "m", 1)]
+    pages = spark.createDataFrame(rows, names)
+    got = html_text.extract(pages).collect()
+    assert [(r.text, r.page.text, r.page.host) for r in got] == [("A", "t", "h")] * 2
+    assert html_text.extract(pages.limit(0)).count() == 0
