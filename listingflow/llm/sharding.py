@@ -8,10 +8,11 @@ sort key, then in the bins of the bin that holds the cut, down to single keys.
 So only sums leave the executors, and the work of a level is a few scans of a
 narrow table.
 
-Ties on a dimension are ordered by a hash of the text, so equal texts stay
-together.  If the cut falls inside such a group, the whole group goes left and
+The dimensions, size and script, are read off the text, so equal texts lie at one
+point whatever their other columns say.  Ties on a dimension are ordered by a hash of
+the text, so that equal texts stay together.  If the cut falls inside such a group, the whole group goes left and
 the cut moves down by as many bytes; a group larger than its side is divided.
-Null texts are empty and count one byte; null metadata sorts first.
+Null texts are empty and count one byte.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ def scaled(value: Column) -> Column:
     return F.least(F.lit(65535), F.floor(F.log2(F.coalesce(value, F.lit(0)).cast("double") + 1) * 1500)).cast("long")
 
 
-def named(value: Column) -> Column:
-    """A name as 0 to 65535, in the order of its first two bytes."""
-    return F.coalesce(F.conv(F.hex(F.rpad(F.substring(F.encode(value, "UTF-8"), 1, 2), 2, b"\x00")), 16, 10).cast("long"), F.lit(0))
+def script(text: Column) -> Column:
+    """UTF-8 bytes per character beyond the first, as 0 to 65535: 0 for ASCII, a third for Greek, two thirds for Chinese."""
+    return F.floor((F.octet_length(text) / F.greatest(F.length(text), F.lit(1)) - 1) * 21845).cast("long")
 
 
 def cuts(rows: DataFrame, wanted: dict[int, float]) -> dict[int, tuple[int, float, float]]:
@@ -131,7 +132,7 @@ def slots(rows: DataFrame, pieces: int) -> DataFrame:
 
 
 def metadata(docs: DataFrame) -> DataFrame:
-    """The narrow table that the tree works on: id, size, text hash and the dimensions size and language."""
+    """The narrow table that the tree works on: id, size, text hash and the dimensions size and script."""
     text = F.coalesce(docs["text"], F.lit(""))
     size = F.octet_length(text).cast("long") + 1
     return docs.select(
@@ -140,14 +141,14 @@ def metadata(docs: DataFrame) -> DataFrame:
         size.alias("size"),
         F.crc32(text).alias("text_crc32"),
         scaled(size).alias("by_size"),
-        named(docs["lang"]).alias("by_lang"),
+        F.greatest(script(text), F.lit(0)).alias("by_script"),
     )
 
 
 def byte_shards(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
     """Every document with its shard of 8 of nearly equal bytes, and its place there."""
     docs = table(spark, folder, "documents") if docs is None else docs
-    rows = kd_shards(staged(metadata(docs), "kd-shards"), ["by_size", "by_lang"])
+    rows = kd_shards(staged(metadata(docs), "kd-shards"), ["by_size", "by_script"])
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return slots(rows, pieces).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
