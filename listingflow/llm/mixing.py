@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.tables import table, uniform
+from listingflow.llm.tables import staged, table, uniform
 
 SEED = 17
 
@@ -56,7 +56,8 @@ def rates(docs: DataFrame, weights: DataFrame | None = None, total_bytes: int |
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, total_bytes: int | None = None, seed: int = SEED) -> DataFrame:
     """The mixture: a struct ``doc`` with all columns, its ``copy`` number from 0, ``copies`` and source ``rate``."""
-    by_source = rates(docs, weights, total_bytes).select(F.col("source").alias("of"), "rate", "cdf")
+    # Written first, so that Spark knows how small it is and needn't shuffle the texts by source.
+    by_source = staged(rates(docs, weights, total_bytes).select(F.col("source").alias("of"), "rate", "cdf"), "source-rates")
     rows = docs.select(F.struct("*").alias("doc"))
     drawn = rows.join(by_source, F.col("doc.source").eqNullSafe(F.col("of")))
     u = uniform(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text"))
