@@ -12,7 +12,8 @@ and characters beyond ASCII.  Null and empty texts have no words and no hits;
 items without words match nothing; items given twice under one id count once.
 
 The benchmark is the query set: it is read in blocks of ``BENCHMARK_BYTES``,
-each sent to all executors and searched in turn, so its size is not limited.
+each sent to all executors and searched in turn.  The driver holds all blocks, so a
+benchmark must fit there; its items may have any length.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ class TestSuffixes:
         self.need = np.full(len(self.vocabulary) + 1, np.iinfo(np.int64).max)
         np.minimum.at(self.need, self.tokens[start].astype(np.int64), length)
         self.raw = self.tokens.tobytes()
-        self.order = sorted(range(len(self.tokens)), key=lambda i: self.raw[4 * i : 4 * self.item_end[i]])
+        self.order = suffix_order(self.tokens, self.item_end).tolist()
 
     def longest(self, suffix: bytes) -> int:
         """Words that ``suffix`` shares with the benchmark suffix that matches it longest."""
@@ -77,6 +78,24 @@ class TestSuffixes:
         return best
 
 
+def suffix_order(tokens: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes, each up to its ``end``, in the order of their words.
+
+    Suffixes are ranked by their first word, then by twice as many words each time.
+    """
+    at = np.arange(len(tokens))
+    rank, step, distinct = tokens.astype(np.int64), 1, 0
+    while True:
+        after = np.zeros(len(rank), np.int64)
+        inside = at + step < end
+        after[inside] = rank[at[inside] + step]
+        found, which = np.unique(rank * (max(len(rank), int(rank.max(initial=0))) + 1) + after, return_inverse=True)
+        rank, step = which + 1, 2 * step
+        if len(found) == distinct or len(found) == len(rank):
+            return np.argsort(rank, kind="stable")
+        distinct = len(found)
+
+
 def suffix_keys(tokens: np.ndarray, start: np.ndarray, end: np.ndarray, depth: int) -> np.ndarray:
     """The first ``depth`` tokens from each start, none beyond its end, as byte strings that sort like them."""
     at = start[:, None] + np.arange(depth)

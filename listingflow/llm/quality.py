@@ -7,6 +7,8 @@ of the document.
 
 The field is fitted on a sample of about ``SAMPLE`` labelled documents for each
 label, chosen by a hash of the id; all their lines carry the document's label.
+Of a document of over ``PIECE * PIECES`` lines it takes evenly spread pieces, so the
+sample stays small; scores always come from all lines, in time that grows with their number.
 Documents labelled both ways are not used.  Null text counts as one empty line.
 Without any usable label every score is 0.5.
 """
@@ -26,6 +28,9 @@ from listingflow.llm.tables import table, uniform
 from listingflow.llm.words import SPACES, blocks, byte_table, split_words, text_bytes
 
 SAMPLE = 1500
+# Longer documents are learned from in pieces of so many lines, side by side, and from so many pieces at most.
+PIECE = 250
+PIECES = 20
 
 _WORDS = byte_table(SPACES, lower=False)
 # Kinds of bytes that are counted: lower case, upper case, digits, blanks, sentence marks, other marks, beyond ASCII.
@@ -67,6 +72,13 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return full, counts, pc.binary_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def pieces(lines: int) -> list[tuple[int, int]]:
+    """The lines that a document of so many ``lines`` is learned from, as ranges."""
+    starts = range(0, lines, PIECE)
+    some = np.unique(np.linspace(0, len(starts) - 1, min(PIECES, len(starts))).astype(int)).tolist()
+    return [(starts[k], min(lines, starts[k] + PIECE)) for k in some]
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> crf.Chain | None:
     """A field fitted on the ``labels`` of ``docs`` that aren't held out; None without any."""
     known = usable_labels(labels)
@@ -79,10 +91,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> crf.Chain |
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             x, counts, _ = line_features(batch.column("text"))
-            cuts = np.cumsum(counts) - counts
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label").cast(pa.int32()), pa.array([x[a : a + n].tobytes() for a, n in zip(cuts, counts, strict=True)], pa.binary())], ["label", "x"]
-            )
+            starts = np.cumsum(counts) - counts
+            labels, parts = [], []
+            for label, start, n in zip(batch.column("label").to_pylist(), starts.tolist(), counts.tolist(), strict=True):
+                for a, b in pieces(n):
+                    labels.append(label)
+                    parts.append(x[start + a : start + b].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(parts, pa.binary())], ["label", "x"])
 
     found = chosen.select("text", "label").mapInArrow(features, "label int, x binary").collect()
     if not found:

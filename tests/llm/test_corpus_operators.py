@@ -148,7 +148,7 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, shards):
     rng = random.Random(2)
     rows = [(k, f"{k} " * rng.randrange(1, 60), "s") for k in range(3000)] + [(5000 + k, "copy " * 20, "s") for k in range(900)]
     rows += [(1, None, "s"), (1, None, "s"), (None, "", "s")]
-    placed = sharding.slots(sharding.kd_shards(sharding.metadata(frame(spark, rows)).cache(), ["by_size", "by_lang"], shards), 7).collect()
+    placed = sharding.slots(sharding.kd_shards(sharding.metadata(frame(spark, rows)).cache(), ["by_size", "by_script"], shards), 7).collect()
     assert len(placed) == len(rows)
     size = [0] * shards
     slots: dict[int, list[int]] = {}
@@ -164,3 +164,20 @@ def test_shards_of_few_documents(spark):
         docs = frame(spark, [*rows, (0, "", "s")]).where("doc_id > 0")
         placed = sharding.byte_shards(spark, "", docs).collect()
         assert sorted(r.doc_id for r in placed) == [r[0] for r in rows]
+
+
+def test_equal_texts_share_a_shard_whatever_their_metadata(spark):
+    rows = [(k, f"{k % 400} текст " * (1 + k % 7) if k % 2 else f"{k % 400} text " * (1 + k % 5), ("en", "ru", None, "zh")[k // 400 % 4]) for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    placed = {r.doc_id: r for r in sharding.byte_shards(spark, "", docs).collect()}
+    shards: dict[str, set[int]] = {}
+    for k, text, _ in rows:
+        shards.setdefault(text, set()).add(placed[k].shard)
+    assert len(placed) == len(rows) and len(shards) < 3000
+    assert all(len(s) == 1 for s in shards.values())
+
+
+def test_mixing_does_not_shuffle_texts_by_source(spark):
+    docs = spark.createDataFrame([(k, "text " * 9, "ab"[k % 2]) for k in range(100)], "doc_id long, text string, source string")
+    plan = mixing.mix(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

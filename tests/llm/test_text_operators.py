@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -268,3 +269,33 @@ def test_main_text_of_an_empty_table_and_clashing_names(spark):
     got = html_text.extract(pages).collect()
     assert [(r.text, r.page.text, r.page.host) for r in got] == [("A", "t", "h")] * 2
     assert html_text.extract(pages.limit(0)).count() == 0
+
+
+def test_suffixes_of_long_items_are_sorted_in_little_memory():
+    rng = np.random.default_rng(3)
+    for n, words in ((60, 3), (200, 1), (1, 1), (0, 1)):
+        tokens = rng.integers(1, words + 1, n).astype(">u4")
+        end = np.where(np.arange(n) < n // 3, n // 3, n)
+        order = decontaminate.suffix_order(tokens, end).tolist()
+        assert [tokens[i : end[i]].tolist() for i in order] == sorted(tokens[i : end[i]].tolist() for i in range(n))
+    tracemalloc.start()
+    decontaminate.TestSuffixes(["a"], [" ".join(map(str, rng.integers(0, 5000, 60_000)))], 10)
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
+def test_long_documents_are_learned_from_in_pieces():
+    assert quality.pieces(1) == [(0, 1)]
+    assert quality.pieces(600) == [(0, 250), (250, 500), (500, 600)]
+    long = quality.pieces(1_000_000)
+    assert len(long) == quality.PIECES and long[0][0] == 0 and long[-1][1] == 1_000_000
+
+
+def test_language_of_a_long_text_in_pieces(monkeypatch):
+    gram, _ = language.characters(pa.array(["some words of a text", "and more of them"]))
+    models = language.kneser_ney({"x": np.unique(gram, return_counts=True), "y": np.unique(gram[:9], return_counts=True)})
+    texts = pa.array(["more words " * 40, None, "", "text", "of them all " * 7])
+    whole = language.cross_entropy(models, texts)
+    monkeypatch.setattr(language, "PIECE", 10)
+    for a, b in zip(whole, language.cross_entropy(models, texts), strict=True):
+        assert np.allclose(a, b)
