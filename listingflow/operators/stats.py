@@ -8,6 +8,10 @@ distinct values inside that bracket are ranked, each with its count.  No
 group is ever gathered whole: a hot key holding a third of the data ranks
 about 0.0015% of its rows in one task, and a hot key of identical values
 ranks one row.
+
+A sketch depends on the order in which its parts are merged, which changes from
+run to run on a cluster.  So bands and brackets are written once, and every step
+reads the same ones.
 """
 
 from __future__ import annotations
@@ -46,10 +50,10 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str, out: str = "m
     """
     # Read three times, so written first.
     vals = staged(df.select(*keys, F.col(value).alias("__v")).filter(F.col("__v").isNotNull()), "median-values")
-    band = vals.groupBy(*keys).agg(
+    band = staged(vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", [max(0.0, 0.5 - _HALF_BAND), min(1.0, 0.5 + _HALF_BAND)], _ACCURACY).alias("__b"),
-    ).select(*_prefixed(keys, "__g_"), "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"))
+    ).select(*_prefixed(keys, "__g_"), "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi")), "median-bands")
     joined = vals.join(band, _null_safe_on(keys, "__g_")).select(*keys, "__v", "__n", "__lo", "__hi")
     in_band = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
     # One pass: rows below the band, rows in it, and a grid of quantiles over them.
@@ -62,11 +66,11 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str, out: str = "m
     )
     target = ((F.col("__n") + 1) / 2).cast("long")
     step = F.floor((target - F.col("__below") - 1) * _GRID / F.col("__m")).cast("int")
-    bracket = stats.select(
+    bracket = staged(stats.select(
         *_prefixed(keys, "__k_"), "__n", "__below",
         F.element_at("__q", F.greatest(step - 1, F.lit(0)) + 1).alias("__lo2"),
         F.element_at("__q", F.least(step + 2, F.lit(_GRID)) + 1).alias("__hi2"),
-    )
+    ), "median-brackets")
     # Band rows below the bracket become one null value per group; equal values
     # inside it collapse to one row with a count (combined map-side), so a hot
     # group of identical amounts ranks one row.

@@ -218,9 +218,9 @@ def fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per frontier cat_id: URLs fetched, median wait in hours (lower middle), negative waits."""
     t = Tables(spark, data_dir)
     first = fetched(t.item_pages).groupBy("url").agg(F.min("fetched_at").alias("first_fetch"))
-    lags = t.frontier.join(first, "url").select(
+    lags = staged(t.frontier.join(first, "url").select(
         "cat_id", hours_between(F.col("created_at"), F.col("first_fetch")).alias("lag")
-    )
+    ), "fetch-lags")
     med = exact_lower_median(lags, ["cat_id"], "lag", "median_h")
     neg = lags.groupBy(F.col("cat_id").alias("__cat")).agg(F.count_if(F.col("lag") < 0).alias("negative"))
     return med.join(neg, F.col("cat_id").eqNullSafe(F.col("__cat"))).select(

@@ -232,3 +232,11 @@ def test_exact_lower_median_grid_step_on_a_wide_band(spark, monkeypatch):
         vals = sorted(float((i * 104729) % 250007 // 3) for i in range(300000) if test(i))
         want[k] = (len(vals), vals[(len(vals) + 1) // 2 - 1])
     assert got == want
+
+
+def test_exact_lower_median_takes_each_sketch_once(spark):
+    # A sketch taken again, merged in another order, gives another band than the one the rows were counted by.
+    df = spark.range(0, 1000).select((F.col("id") % 3).alias("k"), F.col("id").cast("double").alias("v"))
+    median = exact_lower_median(df, ["k"], "v")
+    assert "percentile_approx" not in median._jdf.queryExecution().toString()
+    assert {r.k: (r.n, r.median) for r in median.collect()} == {0: (334, 498.0), 1: (333, 499.0), 2: (333, 500.0)}
