@@ -153,3 +153,7 @@ def test_cards_and_failing_readers(spark, monkeypatch, tmp_path):
     monkeypatch.setitem(extract.READERS, "picky", picky)
     got = harvest.index_cards(spark, str(tmp_path), "picky").collect()
     assert [(r.fetch_id, r.pos) for r in got] == [(1, len(page))]
+
+
+def test_rental_yield_takes_each_sketch_once(spark, sf001):
+    assert "percentile_approx" not in reports.rental_yield(spark, sf001)._jdf.queryExecution().toString()
