@@ -9,14 +9,15 @@ has the language with the lowest cross-entropy per character.
 Letters are folded to lower case; everything else is a blank, and runs of blanks
 are one.  A text without letters, or null, is ``und`` with score 0.  Languages
 within ties are taken in alphabetical order.  A text is ``accepted`` if its
-cross-entropy is not above what ``REJECT_SHARE`` of the texts of that language
-exceed in a sample of about ``CALIBRATION`` training documents; texts in a language
-that was never learned mostly are.  A model holds every n-gram of its training
+cross-entropy is not above what ``REJECT_SHARE`` of all training documents of that
+language exceed; texts in a language that was never learned mostly are.  A model holds every n-gram of its training
 texts, so its memory grows with their variety.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,11 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.llm.tables import table, uniform
+from listingflow.llm.tables import staged, table
 from listingflow.llm.words import blocks
 
 ORDER = 4
-CALIBRATION = 2000
 REJECT_SHARE = 0.005
 UNKNOWN = "und"
 # Characters scored at once, so that a long text needs little more memory than a short one.
@@ -167,8 +167,8 @@ def cross_entropy(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return -sums / np.maximum(size, 1)[:, None], letters
 
 
-def fit(docs: DataFrame, calibration: int = CALIBRATION) -> Models | None:
-    """Models of all languages in ``docs`` (``doc_id``, ``text``, ``lang``); None without any text."""
+def learn(docs: DataFrame) -> Models | None:
+    """Models of all languages in ``docs`` (``text``, ``lang``) that accept every text; None without any text."""
     found = count_grams(docs).toArrow()
     if not len(found):
         return None
@@ -179,11 +179,27 @@ def fit(docs: DataFrame, calibration: int = CALIBRATION) -> Models | None:
         own = np.flatnonzero(of == k)
         own = own[np.argsort(keys[own])]
         counts[name] = keys[own], n[own]
-    models = kneser_ney(counts)
-    known = docs.where("lang is not null and text is not null")
-    known = known.where(uniform("doc_id", F.lit("language")) < calibration / max(1, known.count()))
-    own = known.select("lang", identify(F.col("text"), models).alias("r")).where("lang = r.lang")
-    limits = {r.lang: r.limit for r in own.groupBy("lang").agg(F.percentile("r.cross_entropy", 1 - REJECT_SHARE).alias("limit")).collect()}
+    return kneser_ney(counts)
+
+
+def acceptance_limits(found: DataFrame) -> dict[str, float]:
+    """By language, the cross-entropy that ``REJECT_SHARE`` of its documents exceed.
+
+    ``found`` holds the ``lang`` of each training document and what ``identify`` says
+    of it, ``r``.  Values are rounded up to four decimals, so that a language has few
+    different ones, however many its documents are.
+    """
+    entropy = F.ceil(F.col("r.cross_entropy") * 10_000) / 10_000
+    own = found.where("lang = r.lang").groupBy("lang").agg(F.percentile(entropy, 1 - REJECT_SHARE).alias("limit"))
+    return {r.lang: r.limit for r in own.collect()}
+
+
+def fit(docs: DataFrame) -> Models | None:
+    """Models of all languages in ``docs`` (``text``, ``lang``), with limits from all of these texts; None without any text."""
+    models = learn(docs)
+    if models is None:
+        return None
+    limits = acceptance_limits(docs.select("lang", identify(F.col("text"), models).alias("r")))
     return models._replace(limits=np.array([limits.get(name, np.inf) for name in models.languages]))
 
 
@@ -218,7 +234,14 @@ def held_out(doc_id: Column) -> Column:
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by models of the documents not held out."""
-    docs = table(spark, folder, "documents")
-    models = fit(docs.where(~held_out(docs["doc_id"])).select("doc_id", "text", "lang"))
-    found = docs.select("doc_id", held_out(docs["doc_id"]).alias("held_out"), (identify(docs["text"], models) if models else F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("cross_entropy"), F.lit(False).alias("accepted"))).alias("r"))
-    return found.select("doc_id", "held_out", F.col("r.lang").alias("lang_pred"), "r.score", "r.cross_entropy", "r.accepted")
+    docs = table(spark, folder, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text", "lang")
+    models = learn(docs.where("not held_out"))
+    if models is None:
+        return docs.select("doc_id", "held_out", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(None).cast("double").alias("cross_entropy"), F.lit(False).alias("accepted"))
+    # The limits need the training documents' cross-entropy: written, every text is read only once.
+    found = staged(docs.select("doc_id", "held_out", "lang", identify(F.col("text"), models).alias("r")), "languages")
+    limits = acceptance_limits(found.where("not held_out"))
+    above = [(F.col("r.lang") == name) & (F.col("r.cross_entropy") > limit) for name, limit in limits.items()]
+    accepted = F.col("r.accepted") & ~functools.reduce(operator.or_, above, F.lit(False))
+    return found.select("doc_id", "held_out", F.col("r.lang").alias("lang_pred"), "r.score", "r.cross_entropy", accepted.alias("accepted"))

@@ -123,6 +123,15 @@ def test_language_of_odd_texts(spark):
     assert language.fit(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
 
 
+def test_language_limits_come_from_all_training_texts(spark):
+    # Invented texts: one in 100 is unlike the others, so the limit of the language lies among these.
+    texts = [f"qz{chr(97 + k // 100 % 26)}x jvk" if k % 100 == 0 else "the cat sat on the mat" for k in range(6000)]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    models = language.fit(docs)
+    entropy = np.sort(language.cross_entropy(models, pa.array(texts))[0][:, 0])
+    assert models.limits[0] == pytest.approx(np.quantile(entropy, 1 - language.REJECT_SHARE), abs=1e-4)
+
+
 def test_rare_grams_of_a_varied_language_are_learned(spark):
     rng = np.random.default_rng(2)
     # Invented text of random Chinese characters: nearly every 4-gram is new.
