@@ -1,6 +1,6 @@
 """Listing pages to raw records: breadcrumb, fixed fields, date, content id, attributes.
 
-``parse_item_pages`` is the only Python step: one ``mapInPandas`` pass over
+``parse_item_pages`` is the only Python step: one ``mapInArrow`` pass over
 fetched pages reads the raw element texts (``functions.html``).  The page body
 goes into that pass and nowhere else; its output is a narrow row of short
 texts.  All rules after it are built-in expressions evaluated by Spark.
@@ -59,7 +59,7 @@ def parse_item_pages(item_pages: DataFrame) -> DataFrame:
         F.unix_micros("fetched_at").alias("fetched_us"), "html",
     ))
     body = functools.partial(item_page_fields, passthrough=_PASSTHROUGH)
-    parsed = pages.mapInPandas(body, PARSED_SCHEMA)
+    parsed = pages.mapInArrow(body, PARSED_SCHEMA)
     return parsed.withColumn("fetched_at", F.timestamp_micros("fetched_us")).drop("fetched_us")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from listingflow.functions.html import read_dimension_page, read_item_page
+import pyarrow as pa
+
+from listingflow.functions.html import item_page_fields, read_dimension_page, read_item_page
 
 # A made-up listing page.
 FULL = (
@@ -71,3 +73,12 @@ def test_links_of_nested_sections_count_under_each():
     assert [(s["heading"], [tuple(x) for x in s["links"]]) for s in sections] == [
         ("Out", [("A", "/1"), ("B", "/2"), ("C", "/3")]), ("In", [("B", "/2")]),
     ]
+
+
+def test_pages_are_read_a_few_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"fetch_id": range(1000), "html": [f'<span class="price">{k}</span>' for k in range(999)] + [None]})
+    parts = list(item_page_fields(iter([pages]), ["fetch_id"]))
+    assert max(map(len, parts)) <= 256
+    found = pa.Table.from_batches(parts)
+    assert found["fetch_id"].to_pylist() == list(range(1000))
+    assert found["price_text"].to_pylist() == [*map(str, range(999)), None]
