@@ -12,6 +12,7 @@ Null and empty texts have no tokens.  Text that looks like a special token is
 ordinary text.  A long text is encoded in sections that end before white space,
 where a match of the split pattern always ends, so beside its ids it takes the
 memory of one section; only a run without white space is encoded in one go.
+A large batch is encoded and decoded ``TEXTS`` texts at a time for the same reason.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -34,6 +35,8 @@ from listingflow.llm.tables import table
 
 # Characters encoded at once.
 SECTION = 1 << 20
+# Texts encoded or decoded at once.
+TEXTS = 256
 # Distinct words whose tokens a task keeps.
 REMEMBERED = 1 << 18
 
@@ -157,6 +160,11 @@ class Encoder:
         return self.ids[at], begins, np.diff(ends[part_ends - 1], prepend=0)
 
 
+def _pieces(batch: pa.Array) -> Iterator[pa.Array]:
+    """A batch in parts of ``TEXTS`` values; an empty one is one part."""
+    return (batch.slice(at, TEXTS) for at in range(0, max(len(batch), 1), TEXTS))
+
+
 def encode_texts(encoder: Encoder, texts: pa.Array) -> pa.StructArray:
     """The ``ids`` of every text and the characters at which they ``start``."""
     ids, starts, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], np.zeros(len(texts) + 1, np.int64)
@@ -170,6 +178,16 @@ def encode_texts(encoder: Encoder, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, ["ids", "starts"])
 
 
+def encode_batches(encoder: Encoder, batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
+    """What ``encode_texts`` gives for all batches, for at most ``TEXTS`` texts at a time."""
+    for texts in chain.from_iterable(map(_pieces, batches)):
+        yield encode_texts(encoder, texts)
+
+
+def _by_pieces(run: Callable[[pa.Array], pa.Array], batch: pa.Array) -> pa.Array:
+    return pa.concat_arrays([run(piece) for piece in _pieces(batch)])
+
+
 def _joined(ids: pa.Array, values: pa.Array, width: np.ndarray) -> pa.Array:
     """One binary value per list: the bytes of its items, which ``width`` measures, in ``values``."""
     sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
@@ -183,9 +201,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, starts: array<int>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
-        for texts in batches:
-            yield encode_texts(encoder, texts)
+        yield from encode_batches(Encoder(shared.value), batches)
 
     return run(text)
 
@@ -194,14 +210,17 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that a list of token ids stands for; null gives none, an id without a token fails."""
     tokens = vocabulary.tokens
 
-    @F.arrow_udf("binary")
-    def run(lists: pa.Array) -> pa.Array:
+    def piece(lists: pa.Array) -> pa.Array:
         found = tokens.take(lists.flatten())
         if found.null_count:
             raise ValueError("token id without a token")
         width = pc.binary_length(found).to_numpy()
         return _joined(lists, found.buffers()[2], width)
 
+    @F.arrow_udf("binary")
+    def run(lists: pa.Array) -> pa.Array:
+        return _by_pieces(piece, lists)
+
     return run(ids)
 
 
@@ -213,11 +232,14 @@ def decode_text(ids: Column, vocabulary: Vocabulary) -> Column:
 def packed(ids: Column) -> Column:
     """Token ids as little-endian 32-bit integers, the form in which training data is stored."""
 
-    @F.arrow_udf("binary")
-    def run(lists: pa.Array) -> pa.Array:
+    def piece(lists: pa.Array) -> pa.Array:
         flat = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4")
         return _joined(lists, pa.py_buffer(flat), np.full(len(flat), 4))
 
+    @F.arrow_udf("binary")
+    def run(lists: pa.Array) -> pa.Array:
+        return _by_pieces(piece, lists)
+
     return run(ids)
 
 

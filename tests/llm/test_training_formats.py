@@ -106,6 +106,14 @@ def test_tokens_equal_those_of_another_library(vocabulary, other, monkeypatch, s
         assert own["starts"] == [at[sum(sizes[:k])] for k in range(min(len(sizes), 40))] + own["starts"][40:]
 
 
+def test_a_large_batch_is_encoded_in_pieces(vocabulary):
+    texts = [f"text {k} " * (k % 7) for k in range(2 * byte_bpe.TEXTS + 5)]
+    encoder = byte_bpe.Encoder(vocabulary.tokenizer)
+    pieces = list(byte_bpe.encode_batches(encoder, iter([pa.array(texts), pa.array([], pa.string())])))
+    assert [len(p) for p in pieces] == [byte_bpe.TEXTS, byte_bpe.TEXTS, 5, 0]
+    assert pa.concat_arrays(pieces).to_pylist() == byte_bpe.encode_texts(encoder, pa.array(texts)).to_pylist()
+
+
 def test_decoding_gives_every_text_back(docs, vocabulary, other):
     tokens = docs.select("doc_id", "text", byte_bpe.encode(docs["text"], vocabulary)["ids"].alias("own"))
     back = tokens.select("text", "own", byte_bpe.decode_text(F.col("own"), vocabulary).alias("back"), byte_bpe.packed(F.col("own")).alias("packed")).collect()
