@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from listingflow.operators import links as L
 from listingflow.plans import cleaning, crawl, harvest, items, model
 from listingflow.sources import read_table
 from listingflow.streaming import jobs as streams
@@ -69,6 +70,14 @@ def test_stream_harvest_equals_batch(spark, split_dir, tmp_path):
     assert len({r.url_id for r in streamed.values()}) == len(streamed)
 
 
+def test_stream_harvest_state_is_a_plain_aggregate(spark, split_dir):
+    """A call into Python per URL would make loading a frontier of millions of URLs take hours."""
+    links = L.page_links(streams.read_stream(spark, split_dir, "index_pages"))
+    seen = streams.FirstDiscoveries(0)(links, streams.read_stream(spark, split_dir, "frontier", None))
+    plan = seen._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate [url" in plan and "Python" not in plan
+
+
 def test_stream_harvest_replayed_batch_is_skipped(spark, split_dir, tmp_path):
     log = streams.run_harvest_stream(spark, split_dir, str(tmp_path / "r"))
     before = log.read().collect()
