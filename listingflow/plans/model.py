@@ -19,6 +19,7 @@ from listingflow import constants as K
 from listingflow.operators import clean as C
 from listingflow.operators.sizing import spread
 from listingflow.plans.common import Tables
+from listingflow.sources.workspace import ensure_checkpoint_dir
 
 CATEGORICAL = ["cat_name", "currency", "reg", "duration"]
 NUMERIC = [*K.AREA_ATTRIBUTES, *K.COUNT_ATTRIBUTES, *K.TERNARY_ATTRIBUTES, *K.UTILITY_ATTRIBUTES,
@@ -52,9 +53,14 @@ def pipeline(seed: int = 7) -> Pipeline:
 
 
 def train(rows: DataFrame, seed: int = 7) -> PipelineModel:
-    """Fit on rows with a known amount; the label is log(1 + amount)."""
-    labelled = rows.filter(F.col("amount").isNotNull()).withColumn("label", F.log1p("amount"))
-    return pipeline(seed).fit(labelled)
+    """Fit on rows with a known amount; the label is log(1 + amount).
+
+    Indexing and training read these rows many times, so they are cleaned once and
+    checkpointed, which keeps their order and partitions: the trees depend on both.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    labelled = rows.filter(F.col("amount").isNotNull()).select(*CATEGORICAL, *NUMERIC, F.log1p("amount").alias("label"))
+    return pipeline(seed).fit(labelled.checkpoint())
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -181,6 +181,19 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     assert utc == other
 
 
+def test_price_model_trains_on_rows_cleaned_once(spark, sf001, monkeypatch):
+    given = []
+
+    class Training:
+        def fit(self, rows):
+            given.append(rows)
+
+    monkeypatch.setattr(model, "pipeline", lambda seed: Training())
+    model.train(model.features(read_table(spark, sf001, "raw_items")))
+    plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and given[0].count() > 0
+
+
 def test_price_model_held_out_error(spark):
     rows = model.features(read_table(spark, folder("sf0.01"), "raw_items")).filter(F.col("amount").isNotNull())
     rows = rows.withColumn("label", F.log1p("amount"))
